@@ -1,0 +1,3 @@
+"""SQL statements of job results, for checking the jobs against an independent engine."""
+
+ORACLE_SQL: dict[str, str] = {}
