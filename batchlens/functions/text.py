@@ -67,3 +67,13 @@ def null_token(c: str | Column, token: str = "null") -> Column:
 def whitespace_tokens(c: str | Column) -> Column:
     """The non-empty runs of non-whitespace characters, in order."""
     return F.regexp_extract_all(col_of(c), F.lit(r"(\S+)"), 1)
+
+
+def with_split(df, keep, c: str | Column, sep: str, out: str = "_f", *, regex: bool = False):
+    """``keep`` columns plus ``out``, the split fields of ``c``, computed exactly once per row.
+
+    The split is produced by a generator: filters on fields derived from it cannot be pushed below a
+    generator, so the regular expressions run once per line instead of once per later reference.
+    """
+    arr = split_fields(c, sep, regex=regex)
+    return df.select(*keep, F.inline(F.array(F.struct(arr.alias(out)))))

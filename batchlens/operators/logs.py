@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.checks import fail_if, strict_long
-from batchlens.functions.text import col_of, field, field_from_end, is_blank, is_digits, split_fields
+from batchlens.functions.text import col_of, field, field_from_end, is_blank, is_digits, with_split
 
 TRAFFIC_FIELDS = ("time", "ip", "url", "traffic")
 
@@ -32,7 +32,7 @@ def parse_traffic_log(df: DataFrame, col: str = "line", keep: Sequence[str] = ("
     ``reject_reason`` is ``'short'`` for fewer than four fields and ``'bad_number'`` for traffic that is
     neither blank nor digits. Fields past the fourth are ignored. ``traffic`` is NULL on rejected lines.
     """
-    staged = df.select(*keep, split_fields(col, "\t").alias("_f"))
+    staged = with_split(df, keep, col, "\t")
     raw = field("_f", 4)
     reason = (F.when(F.size("_f") < 4, F.lit("short"))
               .when(~(is_blank(raw) | is_digits(raw)), F.lit("bad_number")))
@@ -73,7 +73,7 @@ def repair_numeric(c: str | Column, junk: str, what: str = "value") -> Column:
 
 def repaired_traffic(df: DataFrame, junk: str = "xx", col: str = "line", key: str = "line_id") -> DataFrame:
     """``line_id, ip, traffic`` with the junk marker stripped; any short line or other junk fails the job."""
-    staged = df.select(key, split_fields(col, "\t").alias("_f"))
+    staged = with_split(df, [key], col, "\t")
     short = F.size("_f") < 4
     return staged.select(
         key,
@@ -89,7 +89,7 @@ def parse_access_log(df: DataFrame, col: str = "line", keep: Sequence[str] = ("l
     Counting from the end makes lines that lack the optional middle fields parse like full ones. A line
     with fewer than four fields, or byte counts that are not numbers, fail the job.
     """
-    staged = df.select(*keep, split_fields(col, "\t").alias("_f"))
+    staged = with_split(df, keep, col, "\t")
     short = F.size("_f") < 4
     return staged.select(
         *keep,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators.logs import parse_access_log as parse_lines, traffic_by_subscriber
 from batchlens.plans.common import materialise, read_table, run_dir
+from batchlens.sources.layout import spread
 from batchlens.sources.sinks import write_formatted
 
 SUBSCRIBER_LABEL = "Access{phone='%s', up=%d, down=%d, sum=%d}"
@@ -13,12 +14,12 @@ SUBSCRIBER_LABEL = "Access{phone='%s', up=%d, down=%d, sum=%d}"
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, phone, up, down`` for every line."""
-    return parse_lines(read_table(spark, data_dir, "access_lines"))
+    return parse_lines(spread(read_table(spark, data_dir, "access_lines")))
 
 
 def subscriber_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per phone, also written as one labelled line per phone; returns ``phone, up, down, total``."""
     out = run_dir(spark, "subscriber_traffic_totals")
-    totals = materialise(traffic_by_subscriber(parse_lines(read_table(spark, data_dir, "access_lines"))))
+    totals = materialise(traffic_by_subscriber(parse_lines(spread(read_table(spark, data_dir, "access_lines")))))
     write_formatted(totals, SUBSCRIBER_LABEL, ["phone", "up", "down", "total"], f"{out}/totals", mode="overwrite")
     return totals

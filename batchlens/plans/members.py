@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from batchlens.functions.binary import decode_utf8, int_key4
 from batchlens.functions.checks import strict_int
@@ -19,16 +18,16 @@ from batchlens.operators.cells import (
     scan_cells,
 )
 from batchlens.plans.common import read_table, run_dir
+from batchlens.sources.layout import spread
 from batchlens.sources.text import split_to_text
 from batchlens.workspace import unique_name
 
 MEMBER_FIELDS = ["id", "name", "age", "sex", "address"]
 MEMBER_FAMILIES = {"o1": ["age", "id", "name"], "o2": ["address", "sex"]}
-MEMBER_SCHEMA = StructType.fromDDL("id int, name string, age int, sex string, address string")
 
 
 def _member_text(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
-    lines = read_table(spark, data_dir, "member_lines")
+    lines = spread(read_table(spark, data_dir, "member_lines"))
     if distinct:
         lines = lines.distinct()
     return split_to_text(lines, MEMBER_FIELDS, ",", "line", keep_trailing=True)

@@ -15,7 +15,11 @@ from batchlens.plans.common import materialise, read_table, run_dir
 from batchlens.sources.sinks import write_formatted
 
 OFFER_LABEL = "Offer{id=%d, rank=%d, offer_id=%d, thing='%s', price=%s}"
-PRICE_ORDER = [F.desc_nulls_last("price"), F.asc("offer_id")]
+
+
+def _price_order() -> list:
+    """Price descending with NULL last, then offer_id ascending."""
+    return [F.desc_nulls_last("price"), F.asc("offer_id")]
 
 
 def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +53,8 @@ def top_offers(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 def offers_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, pos, offer_id, price`` written as files clustered by id, price descending within each."""
     out = run_dir(spark, "offers_secondary_sort")
-    clustered = secondary_sort(_offers(spark, data_dir), ["id"], PRICE_ORDER)
-    ranked = position_in_group(clustered, ["id"], PRICE_ORDER).select("id", "pos", "offer_id", "price")
+    clustered = secondary_sort(_offers(spark, data_dir), ["id"], _price_order())
+    ranked = position_in_group(clustered, ["id"], _price_order()).select("id", "pos", "offer_id", "price")
     ranked.write.mode("overwrite").parquet(f"{out}/sorted")
     return spark.read.parquet(f"{out}/sorted")
 
@@ -60,7 +64,7 @@ def sorted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     files in name order hold the rows in that order."""
     out = run_dir(spark, "sorted_offers")
     offers = _offers(spark, data_dir).select("offer_id", "price")
-    indexed = with_index(offers, PRICE_ORDER, "idx")
+    indexed = with_index(offers, _price_order(), "idx")
     ordered = indexed.select((F.col("idx") + 1).alias("pos"), "offer_id", "price").sortWithinPartitions("pos")
     ordered.write.mode("overwrite").parquet(f"{out}/sorted")
     return spark.read.parquet(f"{out}/sorted")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from batchlens.functions.binary import encode_utf8
 from batchlens.operators.cells import (
@@ -16,18 +16,26 @@ from batchlens.operators.cells import (
     save_cells,
 )
 from batchlens.plans.common import read_table, run_dir
+from batchlens.sources.layout import spread
 from batchlens.sources.text import split_to_text, type_text_columns
 from batchlens.workspace import unique_name
 
-STAFF_SCHEMA = StructType.fromDDL(
-    "empno bigint, ename string, job string, mgr bigint, hiredate date, "
-    "sal decimal(10,2), comm decimal(10,2), deptno int")
+STAFF_SCHEMA = StructType([
+    StructField("empno", LongType()),
+    StructField("ename", StringType()),
+    StructField("job", StringType()),
+    StructField("mgr", LongType()),
+    StructField("hiredate", DateType()),
+    StructField("sal", DecimalType(10, 2)),
+    StructField("comm", DecimalType(10, 2)),
+    StructField("deptno", IntegerType()),
+])
 STAFF_FIELDS = STAFF_SCHEMA.fieldNames()
 HIRE_DATE_PATTERN = "yyyy-M-d"
 
 
 def _staff_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_to_text(read_table(spark, data_dir, "staff_lines"), STAFF_FIELDS, " ", "line")
+    return split_to_text(spread(read_table(spark, data_dir, "staff_lines")), STAFF_FIELDS, " ", "line")
 
 
 def _typed(text: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.text import field, split_fields, whitespace_tokens
+from batchlens.functions.text import field, split_fields, whitespace_tokens, with_split
 from batchlens.operators.bloom import bloom_build, bloom_join, bloom_probe
 from batchlens.operators.logs import (
     parse_traffic_log as parse_lines,
@@ -19,19 +19,20 @@ from batchlens.operators.ranking import first_last, top_n
 from batchlens.operators.relational import group_values
 from batchlens.operators.skew import copartitioned_join, partition_by_key, salted_count
 from batchlens.plans.common import materialise, read_table, run_dir
+from batchlens.sources.layout import spread
 from batchlens.sources.sinks import preview, write_formatted
 
 TOTALS_LABEL = "IP:%s Traffic:%d"
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(read_table(spark, data_dir, "traffic_lines"))
+    return parse_lines(spread(read_table(spark, data_dir, "traffic_lines")))
 
 
 def _ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, ip`` for lines with at least two fields."""
-    lines = read_table(spark, data_dir, "traffic_lines")
-    staged = lines.select("line_id", split_fields("line", "\t").alias("_f"))
+    lines = spread(read_table(spark, data_dir, "traffic_lines"))
+    staged = with_split(lines, ["line_id"], "line", "\t")
     return staged.where(F.size("_f") >= 2).select("line_id", field("_f", 2).alias("ip"))
 
 
@@ -63,7 +64,7 @@ def parse_traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict parse stripping the ``xx`` junk marker; any other bad line fails the job."""
-    return repair_lines(read_table(spark, data_dir, "traffic_lines"), junk="xx")
+    return repair_lines(spread(read_table(spark, data_dir, "traffic_lines")), junk="xx")
 
 
 def top_ips_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +131,8 @@ def bloom_probe_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, token`` for every whitespace token of the IP field that passes the key filter."""
     out = run_dir(spark, "bloom_probe_traffic")
     bf = bloom_build(read_table(spark, data_dir, "watch_keys"), "key", 0.01, out=f"{out}/filter")
-    lines = read_table(spark, data_dir, "traffic_lines")
-    staged = lines.select("line_id", split_fields("line", "\t").alias("_f")).where(F.size("_f") >= 2)
+    lines = spread(read_table(spark, data_dir, "traffic_lines"))
+    staged = with_split(lines, ["line_id"], "line", "\t").where(F.size("_f") >= 2)
     tokens = staged.select("line_id", F.explode(whitespace_tokens(field("_f", 2))).alias("token"))
     return bloom_probe(tokens, "token", bf)
 

@@ -17,6 +17,7 @@ from batchlens.operators.text import (
     word_count as count_words,
 )
 from batchlens.plans.common import materialise, read_table, run_dir
+from batchlens.sources.layout import spread
 from batchlens.sources.sinks import write_kv_text
 from batchlens.sources.text import read_kv_text, read_lines
 
@@ -24,7 +25,7 @@ TREE_ROOT = "words/p00/d03"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "word_lines")
+    return spread(read_table(spark, data_dir, "word_lines"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def word_count_folded_batches(spark: SparkSession, data_dir: str, batch: int = 3
     result never depends on the batch size.
     """
     out = run_dir(spark, "word_count_folded_batches")
-    units = batch_lines(_lines(spark, data_dir), "src_file", "line_no", batch, "batch_no")
+    units = batch_lines(read_table(spark, data_dir, "word_lines"), "src_file", "line_no", batch, "batch_no")
     tokens = tokenize(units, "value", ",", keep=["src_file", "batch_no"], pos=None, token="word")
     per_unit = (tokens.groupBy("src_file", "batch_no", F.lower("word").alias("word"))
                 .agg(F.count(F.lit(1)).alias("n")))
@@ -90,7 +91,7 @@ def tree_word_count(spark: SparkSession, data_dir: str, root: str = TREE_ROOT) -
 
 def line_batches(spark: SparkSession, data_dir: str, batch: int = 3) -> DataFrame:
     """``src_file, line_no, batch_no``: work units of three consecutive lines within each file."""
-    lines = _lines(spark, data_dir).select("src_file", "line_no")
+    lines = read_table(spark, data_dir, "word_lines").select("src_file", "line_no")
     return batch_lines(lines, "src_file", "line_no", batch, "batch_no")
 
 

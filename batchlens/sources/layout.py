@@ -1,0 +1,19 @@
+"""Input layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A large input normally arrives in many splits and is returned unchanged. A single big file with one
+    row group is one split, which would leave every core but one idle during CPU-heavy parsing; such an
+    input is redistributed round-robin first (Spark sorts before a round-robin repartition, so a retried
+    task sees the same rows).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

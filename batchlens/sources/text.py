@@ -63,7 +63,8 @@ def split_to_text(lines: DataFrame, names: Sequence[str], sep: str, col: str = "
     field is kept and the last name takes the rest of the line.
     """
     arr = split_all(col, sep, len(names)) if keep_trailing else split_fields(col, sep)
-    staged = lines.select(arr.alias("_f"))
+    # A generator computes the split once; filters on the fields cannot be pushed below it.
+    staged = lines.select(F.inline(F.array(F.struct(arr.alias("_f")))))
     return staged.select(*[field("_f", i).alias(n) for i, n in enumerate(names, start=1)])
 
 
