@@ -90,10 +90,11 @@ def partition_arrays(df: DataFrame, col: str, order_by: Sequence[str] = ()) -> D
     Meant for inspecting layouts; a partition's values must fit in one row.
     """
     tagged = with_partition_id(df, "partition_id")
-    items = F.struct(*order_by, col) if order_by else F.struct(F.monotonically_increasing_id().alias("_o"), col)
+    keys = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)] or [F.monotonically_increasing_id().alias("_o")]
+    items = F.struct(*keys, F.col(col).alias("_value"))
     return (tagged.select("partition_id", items.alias("_v")).groupBy("partition_id")
             .agg(F.sort_array(F.collect_list("_v")).alias("_vs"))
-            .select("partition_id", F.col(f"_vs.{col}").alias("values")))
+            .select("partition_id", F.col("_vs._value").alias("values")))
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int, key: str | None = None) -> DataFrame:

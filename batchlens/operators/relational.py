@@ -38,7 +38,7 @@ def count_distinct_where(df: DataFrame, col: str, where: Mapping[str, Column]) -
     sum second, rather than one distinct aggregate per predicate.
     """
     flags = df.groupBy(col).agg(*[F.max(F.when(p, 1).otherwise(0)).alias(name) for name, p in where.items()])
-    return flags.agg(*[F.sum(name).cast("bigint").alias(name) for name in where])
+    return flags.agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in where])
 
 
 def mean_where(df: DataFrame, col: str, where: Column | None = None) -> Column:
