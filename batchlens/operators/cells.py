@@ -105,12 +105,33 @@ def sorted_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
     return cells.repartitionByRange(n, "row_key").sortWithinPartitions(*CELL_KEY)
 
 
-def bulk_load(cells: DataFrame, out: str, partitions: int | None = None, mode: str = "overwrite") -> str:
-    """Writes cells as sorted Parquet files (range-partitioned on the row key); returns ``out``."""
+def write_sorted_cells(cells: DataFrame, out: str, partitions: int | None = None, mode: str = "overwrite") -> str:
+    """Writes existing cells as Parquet files sorted by cell key; returns ``out``."""
     sorted_cells(cells, partitions).select(*CELL_COLUMNS).write.mode(mode).parquet(out)
     return out
 
 
+def bulk_load(rows: DataFrame, key: Column, families: Mapping[str, Sequence[str]], out: str,
+              partitions: int | None = None, value_of=encode_utf8, mode: str = "overwrite") -> str:
+    """Loads rows as cell files sorted by (row key, family, qualifier); returns ``out``.
+
+    Rows are range-partitioned on the key once; each key keeps one row (identical copies collapse, and
+    rows that disagree keep the greatest), which the aggregation does without another shuffle because
+    the range layout already clusters keys. Rows are then sorted by key inside each partition and
+    expanded into cells in (family, qualifier) order, so the cells come out sorted without sorting the
+    five-times larger cell set. Only the rows - not the cells - cross the network.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = {fam: sorted(quals) for fam, quals in sorted(families.items())}
+    fields = [q for quals in ordered.values() for q in quals]
+    keyed = rows.select(key.alias("row_key"), *fields).repartitionByRange(n, "row_key")
+    one_per_key = (keyed.groupBy("row_key").agg(F.max(F.struct(*fields)).alias("_r"))
+                   .select("row_key", *[F.col(f"_r.{q}").alias(q) for q in fields]))
+    cells = rows_to_cells(one_per_key.sortWithinPartitions("row_key"), F.col("row_key"), ordered, value_of)
+    cells.select(*CELL_COLUMNS).write.mode(mode).parquet(out)
+    return out
+
+
 def create_cell_table(spark: SparkSession, name: str, families: Sequence[str], location: str,
                       namespace: str | None = None) -> str:
     """Creates ``[namespace.]name`` if missing, with its families; returns the qualified name.

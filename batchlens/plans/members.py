@@ -10,11 +10,9 @@ from batchlens.functions.checks import strict_int
 from batchlens.operators.cells import (
     bulk_load,
     create_cell_table,
-    distinct_cells,
     get_cells,
     put_cells,
     rejected_puts,
-    rows_to_cells,
     scan_cells,
 )
 from batchlens.plans.common import read_table, run_dir
@@ -26,10 +24,8 @@ MEMBER_FIELDS = ["id", "name", "age", "sex", "address"]
 MEMBER_FAMILIES = {"o1": ["age", "id", "name"], "o2": ["address", "sex"]}
 
 
-def _member_text(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:
+def _member_text(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spread(read_table(spark, data_dir, "member_lines"))
-    if distinct:
-        lines = lines.distinct()
     return split_to_text(lines, MEMBER_FIELDS, ",", "line", keep_trailing=True)
 
 
@@ -45,17 +41,25 @@ def typed_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
                        _empty_as_null("sex").alias("sex"), "address")
 
 
-def member_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of the distinct member lines under a 4-byte big-endian id key, families o1 and o2."""
-    text = _member_text(spark, data_dir, distinct=True)
-    keyed = text.withColumn("_key", int_key4(strict_int("id", "id")))
-    return distinct_cells(rows_to_cells(keyed, F.col("_key"), MEMBER_FAMILIES))
+def member_rows(lines: DataFrame, col: str = "line") -> DataFrame:
+    """``id, name, age, sex, address`` as exact text from ``id,name,age,sex,address`` lines."""
+    return split_to_text(lines, MEMBER_FIELDS, ",", col, keep_trailing=True)
+
+
+def member_row_key(id_text: str = "id"):
+    """The row key of a member: its id as 4 big-endian bytes (a bad id fails the job)."""
+    return int_key4(strict_int(id_text, "id"))
+
+
+def load_member_lines(lines: DataFrame, out: str, col: str = "line") -> str:
+    """Bulk-loads member lines as sorted cells (families o1 and o2) into ``out``; returns ``out``."""
+    return bulk_load(member_rows(lines, col), member_row_key(), MEMBER_FAMILIES, out)
 
 
 def loaded_member_table(spark: SparkSession, data_dir: str) -> str:
     """Bulk-loads the member cells as sorted files and registers them as a cell table; returns its name."""
     out = run_dir(spark, "bulk_load_members")
-    bulk_load(member_cells(spark, data_dir), f"{out}/cells", mode="overwrite")
+    load_member_lines(spread(read_table(spark, data_dir, "member_lines")), f"{out}/cells")
     return create_cell_table(spark, unique_name("member_cells"), list(MEMBER_FAMILIES), f"{out}/cells")
 
 

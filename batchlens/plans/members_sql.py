@@ -13,16 +13,20 @@ member_fields AS (
 """
 
 MEMBER_CELLS_CTE = MEMBER_FIELDS_CTE + r""",
-member_distinct AS (SELECT DISTINCT * FROM member_fields),
+member_keyed AS (
+  SELECT unhex(lpad(to_hex(CAST(id AS BIGINT) & 4294967295), 8, '0')) AS row_key, id, name, age, sex, address
+  FROM member_fields),
+member_distinct AS (
+  SELECT row_key, r.* FROM (
+    SELECT row_key, max({'age': age, 'id': id, 'name': name, 'address': address, 'sex': sex}) AS r
+    FROM member_keyed GROUP BY row_key)),
 member_cells_raw AS (
-  SELECT unhex(lpad(to_hex(CAST(id AS BIGINT) & 4294967295), 8, '0')) AS row_key,
+  SELECT row_key,
          unnest(['o1', 'o1', 'o1', 'o2', 'o2']) AS family,
          unnest(['age', 'id', 'name', 'address', 'sex']) AS qualifier,
          encode(unnest([age, id, name, address, sex])) AS value
   FROM member_distinct),
-member_cells AS (
-  SELECT row_key, family, qualifier, max(value) AS value FROM member_cells_raw
-  WHERE value IS NOT NULL GROUP BY row_key, family, qualifier)
+member_cells AS (SELECT row_key, family, qualifier, value FROM member_cells_raw WHERE value IS NOT NULL)
 """
 
 TYPED_MEMBER_RECORDS_SQL = "WITH" + MEMBER_FIELDS_CTE + r"""

@@ -143,13 +143,15 @@ def test_int_key_and_bulk_load_order(spark, tmp_dir):
     assert bytes(spark.range(1).select(int_key4(F.lit(258))).first()[0]).hex() == "00000102"
     members = spark.range(0, 300).select(F.col("id").cast("int").alias("id"),
                                          F.concat(F.lit("m"), F.col("id").cast("string")).alias("name"))
-    cells = rows_to_cells(members.withColumn("_k", int_key4("id")).withColumn("id", F.col("id").cast("string")),
-                          F.col("_k"), {"o1": ["id", "name"]})
-    out = bulk_load(cells, os.path.join(tmp_dir, "cells"), partitions=4)
-    stored = [(bytes(r.row_key), r.family, r.qualifier) for r in
-              spark.read.parquet(out).orderBy(F.input_file_name()).collect()]
-    per_file_sorted = sorted(stored)
-    assert len(stored) == 600 and set(stored) == set(per_file_sorted)
+    rows = members.withColumn("id", F.col("id").cast("string"))
+    rows = rows.union(rows.limit(5))
+    out = bulk_load(rows, int_key4(F.col("id").cast("int")), {"o1": ["name", "id"]},
+                    os.path.join(tmp_dir, "cells"), partitions=4)
+    files = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    stored = []
+    for f in files:
+        stored += [(bytes(r.row_key), r.family, r.qualifier) for r in spark.read.parquet(os.path.join(out, f)).collect()]
+    assert len(stored) == 600 and stored == sorted(stored)
     scanned = {bytes(r.row_key).hex(): r.cells for r in scan_cells(spark.read.parquet(out)).collect()}
     assert scanned["00000102"] == {"o1:id": "258", "o1:name": "m258"}
     names = get_cells(spark.read.parquet(out), "o1", "name",
