@@ -84,16 +84,25 @@ def offer_counts_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("mean", F.when(F.col("priced") > 0, F.col("total") / F.col("priced"))))
 
 
-def _double_prices(batch: pa.RecordBatch, _state) -> pa.RecordBatch:
-    price2 = pc.multiply(batch.column("price"), pa.scalar(2.0))
+def _factor() -> pa.Scalar:
+    """Per-task setup: the multiplier, built once per task rather than once per batch."""
+    return pa.scalar(2.0, pa.float64())
+
+
+def _double_prices(batch: pa.RecordBatch, factor: pa.Scalar) -> pa.RecordBatch:
+    price2 = pc.multiply(batch.column("price"), factor)
     return pa.RecordBatch.from_arrays([batch.column("offer_id"), price2], names=["offer_id", "price2"])
 
 
+def _release(_factor: pa.Scalar) -> None:
+    """Per-task cleanup; the multiplier holds no resources, so there is nothing to close."""
+
+
 def per_task_price_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """``offer_id, price2``: price times 2, computed batch by batch in each task's Arrow transform."""
     offers = _offers(spark, data_dir).select("offer_id", "price")
     return map_partitions(offers, _double_prices, "offer_id bigint, price2 double",
-                          setup=lambda: None, cleanup=lambda _s: None)
+                          setup=_factor, cleanup=_release)
 
 
 def zip_offers(spark: SparkSession, data_dir: str) -> DataFrame:

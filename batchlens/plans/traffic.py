@@ -21,6 +21,7 @@ from batchlens.operators.skew import copartitioned_join, partition_by_key, salte
 from batchlens.plans.common import materialise, read_table, run_dir
 from batchlens.sources.layout import spread
 from batchlens.sources.sinks import preview, write_formatted
+from batchlens.workspace import unique_name
 
 TOTALS_LABEL = "IP:%s Traffic:%d"
 
@@ -121,9 +122,11 @@ def salted_ip_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bloom_filter_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds and saves the 1% filter over the non-empty watched keys; returns ``n, m, k``."""
+    """Builds the 1% filter over the non-empty watched keys, saves its words with m and k as a catalog
+    table, and returns ``n, m, k``."""
     out = run_dir(spark, "bloom_filter_build")
     bf = bloom_build(read_table(spark, data_dir, "watch_keys"), "key", 0.01, out=f"{out}/filter")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {unique_name('watch_filter')} USING parquet LOCATION '{out}/filter'")
     return bf.summary(spark)
 
 
@@ -131,7 +134,8 @@ def bloom_probe_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, token`` for every whitespace token of the IP field that passes the key filter."""
     out = run_dir(spark, "bloom_probe_traffic")
     bf = bloom_build(read_table(spark, data_dir, "watch_keys"), "key", 0.01, out=f"{out}/filter")
-    lines = spread(read_table(spark, data_dir, "traffic_lines"))
+    # The lines stay where the scan put them: the filter travels to every task instead.
+    lines = read_table(spark, data_dir, "traffic_lines")
     staged = with_split(lines, ["line_id"], "line", "\t").where(F.size("_f") >= 2)
     tokens = staged.select("line_id", F.explode(whitespace_tokens(field("_f", 2))).alias("token"))
     return bloom_probe(tokens, "token", bf)
