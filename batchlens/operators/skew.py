@@ -44,23 +44,41 @@ def partition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def save_bucketed(df: DataFrame, key: str, buckets: int, location: str, prefix: str) -> str:
-    """Stores ``df`` as an external table bucketed and sorted by ``key``; returns the table name."""
+def save_bucketed(df: DataFrame, keys: Sequence[str], buckets: int, location: str, prefix: str) -> str:
+    """Stores ``df`` as an external table bucketed and sorted by ``keys``; returns the table name."""
     name = unique_name(prefix)
-    (df.write.format("parquet").option("path", location).bucketBy(buckets, key).sortBy(key)
+    (df.write.format("parquet").option("path", location).bucketBy(buckets, *keys).sortBy(*keys)
      .saveAsTable(name))
     return name
 
 
 def copartitioned_join(spark: SparkSession, left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                       buckets: int, location: str, how: str = "inner") -> DataFrame:
+                       buckets: int, location: str, how: str = "inner", salts: int = 1,
+                       salt_from: Sequence[str] | None = None) -> DataFrame:
     """Equi-join of two inputs stored bucketed on the join key, so the join moves no data.
 
     Both sides are written once as bucketed, sorted tables under ``location``; the join then reads
     matching buckets side by side as a sort-merge join with no exchange on either side (a broadcast
     would add an exchange, so the merge strategy is requested).
+
+    A bucket cannot be split at run time, so a key owning a large share of ``left`` would make one
+    task do that share. With ``salts`` > 1 every ``left`` row gets a repeatable salt (hashed from
+    ``salt_from``) and every ``right`` row is stored once per salt; both tables are bucketed on
+    (key, salt) and joined on both, which spreads a hot key over ``salts`` buckets and returns exactly
+    the same pairs (``how`` must then be ``inner``).
     """
-    lname = save_bucketed(left, left_key, buckets, f"{location}/left", "bucketed_left")
-    rname = save_bucketed(right, right_key, buckets, f"{location}/right", "bucketed_right")
+    if salts <= 1:
+        lname = save_bucketed(left, [left_key], buckets, f"{location}/left", "bucketed_left")
+        rname = save_bucketed(right, [right_key], buckets, f"{location}/right", "bucketed_right")
+        lt, rt = spark.table(lname), spark.table(rname)
+        return lt.join(rt.hint("merge"), lt[left_key] == rt[right_key], how)
+    if how != "inner":
+        raise ValueError("salted bucketed joins are inner joins")
+    ident = list(salt_from) if salt_from else list(left.columns)
+    salted_left = left.withColumn("_salt", salt_of(ident, salts))
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    lname = save_bucketed(salted_left, [left_key, "_salt"], buckets, f"{location}/left", "bucketed_left")
+    rname = save_bucketed(copies, [right_key, "_salt"], buckets, f"{location}/right", "bucketed_right")
     lt, rt = spark.table(lname), spark.table(rname)
-    return lt.join(rt.hint("merge"), lt[left_key] == rt[right_key], how)
+    joined = lt.join(rt.hint("merge"), (lt[left_key] == rt[right_key]) & (lt["_salt"] == rt["_salt"]), "inner")
+    return joined.drop(lt["_salt"]).drop(rt["_salt"])

@@ -154,9 +154,13 @@ def watched_traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return ips.join(keys, ips["ip"] == keys["key"]).select("line_id", "ip", "key_file")
 
 
-def bucketed_watch_join(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
-    """The same pairs as :func:`watched_traffic_join`, joined from tables bucketed on the IP."""
+def bucketed_watch_join(spark: SparkSession, data_dir: str, buckets: int = 8, salts: int = 4) -> DataFrame:
+    """The same pairs as :func:`watched_traffic_join`, joined from tables bucketed on the IP.
+
+    Traffic lines are salted by line_id and key rows stored once per salt, so the hot IP is spread
+    over ``salts`` buckets while the join still moves no data.
+    """
     out = run_dir(spark, "bucketed_watch_join")
     joined = copartitioned_join(spark, _ips(spark, data_dir), _watch_keys(spark, data_dir), "ip", "key",
-                                buckets, out)
+                                buckets, out, salts=salts, salt_from=["line_id"])
     return joined.select("line_id", "ip", "key_file")

@@ -65,6 +65,20 @@ def test_copartitioned_join_moves_no_data(spark, users_cities, tmp_dir):
     assert sorted(joined.collect()) == sorted(plain.collect())
 
 
+def test_salted_bucketed_join_spreads_hot_key_without_exchange(spark, tmp_dir):
+    big = spark.range(0, 6000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(
+        (F.col("id") % 50).cast("string")).alias("ip"), F.col("id").alias("line_id"))
+    keys = spark.createDataFrame([("hot", "f1"), ("hot", "f2"), ("7", "f1"), ("none", "f3")], "key string, key_file string")
+    joined = copartitioned_join(spark, big, keys, "ip", "key", 8, os.path.join(tmp_dir, "s"), salts=4,
+                                salt_from=["line_id"])
+    assert "Exchange" not in plan_text(joined)
+    plain = big.join(keys, big.ip == keys.key)
+    assert sorted(joined.collect()) == sorted(plain.collect())
+    hot_buckets = (spark.read.parquet(os.path.join(tmp_dir, "s", "left")).where("ip = 'hot'")
+                   .select(F.input_file_name()).distinct().count())
+    assert hot_buckets > 1
+
+
 def test_bloom_parameters():
     assert bloom_parameters(10, 0.01) == (95, 7)
     assert bloom_parameters(0, 0.01) == (0, 0)
