@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import col_of
@@ -106,14 +106,20 @@ def key_stats(df: DataFrame, key: str, col: str) -> DataFrame:
     return df.groupBy(key).agg(F.sum(col).cast("bigint").alias("total"), F.avg(col).alias("mean"))
 
 
-def with_group_stats(df: DataFrame, key: str, col: str) -> DataFrame:
+def with_group_stats(df: DataFrame, key: str, col: str, method: str = "join") -> DataFrame:
     """Every row of ``df`` with its key's ``total`` and ``mean`` of ``col`` attached.
 
-    Written as aggregate-then-join rather than a window: the aggregate shrinks each key to one row
-    before the shuffle, and a key owning a large share of the rows is split across tasks by adaptive
-    skew-join handling instead of landing in one window partition.
+    ``method="join"`` (the default) aggregates then joins back: the aggregate shrinks each key to one
+    row before the shuffle, and a key owning a large share of the rows is split across tasks by
+    adaptive skew-join handling. ``method="window"`` uses ``sum``/``avg`` over
+    ``Window.partitionBy(key)`` with no ordering, which is one shuffle but puts each key's rows in one
+    task; use it only where keys are bounded.
     """
-    return df.join(key_stats(df, key, col), on=key, how="left")
+    if method == "window":
+        w = Window.partitionBy(key)
+        return df.withColumn("total", F.sum(col).over(w).cast("bigint")).withColumn("mean", F.avg(col).over(w))
+    stats = key_stats(df, key, col)
+    return df.join(stats, on=key, how="left").select(*df.columns, "total", "mean")
 
 
 def join_group_stats(detail: DataFrame, stats: DataFrame, key: str, having: Column | None = None) -> DataFrame:
