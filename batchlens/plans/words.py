@@ -70,7 +70,7 @@ def salted_word_count(spark: SparkSession, data_dir: str, salts: int = 3) -> Dat
     partial = salted_partial_counts(tokens, ["word"], salts, salt_from=["src_file", "line_no", "pos"])
     (partial.select(F.concat_ws("\t", "word", F.col("salt").cast("string"), F.col("n").cast("string")).alias("v"))
      .write.mode("overwrite").option("lineSep", "\n").text(f"{out}/stage1"))
-    pattern = r"\A(.*)\t([0-9]+)\t([0-9]+)\z"
+    pattern = r"(?s)\A(.*)\t([0-9]+)\t([0-9]+)\z"
     stage1 = read_lines(spark, f"{out}/stage1/part-*").select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         strict_long(F.regexp_extract("value", pattern, 3), "partial count").alias("n"))

@@ -47,7 +47,8 @@ def read_kv_text(spark: SparkSession, glob: str, key: str = "key", value: str =
     Keys may be empty or hold commas and spaces but never a tab; the count must be digits or the
     job fails.
     """
-    pattern = r"\A(.*)\t([^\t]*)\z"
+    # (?s): a key may hold a carriage return or other line terminator, which "." skips by default.
+    pattern = r"(?s)\A(.*)\t([^\t]*)\z"
     lines = read_lines(spark, glob)
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias(key),

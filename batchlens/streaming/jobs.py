@@ -57,7 +57,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "streaming_word_count")
     q = start_word_count(_table_stream(spark, data_dir, "word_lines"), f"{run}/counts", f"{run}/checkpoint")
     q.awaitTermination()
-    return current_table(spark, f"{run}/counts", ["word"], ["n"])
+    return current_table(spark, f"{run}/counts", ["word"], ["n"], "word string, n bigint")
 
 
 def streaming_ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def streaming_ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame
                                       f"{run}/checkpoint", f"{run}/rejects")
     for q in queries:
         q.awaitTermination()
-    return current_table(spark, f"{run}/totals", ["ip"], ["traffic"])
+    return current_table(spark, f"{run}/totals", ["ip"], ["traffic"], "ip string, traffic bigint")
 
 
 def streaming_subscriber_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +76,5 @@ def streaming_subscriber_traffic(spark: SparkSession, data_dir: str) -> DataFram
     q = start_subscriber_traffic(_table_stream(spark, data_dir, "access_lines"), f"{run}/totals",
                                  f"{run}/checkpoint")
     q.awaitTermination()
-    current = current_table(spark, f"{run}/totals", ["phone"], ["up", "down"])
+    current = current_table(spark, f"{run}/totals", ["phone"], ["up", "down"], "phone string, up bigint, down bigint")
     return current.withColumn("total", F.col("up") + F.col("down"))

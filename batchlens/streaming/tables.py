@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,8 +38,18 @@ def maintain_table(aggregated: DataFrame, out: str, checkpoint: str, *, availabl
     return writer.start()
 
 
-def current_table(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest version of every key's row across all published batches."""
-    versions = spark.read.parquet(out)
+def current_table(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str],
+                  schema: str | None = None) -> DataFrame:
+    """The latest version of every key's row across all published batches.
+
+    Before the first batch is published the table is empty (with ``schema``, the DDL of the key and
+    value columns, when given).
+    """
+    try:
+        versions = spark.read.parquet(out)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -27,12 +27,13 @@ def write(path, text, compress=False):
 
 
 def test_kv_text_round_trip_and_rerun_replaces(spark, tmp_dir):
-    df = spark.createDataFrame([("a,b", 3), ("", 2), (" x", 1), ("计算", 5)], "word string, n long")
+    df = spark.createDataFrame([("a,b", 3), ("", 2), (" x", 1), ("计算", 5), ("cr\r", 4), ("ls\u2028", 6)],
+                               "word string, n long")
     out = os.path.join(tmp_dir, "kv")
     write_kv_text(df, "word", "n", out, files=2)
     for name in sorted(os.listdir(out)):
         if name.startswith("part-"):
-            keys = [ln.rsplit("\t", 1)[0] for ln in open(os.path.join(out, name), encoding="utf-8").read().split("\n") if ln]
+            keys = [ln.rsplit("\t", 1)[0] for ln in open(os.path.join(out, name), encoding="utf-8", newline="").read().split("\n") if ln]
             assert keys == sorted(keys)
     back = read_kv_text(spark, os.path.join(out, "part-*"), key="word", value="n")
     assert sorted(back.collect()) == sorted(df.collect())
