@@ -15,6 +15,7 @@ from batchlens.operators.text import (
     tokenize,
     vocabulary as distinct_tokens,
     word_count as count_words,
+    word_count_folded,
 )
 from batchlens.plans.common import materialise, read_table, run_dir
 from batchlens.sources.layout import spread
@@ -44,17 +45,17 @@ def kv_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_folded_batches(spark: SparkSession, data_dir: str, batch: int = 3) -> DataFrame:
-    """Lower-cased word counts with lines processed as work units of three consecutive lines per file.
+    """Lower-cased word counts over lines processed as work units of three consecutive lines per file.
 
-    Each unit's tokens are counted per unit first, then the unit counts are summed per word, so the
-    result never depends on the batch size.
+    Assigning the units lays the lines out by (file, line number), so every task holds whole runs of
+    consecutive units; each task then counts its units' tokens (partial aggregation) and the partial
+    counts are summed per word. The batch size never changes the result. The unit of every line is
+    written beside the counts.
     """
     out = run_dir(spark, "word_count_folded_batches")
     units = batch_lines(read_table(spark, data_dir, "word_lines"), "src_file", "line_no", batch, "batch_no")
-    tokens = tokenize(units, "value", ",", keep=["src_file", "batch_no"], pos=None, token="word")
-    per_unit = (tokens.groupBy("src_file", "batch_no", F.lower("word").alias("word"))
-                .agg(F.count(F.lit(1)).alias("n")))
-    counts = materialise(sum_partials(per_unit, ["word"]))
+    units.select("src_file", "line_no", "batch_no").write.mode("overwrite").parquet(f"{out}/units")
+    counts = materialise(word_count_folded(units, "value", ","))
     write_kv_text(counts, "word", "n", f"{out}/counts", mode="overwrite")
     return counts
 
