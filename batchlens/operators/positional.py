@@ -42,10 +42,11 @@ def with_index(df: DataFrame, order_by: Sequence[str | Column], idx: str = "idx"
     keys = [*group_by, *order_by]
     t = _ranged(df, keys, partitions)
     if not group_by:
+        # One count per partition: the unpartitioned window and the broadcast below both see at most
+        # as many rows as there are partitions, whatever the data size.
         counts = t.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
         before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-        # At most one row per partition: a proven bound, so broadcasting it is safe at any scale.
         joined = t.join(F.broadcast(offsets), "_pid")
         return joined.withColumn(idx, (F.col("_loc") + F.col("_base")).cast("bigint")).drop("_pid", "_loc", "_base")
     pieces = t.groupBy("_pid", *group_by).agg(F.min("_loc").alias("_start"), F.count(F.lit(1)).alias("_n"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 def top_n(df: DataFrame, order_by: Sequence[Column], n: int = 3, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order_by`` with a 1-based ``rank``; equal keys take separate ranks."""
     head = df.orderBy(*order_by).limit(n)
+    # The window only ever sees the n rows the limit kept.
     return head.withColumn(rank, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 

@@ -13,7 +13,10 @@ def spread(df: DataFrame) -> DataFrame:
     input is redistributed round-robin first (Spark sorts before a round-robin repartition, so a retried
     task sees the same rows).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Remote (Connect) sessions expose neither; the input is used as it is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)

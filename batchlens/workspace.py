@@ -15,8 +15,14 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs, set on the session if it had none."""
-    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or None
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session has no local context; the server's setting must name the folder.
+        if root is None:
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        return root.rstrip("/")
     if sc.getCheckpointDir() is None:
         if root is None:
             if not sc.master.startswith("local"):
