@@ -55,3 +55,14 @@ def test_upserts_collapse_hot_cells_partially(spark):
     plan = plan_text(put_cells(cells, puts))
     assert "partial_max_by" in plan
     assert put_cells(cells, puts).select(F.decode("value", "UTF-8")).first()[0] == "w"
+
+
+def test_positions_never_window_the_data_in_one_partition(spark):
+    from batchlens.operators.positional import with_index
+
+    df = spark.range(0, 5000, 1, 4).select((F.col("id") * 31 % 5000).alias("k"))
+    plan = plan_text(with_index(df, ["k"], partitions=4))
+    single = [i for i, ln in enumerate(plan.split("\n")) if "SinglePartition" in ln]
+    broadcast = [i for i, ln in enumerate(plan.split("\n")) if "BroadcastExchange" in ln]
+    assert single and broadcast and min(broadcast) < min(single)
+    assert plan.count("Window ") + plan.count("Window [") >= 1
