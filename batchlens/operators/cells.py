@@ -101,8 +101,8 @@ def sorted_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Binary row keys compare as unsigned bytes, so the files come out in key order.
     """
-    n = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cells.repartitionByRange(n, "row_key").sortWithinPartitions(*CELL_KEY)
+    ranged = cells.repartitionByRange(partitions, "row_key") if partitions else cells.repartitionByRange("row_key")
+    return ranged.sortWithinPartitions(*CELL_KEY)
 
 
 def write_sorted_cells(cells: DataFrame, out: str, partitions: int | None = None, mode: str = "overwrite") -> str:
@@ -121,10 +121,11 @@ def bulk_load(rows: DataFrame, key: Column, families: Mapping[str, Sequence[str]
     expanded into cells in (family, qualifier) order, so the cells come out sorted without sorting the
     five-times larger cell set. Only the rows - not the cells - cross the network.
     """
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = {fam: sorted(quals) for fam, quals in sorted(families.items())}
     fields = [q for quals in ordered.values() for q in quals]
-    keyed = rows.select(key.alias("row_key"), *fields).repartitionByRange(n, "row_key")
+    keyed = rows.select(key.alias("row_key"), *fields)
+    # Without an explicit count, adaptive execution sizes the ranges from the data.
+    keyed = keyed.repartitionByRange(partitions, "row_key") if partitions else keyed.repartitionByRange("row_key")
     one_per_key = (keyed.groupBy("row_key").agg(F.max(F.struct(*fields)).alias("_r"))
                    .select("row_key", *[F.col(f"_r.{q}").alias(q) for q in fields]))
     cells = rows_to_cells(one_per_key.sortWithinPartitions("row_key"), F.col("row_key"), ordered, value_of)

@@ -22,10 +22,11 @@ _LOCAL_BITS = (1 << 33) - 1
 
 
 def _ranged(df: DataFrame, keys: Sequence[str | Column], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_root(spark)
-    laid = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    shared_root(df.sparkSession)
+    # Without an explicit count, adaptive execution sizes the range partitions from the data
+    # (coalescing only neighbouring ranges, so the order survives).
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    laid = ranged.sortWithinPartitions(*keys)
     tagged = laid.withColumn("_rid", F.monotonically_increasing_id())
     # The checkpoint fixes partition boundaries and row ids, so every later read sees the same layout.
     fixed = tagged.checkpoint(eager=True)
