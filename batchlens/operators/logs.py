@@ -58,6 +58,27 @@ def traffic_rejects(parsed: DataFrame, keep: Sequence[str] = ("line_id",)) -> Da
             .select(*keep, "time", F.col("reject_reason").alias("reason")))
 
 
+def totals_with_rejects(parsed: DataFrame, key: str = "line_id") -> DataFrame:
+    """Per-IP totals and the rejected lines from one pass over a parsed log.
+
+    Valid lines group by IP (``line_id`` NULL) and collapse partially inside every task; each rejected
+    line forms its own group under its unique ``key`` (``ip`` NULL) and keeps its time and reason.
+    Splitting the result with :func:`split_totals` gives both outputs without reading the log twice.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    return (parsed.groupBy(F.when(~rejected, F.col("ip")).alias("ip"), F.when(rejected, F.col(key)).alias(key))
+            .agg(F.sum("traffic").cast("bigint").alias("traffic"),
+                 F.first(F.when(rejected, F.col("time")), ignorenulls=True).alias("time"),
+                 F.first("reject_reason", ignorenulls=True).alias("reason")))
+
+
+def split_totals(combined: DataFrame, key: str = "line_id") -> tuple[DataFrame, DataFrame]:
+    """``(totals, rejects)`` from :func:`totals_with_rejects`: ``ip, traffic`` and ``key, time, reason``."""
+    totals = combined.where(F.col(key).isNull()).select("ip", "traffic")
+    rejects = combined.where(F.col(key).isNotNull()).select(key, "time", "reason")
+    return totals, rejects
+
+
 def traffic_by_ip(valid: DataFrame, key: str = "ip", value: str = "traffic") -> DataFrame:
     """Total traffic per IP as 64-bit sums (``ip, traffic``)."""
     return valid.groupBy(key).agg(F.sum(value).cast("bigint").alias(value))

@@ -10,7 +10,9 @@ from batchlens.operators.bloom import bloom_build, bloom_join, bloom_probe
 from batchlens.operators.logs import (
     parse_traffic_log as parse_lines,
     repaired_traffic as repair_lines,
+    split_totals,
     traffic_by_ip,
+    totals_with_rejects,
     traffic_rejects,
     valid_traffic,
 )
@@ -46,9 +48,10 @@ def ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses the dirty log, quarantines bad lines with their time field, totals traffic per IP and
     writes one ``IP:<ip> Traffic:<n>`` line per IP; returns ``ip, traffic``."""
     out = run_dir(spark, "ip_traffic_totals")
-    parsed = _parsed(spark, data_dir)
-    traffic_rejects(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
-    totals = materialise(traffic_by_ip(valid_traffic(parsed)))
+    # One scan of the log yields both outputs; the small combined result is stored once.
+    combined = materialise(totals_with_rejects(_parsed(spark, data_dir)))
+    totals, rejects = split_totals(combined)
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     write_formatted(totals, TOTALS_LABEL, ["ip", "traffic"], f"{out}/totals", mode="overwrite")
     return totals
 

@@ -101,6 +101,15 @@ def test_traffic_totals_per_ip(traffic_df):
     assert totals == {"192.0.2.1": 100, "192.0.2.2": 0, "192.0.2.3": 0, "192.0.2.4": 9999999999}
 
 
+def test_one_pass_totals_and_rejects_match_two_passes(traffic_df):
+    from batchlens.operators.logs import split_totals, totals_with_rejects
+
+    parsed = parse_traffic_log(traffic_df)
+    totals, rejects = split_totals(totals_with_rejects(parsed))
+    assert sorted(totals.collect()) == sorted(traffic_by_ip(valid_traffic(parsed)).collect())
+    assert sorted(rejects.collect()) == sorted(traffic_rejects(parsed).collect())
+
+
 def test_repaired_traffic_strips_marker_and_fails_on_other_junk(spark, traffic_df):
     good = spark.createDataFrame([(1, "t\tip\t/a\txx50"), (2, "t\tip\t/a\t\tx"), (3, "t\tip\t/a\t7")],
                                  "line_id long, line string")
