@@ -26,6 +26,26 @@ def invalid_days(parsed: DataFrame, key: str = "name", day: str = "day") -> Data
     return parsed.where(F.col(day).isNotNull() & F.col("date").isNull()).select(key, day)
 
 
+def classify_days(parsed: DataFrame, key: str = "name", day: str = "day") -> DataFrame:
+    """One pass over parsed days: ``key, date, bad_day, rows``.
+
+    Valid rows collapse to one row per (key, date) with ``bad_day`` NULL; rows whose day text is not a
+    valid date collapse to one row per (key, text) with ``date`` NULL; NULL days are skipped. ``rows``
+    counts the input rows behind each output row, so the quarantine keeps every bad row.
+    """
+    invalid = F.col(day).isNotNull() & F.col("date").isNull()
+    return (parsed.where(F.col("date").isNotNull() | invalid)
+            .groupBy(key, "date", F.when(invalid, F.col(day)).alias("bad_day"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def split_days(classified: DataFrame, key: str = "name") -> tuple[DataFrame, DataFrame]:
+    """``(days, quarantine)`` from :func:`classify_days`: ``key, date`` and ``key, day, rows``."""
+    days = classified.where(F.col("date").isNotNull()).select(key, "date")
+    bad = classified.where(F.col("bad_day").isNotNull()).select(key, F.col("bad_day").alias("day"), "rows")
+    return days, bad
+
+
 def distinct_days(parsed: DataFrame, key: str = "name") -> DataFrame:
     """``key, date`` for every valid day of a key, once."""
     return parsed.where(F.col("date").isNotNull()).select(key, "date").distinct()

@@ -4,15 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchlens.operators.streaks import day_lists, distinct_days, invalid_days, longest_streak, parse_days, streaks
-from batchlens.plans.common import read_table, run_dir
+from batchlens.operators.streaks import (
+    classify_days,
+    day_lists,
+    distinct_days,
+    longest_streak,
+    parse_days,
+    split_days,
+    streaks,
+)
+from batchlens.plans.common import materialise, read_table, run_dir
 
 
 def _days(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Valid distinct (name, date) pairs; invalid day texts go to the job's quarantine first."""
-    parsed = parse_days(read_table(spark, data_dir, "logins"))
-    invalid_days(parsed).write.mode("overwrite").parquet(f"{run_dir(spark, job)}/quarantine")
-    return distinct_days(parsed)
+    """Valid distinct (name, date) pairs; invalid day texts go to the job's quarantine.
+
+    One scan of the logins classifies every row; the small result is stored once and feeds both the
+    quarantine (name, raw day and how many rows carried it) and the runs.
+    """
+    classified = materialise(classify_days(parse_days(read_table(spark, data_dir, "logins"))))
+    days, quarantine = split_days(classified)
+    quarantine.write.mode("overwrite").parquet(f"{run_dir(spark, job)}/quarantine")
+    return days
 
 
 def login_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

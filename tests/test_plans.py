@@ -42,9 +42,14 @@ def test_directory_filter_reaches_the_scan(spark, data_root):
     assert re.search(r"PushedFilters: \[[^\]]*StringStartsWith\(src_file,words/p00/d03/\)", plan)
 
 
-def test_streaks_shuffle_twice_after_partial_dedup(spark, data_root):
-    plan = plan_text(logins.login_streaks(spark, os.path.join(data_root, "sf0.01")))
-    assert len(exchanges(plan)) == 2
+def test_streaks_shuffle_once_per_stage_after_partial_dedup(spark, data_root):
+    from batchlens.operators.streaks import classify_days, parse_days
+
+    logins_df = spark.read.parquet(os.path.join(data_root, "sf0.01", "logins.parquet"))
+    classify_plan = plan_text(classify_days(parse_days(logins_df)))
+    assert len(exchanges(classify_plan)) == 1 and "partial_count" in classify_plan
+    streak_plan = plan_text(logins.login_streaks(spark, os.path.join(data_root, "sf0.01")))
+    assert len(exchanges(streak_plan)) == 1
 
 
 def test_upserts_collapse_hot_cells_partially(spark):

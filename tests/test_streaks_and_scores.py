@@ -48,6 +48,16 @@ def test_invalid_days_are_quarantined(logins):
     assert bad == [("u4", "20240230"), ("u5", ""), ("u5", "2024-01-01")]
 
 
+def test_one_pass_classification_matches(logins):
+    from batchlens.operators.streaks import classify_days, split_days
+
+    parsed = parse_days(logins)
+    days, bad = split_days(classify_days(parsed))
+    assert sorted(days.collect()) == sorted(distinct_days(parsed).collect())
+    assert sorted((r.name, r.day, r.rows) for r in bad.collect()) == [
+        ("u4", "20240230", 1), ("u5", "", 1), ("u5", "2024-01-01", 1)]
+
+
 def test_day_lists_sorted_distinct(logins):
     lists = dict(day_lists(distinct_days(parse_days(logins))).collect())
     assert lists["u3"] == [dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
