@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.relational import count_distinct_where, key_stats, truncated_mean
 
+# Gender labels as the score sheets write them (male, female).
 MALE = "男"
 FEMALE = "女"
 

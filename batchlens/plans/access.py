@@ -9,6 +9,7 @@ from batchlens.plans.common import materialise, read_table, run_dir
 from batchlens.sources.layout import spread
 from batchlens.sources.sinks import write_formatted
 
+# Text line written for each phone by the subscriber totals job.
 SUBSCRIBER_LABEL = "Access{phone='%s', up=%d, down=%d, sum=%d}"
 
 

@@ -20,6 +20,7 @@ from batchlens.sources.layout import spread
 from batchlens.sources.text import split_to_text
 from batchlens.workspace import unique_name
 
+# Field order of a member line, and the column families its cells are stored in.
 MEMBER_FIELDS = ["id", "name", "age", "sex", "address"]
 MEMBER_FAMILIES = {"o1": ["age", "id", "name"], "o2": ["address", "sex"]}
 

@@ -14,6 +14,7 @@ from batchlens.operators.relational import filter_rows
 from batchlens.plans.common import materialise, read_table, run_dir
 from batchlens.sources.sinks import write_formatted
 
+# Text line written for each kept offer by the grouped top-n job.
 OFFER_LABEL = "Offer{id=%d, rank=%d, offer_id=%d, thing='%s', price=%s}"
 
 

@@ -20,6 +20,7 @@ from batchlens.sources.layout import spread
 from batchlens.sources.text import split_to_text, type_text_columns
 from batchlens.workspace import unique_name
 
+# Positional fields of an employee line and their types.
 STAFF_SCHEMA = StructType([
     StructField("empno", LongType()),
     StructField("ename", StringType()),
@@ -31,6 +32,7 @@ STAFF_SCHEMA = StructType([
     StructField("deptno", IntegerType()),
 ])
 STAFF_FIELDS = STAFF_SCHEMA.fieldNames()
+# Hire dates are written without zero padding, e.g. 1991-2-22.
 HIRE_DATE_PATTERN = "yyyy-M-d"
 
 

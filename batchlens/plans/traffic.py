@@ -25,6 +25,7 @@ from batchlens.sources.layout import spread
 from batchlens.sources.sinks import preview, write_formatted
 from batchlens.workspace import unique_name
 
+# Text line written for each IP by the per-IP totals job.
 TOTALS_LABEL = "IP:%s Traffic:%d"
 
 

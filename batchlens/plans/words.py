@@ -22,6 +22,7 @@ from batchlens.sources.layout import spread
 from batchlens.sources.sinks import write_kv_text
 from batchlens.sources.text import read_kv_text, read_lines
 
+# Directory whose files the tree word count covers by default.
 TREE_ROOT = "words/p00/d03"
 
 
