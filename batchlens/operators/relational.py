@@ -1,7 +1,7 @@
 """Projections, filters, joins and the general-purpose aggregates.
 
-These stay thin on purpose: each is one or two DataFrame calls whose value is a name and a contract
-(NULL handling, integer semantics, ordering) that the jobs share.
+These stay thin on purpose: each is one or two DataFrame calls whose value is a name and a fixed
+behaviour (NULL handling, integer semantics, ordering) that the jobs share.
 """
 
 from __future__ import annotations
