@@ -16,7 +16,6 @@ from batchlens.operators.cells import (
     scan_cells,
 )
 from batchlens.plans.common import read_table, run_dir
-from batchlens.sources.layout import spread
 from batchlens.sources.text import split_to_text
 from batchlens.workspace import unique_name
 
@@ -25,18 +24,13 @@ MEMBER_FIELDS = ["id", "name", "age", "sex", "address"]
 MEMBER_FAMILIES = {"o1": ["age", "id", "name"], "o2": ["address", "sex"]}
 
 
-def _member_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = spread(read_table(spark, data_dir, "member_lines"))
-    return split_to_text(lines, MEMBER_FIELDS, ",", "line", keep_trailing=True)
-
-
 def _empty_as_null(c: str):
     return F.when(F.col(c) == "", F.lit(None).cast("string")).otherwise(F.col(c))
 
 
 def typed_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, name, age, sex, address`` per line; empty age and sex are NULL; text kept exactly."""
-    text = _member_text(spark, data_dir)
+    text = member_rows(read_table(spark, data_dir, "member_lines"))
     return text.select(strict_int("id", "id").alias("id"), "name",
                        strict_int(_empty_as_null("age"), "age").alias("age"),
                        _empty_as_null("sex").alias("sex"), "address")
@@ -60,7 +54,7 @@ def load_member_lines(lines: DataFrame, out: str, col: str = "line") -> str:
 def loaded_member_table(spark: SparkSession, data_dir: str) -> str:
     """Bulk-loads the member cells as sorted files and registers them as a cell table; returns its name."""
     out = run_dir(spark, "bulk_load_members")
-    load_member_lines(spread(read_table(spark, data_dir, "member_lines")), f"{out}/cells")
+    load_member_lines(read_table(spark, data_dir, "member_lines"), f"{out}/cells")
     return create_cell_table(spark, unique_name("member_cells"), list(MEMBER_FAMILIES), f"{out}/cells")
 
 
