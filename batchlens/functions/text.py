@@ -28,7 +28,11 @@ def split_fields(c: str | Column, sep: str, *, regex: bool = False) -> Column:
     """``array<string>`` of the fields of ``c`` split on ``sep``, with trailing empty fields dropped."""
     text = col_of(c)
     pattern = sep if regex else quote_regex(sep)
-    stripped = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
+    if not regex and len(sep) == 1:
+        # Trimming one trailing character class needs no regular expression.
+        stripped = F.rtrim(text, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(text, f"(?:{pattern})+\\z", "")
     only_separators = (F.length(text) > 0) & (F.length(stripped) == 0)
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(stripped, pattern, -1))
 
