@@ -9,6 +9,7 @@ Spark's pushdown, partial aggregation and spill handling; tables are ordinary Pa
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,6 +177,38 @@ def drop_cell_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+@dataclass
+class CellTable:
+    """A named cell table in the catalog, with its families fixed at creation."""
+
+    spark: SparkSession
+    name: str
+    families: Sequence[str]
+    location: str
+    namespace: str | None = None
+
+    @property
+    def qualified(self) -> str:
+        return f"{self.namespace}.{self.name}" if self.namespace else self.name
+
+    def create(self) -> CellTable:
+        """Creates the table (and namespace) if missing; an existing one is left as it is."""
+        create_cell_table(self.spark, self.name, self.families, self.location, self.namespace)
+        return self
+
+    def exists(self) -> bool:
+        return cell_table_exists(self.spark, self.qualified)
+
+    def save(self, cells: DataFrame, overwrite: bool = False) -> None:
+        save_cells(self.spark, cells, self.qualified, overwrite)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.qualified)
+
+    def drop(self) -> None:
+        drop_cell_table(self.spark, self.qualified)
+
+
 def text_cells(df: DataFrame, key_text: str | Column, family: str, qualifiers: Sequence[str]) -> DataFrame:
     """Cells of text columns under a UTF-8 text row key in one family."""
     return rows_to_cells(df, encode_utf8(col_of(key_text)), {family: list(qualifiers)})

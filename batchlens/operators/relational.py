@@ -77,6 +77,11 @@ def extremes(df: DataFrame, keys: Sequence[str], col: str, as_text: bool = False
     return df.groupBy(*keys).agg(F.min(c).alias(f"min{suffix}"), F.max(c).alias(f"max{suffix}"))
 
 
+def extremes_as_text(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Minimum and maximum of ``col`` per key compared as decimal text, so '99' is above '100'."""
+    return extremes(df, keys, col, as_text=True)
+
+
 def count_groups_having(df: DataFrame, key: str, col: str, threshold: float, where: Column | None = None) -> DataFrame:
     """One row, ``n``: the number of keys whose sum of ``col`` is strictly above ``threshold``."""
     rows = df.where(where) if where is not None else df

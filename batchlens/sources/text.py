@@ -56,17 +56,29 @@ def read_kv_text(spark: SparkSession, glob: str, key: str = "key", value: str =
     )
 
 
+def trim_control(c):
+    """Removes leading and trailing characters up to U+0020 (spaces, tabs, line breaks, controls).
+
+    Plain ``trim`` removes spaces only and would keep a tab.
+    """
+    return F.regexp_replace(c, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+
+
 def split_to_text(lines: DataFrame, names: Sequence[str], sep: str, col: str = "line",
-                  keep_trailing: bool = False) -> DataFrame:
+                  keep_trailing: bool = False, trim: bool = False) -> DataFrame:
     """Positional fields of delimited lines as text columns ``names``; extra fields are ignored.
 
     By default trailing empty fields are dropped as in ``String.split``; with ``keep_trailing`` every
-    field is kept and the last name takes the rest of the line.
+    field is kept and the last name takes the rest of the line. With ``trim`` every field loses its
+    leading and trailing whitespace and control characters.
     """
     arr = split_all(col, sep, len(names)) if keep_trailing else split_fields(col, sep)
     # A generator computes the split once; filters on the fields cannot be pushed below it.
     staged = lines.select(F.inline(F.array(F.struct(arr.alias("_f")))))
-    return staged.select(*[field("_f", i).alias(n) for i, n in enumerate(names, start=1)])
+    fields = [field("_f", i) for i in range(1, len(names) + 1)]
+    if trim:
+        fields = [trim_control(f) for f in fields]
+    return staged.select(*[f.alias(n) for f, n in zip(fields, names)])
 
 
 def type_text_columns(df: DataFrame, schema: StructType, *, null_text: str | None = None,
@@ -106,12 +118,19 @@ def read_delimited(
     col: str = "line",
     null_text: str | None = None,
     date_pattern: str = "yyyy-MM-dd",
+    trim: bool = False,
 ) -> DataFrame:
     """Positional fields of delimited lines as typed columns (see :func:`type_text_columns`)."""
-    text = split_to_text(lines, schema.fieldNames(), sep, col)
+    text = split_to_text(lines, schema.fieldNames(), sep, col, trim=trim)
     return type_text_columns(text, schema, null_text=null_text, date_pattern=date_pattern)
 
 
+def read_delimited_text(spark: SparkSession, path: str | Sequence[str], schema: StructType, sep: str,
+                        **options) -> DataFrame:
+    """Delimited text files (no header, no quoting) read straight into typed columns."""
+    return read_delimited(read_lines(spark, path), schema, sep, col="value", **options)
+
+
 def _signed_long(raw, what):
     parsed = raw.try_cast("bigint")
     bad = raw.isNotNull() & (~raw.rlike(r"\A-?[0-9]+\z") | parsed.isNull())

@@ -46,6 +46,7 @@ def test_extremes_numeric_and_text(spark):
     df = spark.createDataFrame([("x", 99), ("x", 100), ("x", None)], "k string, v int")
     assert tuple(rel.extremes(df, ["k"], "v").first()) == ("x", 99, 100)
     assert tuple(rel.extremes(df, ["k"], "v", as_text=True).first()) == ("x", "100", "99")
+    assert tuple(rel.extremes_as_text(df, ["k"], "v").first()) == ("x", "100", "99")
 
 
 def test_groups_having_and_reduce(rows):

@@ -174,6 +174,18 @@ def test_int_key_and_bulk_load_order(spark, tmp_dir):
     assert [bytes(r.value) for r in names.collect()] == [b"m258"]
 
 
+def test_cell_table_object(spark, tmp_dir):
+    from batchlens.operators.cells import CellTable
+
+    table = CellTable(spark, "stu_cells", ["info"], os.path.join(tmp_dir, "stu")).create()
+    assert table.exists()
+    table.save(rows_to_cells(spark.createDataFrame([("s1", "ann", "19")], "k string, name string, age string"),
+                             F.encode("k", "UTF-8"), {"info": ["name", "age"]}))
+    assert table.read().count() == 2
+    table.drop()
+    assert not table.exists()
+
+
 def test_cell_table_lifecycle(spark, tmp_dir):
     with pytest.raises(ValueError):
         create_cell_table(spark, "no_families", [], os.path.join(tmp_dir, "t0"))

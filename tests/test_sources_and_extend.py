@@ -70,6 +70,16 @@ def test_delimited_typed_read(spark):
         read_delimited(bad, schema, " ").collect()
 
 
+def test_delimited_files_with_trimmed_fields(spark, tmp_dir):
+    from batchlens.sources.text import read_delimited_text
+
+    write(os.path.join(tmp_dir, "stu", "a.txt"), "12 \tann\t 19\n13\tbob\t20 \n")
+    schema = StructType([StructField("grade", IntegerType()), StructField("name", StringType()),
+                         StructField("age", IntegerType())])
+    got = read_delimited_text(spark, os.path.join(tmp_dir, "stu"), schema, "\t", trim=True).orderBy("grade").collect()
+    assert [tuple(r) for r in got] == [(12, "ann", 19), (13, "bob", 20)]
+
+
 def test_text_rows_write_null_as_empty(spark, tmp_dir):
     df = spark.createDataFrame([("1", None, " 9.50 "), ("2", "b", "")], "id string, name string, salary string")
     out = write_text_rows(df, os.path.join(tmp_dir, "rows"))
