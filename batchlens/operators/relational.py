@@ -95,15 +95,14 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFram
 
 
 def group_values(df: DataFrame, keys: Sequence[str], col: str, distinct: bool = True, out: str = "values") -> DataFrame:
-    """Each key's values as a sorted array (deduplicated first with ``distinct``).
+    """Each key's values as a sorted array (deduplicated with ``distinct``).
 
-    Deduplication runs as its own partially aggregated step, so a hot key ships each distinct value
-    once per task; the array itself is the result and holds one entry per distinct value.
+    With ``distinct`` the set is built by partial aggregation: each task ships a key's distinct values
+    once, so a hot key costs its distinct values per task, in a single shuffle. The array itself is the
+    result and holds one entry per distinct value.
     """
-    rows = df.select(*keys, col)
-    if distinct:
-        rows = rows.distinct()
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(col)).alias(out))
+    collect = F.collect_set if distinct else F.collect_list
+    return df.groupBy(*keys).agg(F.sort_array(collect(col)).alias(out))
 
 
 def key_stats(df: DataFrame, key: str, col: str) -> DataFrame:
