@@ -92,9 +92,13 @@ def cells_to_columns(cells: DataFrame, family: str, qualifiers: Sequence[str]) -
 
 
 def headcount_by_cell(cells: DataFrame, family: str, qualifier: str, out: str = "value") -> DataFrame:
-    """``out, n``: distinct row keys per decoded value of one column (e.g. employees per department)."""
+    """``out, n``: distinct row keys per decoded value of one column (e.g. employees per department).
+
+    A cell table is unique on (row key, family, qualifier), so within one column every row key occurs
+    once and a plain count - one shuffle of partial counts - is the distinct count.
+    """
     picked = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
-    return picked.groupBy(decode_utf8("value").alias(out)).agg(F.count_distinct("row_key").cast("bigint").alias("n"))
+    return picked.groupBy(decode_utf8("value").alias(out)).agg(F.count(F.lit(1)).alias("n"))
 
 
 def sorted_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
