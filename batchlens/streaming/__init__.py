@@ -1,13 +1,15 @@
 """Restartable Structured Streaming versions of the counting jobs.
 
-A streaming aggregation keeps its running totals in Spark's state store under the checkpoint folder.
-Each micro-batch's changed rows are written by ``foreachBatch`` into ``<out>/batch_id=<n>``, replacing
-that folder if the batch is replayed after a failure, so every batch lands exactly once. The current
-table is the latest row of every key across batches. A stopped job restarted with the same checkpoint
-resumes after the last committed batch: no line is lost or counted twice.
+The word and subscriber counters are streaming aggregations that keep their running totals in Spark's
+state store under the checkpoint folder; each micro-batch's changed rows are written by
+``foreachBatch`` into ``<out>/batch_id=<n>`` and the current table is the latest row of every key.
+The per-IP job, which also quarantines bad lines, aggregates each micro-batch once into partial sums
+and rejects and writes both under the batch id; its current table is the sum of the partials. Either
+way a replayed batch replaces its own folder, so every batch lands exactly once, and a stopped job
+restarted with the same checkpoint resumes after the last committed batch.
 """
 
-from batchlens.streaming.tables import current_table, maintain_table, stream_table
+from batchlens.streaming.tables import current_table, maintain_table, stream_table, summed_table
 from batchlens.streaming.jobs import (
     start_ip_traffic_totals,
     start_subscriber_traffic,
@@ -21,6 +23,7 @@ __all__ = [
     "current_table",
     "maintain_table",
     "stream_table",
+    "summed_table",
     "start_ip_traffic_totals",
     "start_subscriber_traffic",
     "start_word_count",

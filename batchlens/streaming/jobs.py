@@ -6,13 +6,14 @@ There is no watermark: arrival order and log time never drop a line.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchlens.operators.logs import parse_access_log, parse_traffic_log, traffic_rejects, valid_traffic
+from batchlens.operators.logs import parse_access_log, parse_traffic_log, split_totals, totals_with_rejects
 from batchlens.operators.text import tokenize
-from batchlens.streaming.tables import current_table, maintain_table, stream_table
+from batchlens.streaming.tables import current_table, maintain_table, stream_table, summed_table
 from batchlens.workspace import run_dir
 
 
@@ -23,21 +24,30 @@ def start_word_count(lines: DataFrame, out: str, checkpoint: str, **trigger) ->
     return maintain_table(counts, out, checkpoint, **trigger)
 
 
-def start_ip_traffic_totals(lines: DataFrame, out: str, checkpoint: str, rejects: str,
-                            **trigger) -> tuple[StreamingQuery, StreamingQuery]:
-    """Maintains ``ip, traffic`` over a stream of traffic lines; rejected lines go to ``rejects``.
+def start_ip_traffic_totals(lines: DataFrame, out: str, checkpoint: str, rejects: str, *,
+                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Keeps per-IP traffic totals over a stream of traffic lines; rejected lines go to ``rejects``.
 
-    Two queries share the source: the totals (stateful, versioned updates) and the quarantine (an
-    exactly-once Parquet file sink of ``line_id, reason``), each with its own checkpoint.
+    One query, one read of every micro-batch: the batch is aggregated once into per-IP partial sums and
+    rejected lines (see :func:`batchlens.operators.logs.totals_with_rejects`), that small result is
+    persisted, and both parts are written under the batch id - a replayed batch overwrites its own
+    output, so nothing is lost or counted twice. :func:`summed_table` gives the running totals.
     """
     parsed = parse_traffic_log(lines)
-    totals = valid_traffic(parsed).groupBy("ip").agg(F.sum("traffic").cast("bigint").alias("traffic"))
-    totals_q = maintain_table(totals, out, f"{checkpoint}/totals", **trigger)
-    writer = (traffic_rejects(parsed).select("line_id", "reason").writeStream.format("parquet")
-              .option("path", rejects).option("checkpointLocation", f"{checkpoint}/rejects"))
-    writer = writer.trigger(availableNow=True) if trigger.get("available_now", True) else writer.trigger(
-        processingTime=trigger.get("processing_time") or "10 seconds")
-    return totals_q, writer.start()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        combined = totals_with_rejects(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            totals, bad = split_totals(combined)
+            totals.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            bad.select("line_id", "reason").write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+        finally:
+            combined.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "10 seconds")
+    return writer.start()
 
 
 def start_subscriber_traffic(lines: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -67,11 +77,10 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the streaming per-IP totals over ``traffic_lines``; returns ``ip, traffic``."""
     run = run_dir(spark, "streaming_ip_traffic_totals")
-    queries = start_ip_traffic_totals(_table_stream(spark, data_dir, "traffic_lines"), f"{run}/totals",
-                                      f"{run}/checkpoint", f"{run}/rejects")
-    for q in queries:
-        q.awaitTermination()
-    return current_table(spark, f"{run}/totals", ["ip"], ["traffic"], "ip string, traffic bigint")
+    q = start_ip_traffic_totals(_table_stream(spark, data_dir, "traffic_lines"), f"{run}/totals",
+                                f"{run}/checkpoint", f"{run}/rejects")
+    q.awaitTermination()
+    return summed_table(spark, f"{run}/totals", ["ip"], ["traffic"], "ip string, traffic bigint")
 
 
 def streaming_subscriber_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,15 @@ def current_table(spark: SparkSession, out: str, keys: Sequence[str], values: Se
         return spark.createDataFrame([], schema)
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def summed_table(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str],
+                 schema: str | None = None) -> DataFrame:
+    """Running totals from per-batch partial sums: every value summed per key across all batches."""
+    try:
+        partials = spark.read.parquet(out)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    return partials.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
