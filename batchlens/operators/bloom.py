@@ -103,7 +103,7 @@ def might_contain(bf: BloomFilter, key: str | Column, max_bits: int = DEFAULT_MA
         raise ValueError(f"filter of {bf.m} bits exceeds the {max_bits}-bit shipping cap")
     bits = _dense_bits(bf)
     h1, h2 = _hashes(key, bf.m)
-    test = F.lit(True)
+    test = col_of(key).isNotNull()
     # k is known here, so the k bit tests are unrolled into one conjunction of built-in expressions.
     for i in range(bf.k):
         p = F.pmod(h1 + F.lit(i).cast("bigint") * h2, F.lit(bf.m))
@@ -117,7 +117,7 @@ def bloom_probe(df: DataFrame, key: str, bf: BloomFilter, max_bits: int = DEFAUL
     Map-only while the filter fits ``max_bits``; beyond it an exact semi-join with the key table.
     """
     if bf.m > max_bits:
-        return df.join(bf.keys, df[key] == bf.keys["key"], "left_semi")
+        return df.join(bf.keys, df[key].cast("string") == bf.keys["key"], "left_semi")
     return df.where(might_contain(bf, key, max_bits))
 
 

@@ -107,6 +107,12 @@ def test_bloom_join_is_exact_and_cap_falls_back(spark, users_cities, tmp_dir):
     assert bloom_probe(big, "cid_s", bf, max_bits=1).count() == 44
 
 
+def test_null_keys_never_pass(spark):
+    bf = bloom_build(spark.createDataFrame([("a",), ("b",)], "key string"), "key")
+    probe = spark.createDataFrame([("a",), (None,)], "k string")
+    assert [r.k for r in bloom_probe(probe, "k", bf).collect()] == ["a"]
+
+
 def test_empty_key_set_passes_nothing(spark):
     bf = bloom_build(spark.createDataFrame([("",)], "key string"), "key")
     assert bf.n == 0 and bloom_probe(spark.createDataFrame([("a",)], "k string"), "k", bf).count() == 0
