@@ -85,9 +85,16 @@ def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_tokens(_lines(spark, data_dir))
 
 
-def tree_word_count(spark: SparkSession, data_dir: str, root: str = TREE_ROOT) -> DataFrame:
-    """``word, n`` over the lines of files at any depth below ``root``, with the default line mapper."""
-    return map_reduce_lines(lines_below(_lines(spark, data_dir), root), "value", key="word")
+def tree_word_count(spark: SparkSession, data_dir: str, root: str = TREE_ROOT, mapper=None,
+                    py_mapper=None) -> DataFrame:
+    """``word, n`` over the lines of files at any depth below ``root``.
+
+    The line mapper is the caller's: ``mapper`` maps the line column to an array of keys with built-in
+    expressions, ``py_mapper`` maps one line in Python; by default lines split on commas like
+    :func:`word_count`.
+    """
+    return map_reduce_lines(lines_below(_lines(spark, data_dir), root), "value", mapper, py_mapper=py_mapper,
+                            key="word")
 
 
 def line_batches(spark: SparkSession, data_dir: str, batch: int = 3) -> DataFrame:

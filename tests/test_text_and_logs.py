@@ -133,3 +133,15 @@ def test_access_log_fails_on_non_numbers(spark):
     df = spark.createDataFrame([(1, "1\tp\ta\tb\tc\tx\t200")], "line_id long, line string")
     with pytest.raises(Exception, match="not a number"):
         parse_access_log(df).collect()
+
+
+def test_tree_job_takes_the_callers_mapper(spark, data_root):
+    import os
+
+    from batchlens.plans.words import tree_word_count
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    default = dict(tree_word_count(spark, data_dir).collect())
+    folded = dict(tree_word_count(spark, data_dir, mapper=lambda c: F.split(F.lower(c), ",")).collect())
+    assert sum(folded.values()) >= sum(default.values())
+    assert folded.get("hadoop", 0) >= default.get("hadoop", 0)
