@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import col_of
+from batchlens.workspace import shared_root
 
 DEFAULT_MAX_BITS = 1 << 26
 
@@ -69,6 +70,7 @@ def bloom_build(keys: DataFrame, col: str, fpp: float = 0.01, out: str | None =
     """
     distinct = (keys.select(col_of(col).cast("string").alias("key"))
                 .where(F.col("key").isNotNull() & (F.length("key") > 0)).distinct())
+    shared_root(keys.sparkSession)
     distinct = distinct.checkpoint(eager=True)
     n = distinct.count()
     m, k = bloom_parameters(n, fpp)
