@@ -43,18 +43,27 @@ def rejected_puts(updates: DataFrame) -> DataFrame:
     return updates.where(F.col("value").isNull())
 
 
+def latest_puts(updates: DataFrame, order_by: Sequence[str] = ("put_ts", "put_id")) -> DataFrame:
+    """The winning value per cell of a batch of puts: the latest valid put by ``order_by``.
+
+    ``max_by`` aggregates partially, so many puts to one hot cell collapse inside each task.
+    """
+    valid = updates.where(F.col("value").isNotNull())
+    return valid.groupBy(*CELL_KEY).agg(F.max_by("value", F.struct(*order_by)).alias("value"))
+
+
 def put_cells(current: DataFrame, updates: DataFrame, order_by: Sequence[str] = ("put_ts", "put_id")) -> DataFrame:
     """Inserts or replaces cells; the row's other cells survive.
 
-    Per cell the latest valid put by ``order_by`` wins, else the current value. ``max_by`` aggregates
-    partially, so many puts to one hot cell collapse inside each task. Idempotent: applying the same
-    puts again gives the same table.
+    Per cell the latest valid put by ``order_by`` wins, else the current value stays. Only the puts are
+    aggregated: the current table keeps every cell no put touches through an anti-join on the cell key,
+    which Spark runs as a broadcast (the current table does not move) whenever the batch of puts is
+    small, and the winning puts are added. Idempotent: applying the same puts again gives the same
+    table.
     """
-    nulls = [F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in order_by]
-    cur = current.select(*CELL_COLUMNS, F.lit(0).alias("_put"), *nulls)
-    upd = updates.where(F.col("value").isNotNull()).select(*CELL_COLUMNS, F.lit(1).alias("_put"), *order_by)
-    merged = cur.unionByName(upd)
-    return merged.groupBy(*CELL_KEY).agg(F.max_by("value", F.struct("_put", *order_by)).alias("value"))
+    winners = latest_puts(updates, order_by)
+    untouched = current.select(*CELL_COLUMNS).join(winners.select(*CELL_KEY), list(CELL_KEY), "left_anti")
+    return untouched.unionByName(winners.select(*CELL_COLUMNS))
 
 
 def get_cells(cells: DataFrame, family: str, qualifier: str, keys: DataFrame | None = None,

@@ -52,13 +52,14 @@ def test_streaks_shuffle_once_per_stage_after_partial_dedup(spark, data_root):
     assert len(exchanges(streak_plan)) == 1
 
 
-def test_upserts_collapse_hot_cells_partially(spark):
+def test_upserts_collapse_hot_cells_partially_and_leave_the_table_in_place(spark):
     cells = spark.createDataFrame([(bytearray(b"k"), "f", "q", bytearray(b"v"))],
                                   "row_key binary, family string, qualifier string, value binary")
     puts = spark.createDataFrame([(1, bytearray(b"k"), "f", "q", bytearray(b"w"), 5)],
                                  "put_id long, row_key binary, family string, qualifier string, value binary, put_ts long")
     plan = plan_text(put_cells(cells, puts))
     assert "partial_max_by" in plan
+    assert "LeftAnti" in plan
     assert put_cells(cells, puts).select(F.decode("value", "UTF-8")).first()[0] == "w"
 
 
