@@ -38,7 +38,8 @@ def sort_by_key(df: DataFrame, *order_by: str | Column) -> DataFrame:
     return df.orderBy(*order_by)
 
 
-def secondary_sort(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], partitions: int | None = None) -> DataFrame:
+def secondary_sort(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
+                   partitions: int | None = None) -> DataFrame:
     """Rows clustered by ``keys`` (all rows of a key in one partition) and ordered within each."""
     clustered = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     return clustered.sortWithinPartitions(*keys, *order_by)

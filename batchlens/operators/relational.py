@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.functions.text import col_of
 
 
 def project(df: DataFrame, *exprs: str | Column) -> DataFrame:
@@ -64,7 +63,8 @@ def group_mean_truncated(df: DataFrame, keys: Sequence[str], col: str, divisor:
     return df.groupBy(*keys).agg(truncated_mean(col, divisor).alias(out))
 
 
-def mean_of_totals(df: DataFrame, entity: str, col: str, keys: Sequence[str] = (), out: str = "mean_total") -> DataFrame:
+def mean_of_totals(df: DataFrame, entity: str, col: str, keys: Sequence[str] = (),
+                   out: str = "mean_total") -> DataFrame:
     """Sum per entity (within ``keys``), then the mean of those sums per ``keys``."""
     totals = df.groupBy(*keys, entity).agg(F.sum(col).alias("_total"))
     return totals.groupBy(*keys).agg(F.avg("_total").alias(out))

@@ -34,7 +34,8 @@ def sum_partials(partials: DataFrame, keys: Sequence[str], n: str = "n") -> Data
     return partials.groupBy(*keys).agg(F.sum(n).cast("bigint").alias(n))
 
 
-def salted_count(df: DataFrame, keys: Sequence[str], salts: int = 3, salt_from: Sequence[str] | None = None) -> DataFrame:
+def salted_count(df: DataFrame, keys: Sequence[str], salts: int = 3,
+                 salt_from: Sequence[str] | None = None) -> DataFrame:
     """``keys, n``: rows per key in two stages with salts; equals a plain count."""
     return sum_partials(salted_partial_counts(df, keys, salts, salt_from), keys)
 

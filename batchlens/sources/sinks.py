@@ -27,7 +27,8 @@ def write_text_rows(df: DataFrame, out: str, sep: str = ",", mode: str = "overwr
     return out
 
 
-def write_kv_text(df: DataFrame, key: str, value: str, out: str, files: int | None = None, mode: str = "overwrite") -> str:
+def write_kv_text(df: DataFrame, key: str, value: str, out: str, files: int | None = None,
+                  mode: str = "overwrite") -> str:
     """``key<TAB>value`` part files, each sorted by key.
 
     With ``files`` the keys are hash-spread over that many files; otherwise the current partitioning

@@ -137,7 +137,8 @@ def _signed_long(raw, what):
     return F.when(bad, F.raise_error(F.concat(F.lit(f"not a number in {what}: '"), raw, F.lit("'")))).otherwise(parsed)
 
 
-def from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str, partitions: int | None = None) -> DataFrame:
+def from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str,
+              partitions: int | None = None) -> DataFrame:
     """A small in-memory collection as a table, optionally spread over ``partitions``."""
     df = spark.createDataFrame(list(rows), schema)
     return df.repartition(partitions) if partitions else df
