@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.binary import decode_utf8, encode_utf8
 from batchlens.functions.text import col_of
+from batchlens.workspace import sql_string
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value")
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -160,7 +161,7 @@ def create_cell_table(spark: SparkSession, name: str, families: Sequence[str], l
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     fams = ",".join(families)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} (row_key BINARY, family STRING, qualifier STRING, value BINARY) "
-              f"USING parquet LOCATION '{location}' TBLPROPERTIES ('cell.families' = '{fams}')")
+              f"USING parquet LOCATION {sql_string(location)} TBLPROPERTIES ('cell.families' = {sql_string(fams)})")
     return full
 
 

@@ -23,7 +23,7 @@ from batchlens.operators.skew import copartitioned_join, partition_by_key, salte
 from batchlens.plans.common import materialise, read_table, run_dir
 from batchlens.sources.layout import spread
 from batchlens.sources.sinks import preview, write_formatted
-from batchlens.workspace import unique_name
+from batchlens.workspace import sql_string, unique_name
 
 # Text line written for each IP by the per-IP totals job.
 TOTALS_LABEL = "IP:%s Traffic:%d"
@@ -130,7 +130,8 @@ def bloom_filter_build(spark: SparkSession, data_dir: str) -> DataFrame:
     table, and returns ``n, m, k``."""
     out = run_dir(spark, "bloom_filter_build")
     bf = bloom_build(read_table(spark, data_dir, "watch_keys"), "key", 0.01, out=f"{out}/filter")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {unique_name('watch_filter')} USING parquet LOCATION '{out}/filter'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {unique_name('watch_filter')} USING parquet "
+              f"LOCATION {sql_string(out + '/filter')}")
     return bf.summary(spark)
 
 

@@ -42,3 +42,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe table or view name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a single-quoted SQL string literal (quotes and backslashes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
