@@ -72,3 +72,26 @@ def test_positions_never_window_the_data_in_one_partition(spark):
     broadcast = [i for i, ln in enumerate(plan.split("\n")) if "BroadcastExchange" in ln]
     assert single and broadcast and min(broadcast) < min(single)
     assert plan.count("Window ") + plan.count("Window [") >= 1
+
+
+def test_hot_join_key_is_split_by_adaptive_execution(spark):
+    from batchlens.operators.relational import inner_join
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        big = spark.range(0, 400000).select(
+            F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 997).cast("string")).alias("k"), "id")
+        small = spark.range(0, 997).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v")).union(
+            spark.createDataFrame([("hot", 2)], "k string, v long"))
+        ids = inner_join(big, small, "k").select("id")
+        assert len(ids.collect()) == 400000
+        assert "SortMergeJoin(skew=true)" in plan_text(ids)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
