@@ -9,7 +9,7 @@ way a replayed batch replaces its own folder, so every batch lands exactly once,
 restarted with the same checkpoint resumes after the last committed batch.
 """
 
-from batchlens.streaming.tables import current_table, maintain_table, stream_table, summed_table
+from batchlens.streaming.tables import compact, current_table, maintain_table, stream_table, summed_table
 from batchlens.streaming.jobs import (
     start_ip_traffic_totals,
     start_subscriber_traffic,
@@ -20,6 +20,7 @@ from batchlens.streaming.jobs import (
 )
 
 __all__ = [
+    "compact",
     "current_table",
     "maintain_table",
     "stream_table",

@@ -38,30 +38,62 @@ def maintain_table(aggregated: DataFrame, out: str, checkpoint: str, *, availabl
     return writer.start()
 
 
+def _versions(spark: SparkSession, out: str, snapshot: str | None, keys: Sequence[str],
+              values: Sequence[str], schema: str | None) -> DataFrame | None:
+    """Published batch rows (``keys, values, batch_id``), newer than ``snapshot`` when one is given."""
+    try:
+        versions = spark.read.parquet(out).select(*keys, *values, "batch_id")
+    except AnalysisException:
+        if schema is None and snapshot is None:
+            raise
+        versions = None
+    if snapshot is None:
+        return versions
+    base = spark.read.parquet(snapshot)
+    as_of = base.agg(F.max("as_of_batch")).scalar()
+    older = base.select(*keys, *values, F.col("as_of_batch").alias("batch_id"))
+    if versions is None:
+        return older
+    return older.unionByName(versions.where(F.col("batch_id") > as_of))
+
+
 def current_table(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str],
-                  schema: str | None = None) -> DataFrame:
+                  schema: str | None = None, snapshot: str | None = None) -> DataFrame:
     """The latest version of every key's row across all published batches.
 
+    With ``snapshot`` (written by :func:`compact`) only batches newer than the snapshot are read.
     Before the first batch is published the table is empty (with ``schema``, the DDL of the key and
     value columns, when given).
     """
-    try:
-        versions = spark.read.parquet(out)
-    except AnalysisException:
-        if schema is None:
-            raise
+    versions = _versions(spark, out, snapshot, keys, values, schema)
+    if versions is None:
         return spark.createDataFrame([], schema)
     latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 def summed_table(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str],
-                 schema: str | None = None) -> DataFrame:
-    """Running totals from per-batch partial sums: every value summed per key across all batches."""
-    try:
-        partials = spark.read.parquet(out)
-    except AnalysisException:
-        if schema is None:
-            raise
+                 schema: str | None = None, snapshot: str | None = None) -> DataFrame:
+    """Running totals from per-batch partial sums: every value summed per key across all batches.
+
+    With ``snapshot`` (written by :func:`compact`) the snapshot's totals plus newer batches are summed.
+    """
+    versions = _versions(spark, out, snapshot, keys, values, schema)
+    if versions is None:
         return spark.createDataFrame([], schema)
-    return partials.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+    return versions.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str], snapshot: str,
+            summed: bool = False, previous: str | None = None) -> str:
+    """Writes the current table, stamped with the last batch it covers, into the new folder ``snapshot``.
+
+    Readers given the snapshot then read only newer batch folders, so reading cost stops growing with
+    the stream's age. ``previous`` is an earlier snapshot to start from. Old batch folders are left
+    where they are; removing them is the caller's decision. Returns ``snapshot``.
+    """
+    versions = _versions(spark, out, previous, keys, values, None)
+    as_of = versions.agg(F.max("batch_id")).first()[0]
+    table = (summed_table if summed else current_table)(spark, out, keys, values, snapshot=previous)
+    table.withColumn("as_of_batch", F.lit(as_of).cast("bigint")).write.mode("errorifexists").parquet(snapshot)
+    return snapshot
