@@ -9,8 +9,8 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark import cloudpickle
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StructType
 
 
@@ -52,12 +52,17 @@ def register_scalar(spark: SparkSession, name: str, body: str | Callable, return
     """Registers a named scalar function callable from SQL.
 
     With SQL text as ``body`` it is a SQL function (``RETURN body``) that stays inside generated code;
-    with a Python callable it is a Python UDF, the slow path.
+    with a Python callable of one value it runs in Python workers on Arrow batches (the slow path).
     """
     if isinstance(body, str):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
-    else:
-        spark.udf.register(name, portable(body), returns)
+        return
+    fn = portable(body)
+
+    def per_batch(values):
+        return values.map(lambda v: None if v is None else fn(v))
+
+    spark.udf.register(name, pandas_udf(per_batch, returns))
 
 
 def reduce_groups(df: DataFrame, keys: Iterable[str], fn: Callable, schema: StructType | str) -> DataFrame:

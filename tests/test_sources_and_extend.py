@@ -133,8 +133,9 @@ def test_named_sql_function_and_views(spark):
     people = spark.createDataFrame([("a",), (None,), ("张",)], "name string")
     got = sql_over(spark, "SELECT tag_person(name) AS t FROM person_view", {"person_view": people})
     assert sorted(r.t for r in got.collect()) == ["Name:a", "Name:null", "Name:张"]
-    register_scalar(spark, "py_len", lambda s: len(s) if s is not None else None, "int")
+    register_scalar(spark, "py_len", len, "int")
     assert spark.sql("SELECT py_len('abc') AS n").first().n == 3
+    assert spark.sql("SELECT py_len(CAST(NULL AS STRING)) AS n").first().n is None
 
 
 def test_reduce_groups_and_conform(spark):
