@@ -5,7 +5,9 @@ These are the only places where caller-supplied Python runs inside tasks, always
 
 from __future__ import annotations
 
+import os
 import sys
+import sysconfig
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark import cloudpickle
@@ -14,10 +16,19 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StructType
 
 
+def _installed(path: str) -> bool:
+    roots = {sysconfig.get_paths()[k] for k in ("stdlib", "platstdlib", "purelib", "platlib")}
+    return any(os.path.abspath(path).startswith(os.path.abspath(r) + os.sep) for r in roots)
+
+
 def portable(fn: Callable) -> Callable:
-    """Lets ``fn`` travel to Python workers by value, so executors need not have its module installed."""
+    """Lets ``fn`` travel to Python workers by value, so executors need not have its module installed.
+
+    Functions of the standard library or of installed packages are left to be imported by name.
+    """
     module = sys.modules.get(getattr(fn, "__module__", "") or "")
-    if module is not None and module.__name__ != "__main__" and not module.__name__.startswith("pyspark"):
+    path = getattr(module, "__file__", None)
+    if module is not None and module.__name__ != "__main__" and path and not _installed(path):
         cloudpickle.register_pickle_by_value(module)
     return fn
 
