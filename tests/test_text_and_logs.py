@@ -145,3 +145,14 @@ def test_tree_job_takes_the_callers_mapper(spark, data_root):
     folded = dict(tree_word_count(spark, data_dir, mapper=lambda c: F.split(F.lower(c), ",")).collect())
     assert sum(folded.values()) >= sum(default.values())
     assert folded.get("hadoop", 0) >= default.get("hadoop", 0)
+
+
+def test_batches_of_three_lines_count_like_one_pass(spark):
+    from batchlens.operators.positional import line_batches
+
+    block = ["a,a,a,b", "c,c", "d"] * 3
+    rows = [("f", i + 1, v) for i, v in enumerate(block)]
+    lines = spark.createDataFrame(rows, "src_file string, line_no long, value string")
+    units = line_batches(lines, "src_file", "line_no", 3, "batch_no")
+    assert sorted({r.batch_no for r in units.collect()}) == [0, 1, 2]
+    assert sorted(word_count_folded(units).collect()) == [("a", 9), ("b", 3), ("c", 6), ("d", 3)]
