@@ -70,3 +70,49 @@ def test_traffic_totals_are_written_as_labelled_lines(spark, data_root):
     assert sorted(lines) == sorted(f"IP:{ip} Traffic:{n}" for ip, n in totals.items())
     rejects = spark.read.parquet(os.path.join(newest_run(spark, "ip_traffic_totals"), "rejects"))
     assert rejects.columns == ["line_id", "time", "reason"] and rejects.count() > 0
+
+
+def test_salted_stage_one_files_hold_word_salt_count(spark, data_root):
+    from batchlens.plans import words
+
+    final = dict(words.salted_word_count(spark, os.path.join(data_root, "sf0.01")).collect())
+    folder = os.path.join(newest_run(spark, "salted_word_count"), "stage1")
+    partial = {}
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            for ln in read_text(os.path.join(folder, name)):
+                word, salt, n = ln.rsplit("\t", 2)
+                assert 0 <= int(salt) < 3
+                partial[word] = partial.get(word, 0) + int(n)
+    assert partial == final
+    hot_salts = {ln.rsplit("\t", 2)[1] for name in os.listdir(folder) if name.startswith("part-")
+                 for ln in read_text(os.path.join(folder, name)) if ln.rsplit("\t", 2)[0] == "hadoop"}
+    assert len(hot_salts) > 1
+
+
+def test_grouped_top_offers_labelled_lines(spark, data_root):
+    top = offers.grouped_top_offers(spark, os.path.join(data_root, "sf0.01"))
+    folder = os.path.join(newest_run(spark, "grouped_top_offers"), "top")
+    lines = [ln for name in os.listdir(folder) if name.startswith("part-") for ln in read_text(os.path.join(folder, name))]
+    assert len(lines) == top.count() and all(ln.startswith("Offer{id=") for ln in lines)
+
+
+def test_bulk_load_files_are_sorted_across_files(spark, data_root):
+    from batchlens.plans import members
+
+    members.bulk_load_members(spark, os.path.join(data_root, "sf0.01"))
+    folder = os.path.join(newest_run(spark, "bulk_load_members"), "cells")
+    keys = []
+    for name in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        keys += [(r["row_key"], r["family"], r["qualifier"]) for r in pq.read_table(os.path.join(folder, name)).to_pylist()]
+    assert keys == sorted(keys) and len(keys) == len(set(keys))
+
+
+def test_subscriber_labelled_lines(spark, data_root):
+    from batchlens.plans import access
+
+    totals = {r.phone: r for r in access.subscriber_traffic_totals(spark, os.path.join(data_root, "sf0.01")).collect()}
+    folder = os.path.join(newest_run(spark, "subscriber_traffic_totals"), "totals")
+    lines = sorted(ln for name in os.listdir(folder) if name.startswith("part-") for ln in read_text(os.path.join(folder, name)))
+    want = sorted(f"Access{{phone='{p}', up={r.up}, down={r.down}, sum={r.total}}}" for p, r in totals.items())
+    assert lines == want
