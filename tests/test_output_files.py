@@ -116,3 +116,32 @@ def test_subscriber_labelled_lines(spark, data_root):
     lines = sorted(ln for name in os.listdir(folder) if name.startswith("part-") for ln in read_text(os.path.join(folder, name)))
     want = sorted(f"Access{{phone='{p}', up={r.up}, down={r.down}, sum={r.total}}}" for p, r in totals.items())
     assert lines == want
+
+
+def test_login_quarantine_keeps_every_bad_row(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from batchlens.plans import logins
+
+    data_dir = os.path.join(data_root, "odd")
+    logins.login_streaks(spark, data_dir)
+    bad = spark.read.parquet(os.path.join(newest_run(spark, "login_streaks"), "quarantine"))
+    raw = spark.read.parquet(os.path.join(data_dir, "logins.parquet"))
+    valid = raw.where(F.col("day").rlike(r"\A[0-9]{8}\z") & F.try_to_date("day", "yyyyMMdd").isNotNull())
+    expected = raw.where(F.col("day").isNotNull()).count() - valid.count()
+    assert bad.agg(F.sum("rows")).first()[0] == expected
+
+
+def test_saved_filter_reports_every_key(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from batchlens.operators.bloom import BloomFilter, bloom_probe
+    from batchlens.plans import traffic
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    summary = traffic.bloom_filter_build(spark, data_dir).first()
+    words = spark.read.parquet(os.path.join(newest_run(spark, "bloom_filter_build"), "filter"))
+    assert {tuple(r) for r in words.select("m", "k").distinct().collect()} == {(summary.m, summary.k)}
+    keys = spark.read.parquet(os.path.join(data_dir, "watch_keys.parquet")).where(F.length("key") > 0)
+    bf = BloomFilter(summary.n, summary.m, summary.k, words, keys.select("key").distinct())
+    assert bloom_probe(keys, "key", bf).count() == keys.count()
