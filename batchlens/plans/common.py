@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.sources.text import read_table
 from batchlens.workspace import run_dir, shared_root
 
-__all__ = ["read_table", "run_dir", "materialise"]
+__all__ = ["read_table", "run_dir", "materialise", "log"]
+
+log = logging.getLogger("batchlens")
 
 
 def materialise(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from batchlens.operators.streaks import (
     split_days,
     streaks,
 )
-from batchlens.plans.common import materialise, read_table, run_dir
+from batchlens.plans.common import log, materialise, read_table, run_dir
 
 
 def _days(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -24,7 +24,9 @@ def _days(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """
     classified = materialise(classify_days(parse_days(read_table(spark, data_dir, "logins"))))
     days, quarantine = split_days(classified)
-    quarantine.write.mode("overwrite").parquet(f"{run_dir(spark, job)}/quarantine")
+    folder = f"{run_dir(spark, job)}/quarantine"
+    quarantine.write.mode("overwrite").parquet(folder)
+    log.info("%s: invalid login days (name, day, rows) in %s", job, folder)
     return days
 
 

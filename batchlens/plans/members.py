@@ -15,7 +15,7 @@ from batchlens.operators.cells import (
     rejected_puts,
     scan_cells,
 )
-from batchlens.plans.common import read_table, run_dir
+from batchlens.plans.common import log, read_table, run_dir
 from batchlens.sources.text import split_to_text
 from batchlens.workspace import unique_name
 
@@ -69,6 +69,7 @@ def put_member_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = spark.table(loaded_member_table(spark, data_dir))
     puts = read_table(spark, data_dir, "cell_puts")
     rejected_puts(puts).write.mode("overwrite").parquet(f"{out}/rejected")
+    log.info("put_member_cells: puts with NULL value in %s/rejected, merged cells in %s/cells", out, out)
     put_cells(loaded, puts).write.mode("overwrite").parquet(f"{out}/cells")
     return spark.read.parquet(f"{out}/cells")
 

@@ -20,7 +20,7 @@ from batchlens.operators.positional import sample_rows, with_index, with_partiti
 from batchlens.operators.ranking import first_last, top_n
 from batchlens.operators.relational import group_values
 from batchlens.operators.skew import copartitioned_join, partition_by_key, salted_count
-from batchlens.plans.common import materialise, read_table, run_dir
+from batchlens.plans.common import log, materialise, read_table, run_dir
 from batchlens.sources.layout import spread
 from batchlens.sources.sinks import preview, write_formatted
 from batchlens.workspace import sql_string, unique_name
@@ -54,6 +54,7 @@ def ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals, rejects = split_totals(combined)
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     write_formatted(totals, TOTALS_LABEL, ["ip", "traffic"], f"{out}/totals", mode="overwrite")
+    log.info("ip_traffic_totals: rejected lines (line_id, time, reason) in %s/rejects, totals in %s/totals", out, out)
     return totals
 
 
