@@ -57,3 +57,31 @@ def test_positions_equal_row_number_for_any_partition_count(spark, keys, parts):
     want = {r.k: r.i for r in df.select("k", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1)
                                          .alias("i")).collect()}
     assert grouped == want
+
+
+CELL = st.tuples(st.sampled_from([b"\x00\x01", b"\x00\x02", b"\xff\x00"]), st.sampled_from(["o1", "o2", "o3"]),
+                 st.sampled_from(["a", "b"]))
+
+
+@SETTINGS
+@given(current=st.dictionaries(CELL, st.binary(min_size=0, max_size=3), max_size=8),
+       puts=st.lists(st.tuples(CELL, st.one_of(st.none(), st.binary(max_size=3)), st.integers(0, 3)), max_size=12))
+def test_upserts_equal_a_plain_merge_and_are_idempotent(spark, current, puts):
+    from batchlens.operators.cells import put_cells
+
+    cur = spark.createDataFrame([(bytearray(k[0]), k[1], k[2], bytearray(v)) for k, v in current.items()],
+                                "row_key binary, family string, qualifier string, value binary")
+    upd = spark.createDataFrame(
+        [(i, bytearray(c[0]), c[1], c[2], None if v is None else bytearray(v), ts) for i, (c, v, ts) in enumerate(puts)],
+        "put_id long, row_key binary, family string, qualifier string, value binary, put_ts long")
+    want = dict(current)
+    best = {}
+    for i, (c, v, ts) in enumerate(puts):
+        if v is not None and (c not in best or (ts, i) > best[c][0]):
+            best[c] = ((ts, i), v)
+    want.update({c: v for c, (_, v) in best.items()})
+    once = put_cells(cur, upd)
+    got = {(bytes(r.row_key), r.family, r.qualifier): bytes(r.value) for r in once.collect()}
+    assert got == want
+    twice = {(bytes(r.row_key), r.family, r.qualifier): bytes(r.value) for r in put_cells(once, upd).collect()}
+    assert twice == want
