@@ -85,3 +85,39 @@ def test_upserts_equal_a_plain_merge_and_are_idempotent(spark, current, puts):
     assert got == want
     twice = {(bytes(r.row_key), r.family, r.qualifier): bytes(r.value) for r in put_cells(once, upd).collect()}
     assert twice == want
+
+
+@SETTINGS
+@given(days=st.lists(st.tuples(st.sampled_from(["u1", "u2", "U1"]), st.integers(0, 120)), min_size=1, max_size=80))
+def test_streaks_equal_brute_force_runs(spark, days):
+    import datetime as dt
+
+    from batchlens.operators.streaks import distinct_days, longest_streak, parse_days, streaks
+
+    start = dt.date(2023, 12, 10)  # 121 days from here cross the year end and include 2024-02-29
+    rows = [(n, (start + dt.timedelta(days=d)).strftime("%Y%m%d")) for n, d in days]
+    parsed = parse_days(spark.createDataFrame(rows, "name string, day string"))
+    got = {(r.name, r.start, r.end, r.days) for r in streaks(distinct_days(parsed)).collect()}
+    want = set()
+    by_name = {}
+    for n, d in rows:
+        by_name.setdefault(n, set()).add(dt.datetime.strptime(d, "%Y%m%d").date())
+    for n, ds in by_name.items():
+        ordered = sorted(ds)
+        run_start = prev = ordered[0]
+        for d in ordered[1:] + [None]:
+            if d is not None and d - prev == dt.timedelta(days=1):
+                prev = d
+                continue
+            want.add((n, run_start, prev, (prev - run_start).days + 1))
+            if d is not None:
+                run_start = prev = d
+    assert got == want
+    per_year = {(r.name, r.year): r.max_days for r in longest_streak(distinct_days(parsed), per_year=True).collect()}
+    for (n, year), longest in per_year.items():
+        inside = sorted(d for d in by_name[n] if d.year == year)
+        best = run = 1
+        for a, b in zip(inside, inside[1:]):
+            run = run + 1 if b - a == dt.timedelta(days=1) else 1
+            best = max(best, run)
+        assert longest == best
