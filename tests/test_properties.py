@@ -121,3 +121,29 @@ def test_streaks_equal_brute_force_runs(spark, days):
             run = run + 1 if b - a == dt.timedelta(days=1) else 1
             best = max(best, run)
         assert longest == best
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.sampled_from([10.0, 20.0, 30.0]))),
+                     min_size=1, max_size=40))
+def test_group_rankings_equal_python_sorting(spark, rows):
+    from batchlens.operators.ranking import first_last, top_n_per_group
+
+    data = [(i, g, p) for i, (g, p) in enumerate(rows)]
+    df = spark.createDataFrame(data, "offer_id long, id int, price double")
+    priced = df.where(F.col("price").isNotNull())
+    got = {(r.id, r.rank, r.offer_id) for r in
+           top_n_per_group(priced, ["id"], [F.desc("price"), F.asc("offer_id")], 2).collect()}
+    want = set()
+    for g in {g for _, g, _ in data}:
+        members = sorted((-p, i) for i, gg, p in data if gg == g and p is not None)
+        want |= {(g, rank, i) for rank, (_, i) in enumerate(members[:2], start=1)}
+    assert got == want
+    fl = {r.id: (r.first, r.last) for r in first_last(df, ["id"], "offer_id", ["price", "offer_id"]).collect()}
+
+    def key(row):
+        return (row[2] is not None, row[2] or 0.0, row[0])
+
+    for g in {g for _, g, _ in data}:
+        members = sorted((row for row in data if row[1] == g), key=key)
+        assert fl[g] == (members[0][0], members[-1][0])
