@@ -147,3 +147,34 @@ def test_group_rankings_equal_python_sorting(spark, rows):
     for g in {g for _, g, _ in data}:
         members = sorted((row for row in data if row[1] == g), key=key)
         assert fl[g] == (members[0][0], members[-1][0])
+
+
+TRAFFIC_FIELD = st.sampled_from(["", " ", "  ", "12", "0", "xx5", " 7", "7 ", "n/a", "99999999999", "1\t2"])
+
+
+@SETTINGS
+@given(lines=st.lists(st.tuples(st.integers(1, 5), TRAFFIC_FIELD, st.booleans()), min_size=1, max_size=30))
+def test_traffic_parse_follows_the_rule(spark, lines):
+    from batchlens.operators.logs import parse_traffic_log
+
+    texts = []
+    for n_fields, traffic, trailing in lines:
+        fields = ["2026-06-01 10:00:00", "192.0.2.9", "/a"][:min(n_fields, 3)]
+        if n_fields >= 4:
+            fields.append(traffic)
+        if n_fields >= 5:
+            fields.append("extra")
+        texts.append("\t".join(fields) + ("\t\t" if trailing else ""))
+    df = spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")
+    got = {r.line_id: (r.reject_reason, r.traffic) for r in parse_traffic_log(df).collect()}
+    for i, text in enumerate(texts):
+        f = java_split(text, "\t")
+        if len(f) < 4:
+            want = ("short", None)
+        elif f[3].strip(" ") == "":
+            want = (None, 0)
+        elif f[3].isascii() and f[3].isdigit():
+            want = (None, int(f[3]))
+        else:
+            want = ("bad_number", None)
+        assert got[i] == want, text
