@@ -11,6 +11,7 @@ from batchlens.sources.sinks import (
     write_text_rows,
 )
 from batchlens.sources.text import (
+    from_range,
     from_rows,
     read_delimited,
     read_key_files,
@@ -33,6 +34,7 @@ __all__ = [
     "write_formatted",
     "write_kv_text",
     "write_text_rows",
+    "from_range",
     "from_rows",
     "read_delimited",
     "read_key_files",

@@ -142,3 +142,9 @@ def from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str,
     """A small in-memory collection as a table, optionally spread over ``partitions``."""
     df = spark.createDataFrame(list(rows), schema)
     return df.repartition(partitions) if partitions else df
+
+
+def from_range(spark: SparkSession, start: int, end: int, step: int = 1, partitions: int | None = None,
+               name: str = "id") -> DataFrame:
+    """The numbers ``start, start + step, ...`` below ``end`` as a one-column table, generated in tasks."""
+    return spark.range(start, end, step, partitions).withColumnRenamed("id", name)

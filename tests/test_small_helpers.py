@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from batchlens.operators.cells import write_sorted_cells
 from batchlens.operators.ranking import sort_by_key
 from batchlens.sources.sinks import overwrite_output
-from batchlens.sources.text import from_rows, read_tree
+from batchlens.sources.text import from_range, from_rows, read_tree
 
 
 def test_total_sort_and_in_memory_rows(spark):
@@ -44,3 +44,9 @@ def test_tree_lines_carry_their_file(spark, tmp_dir):
             f.write(text)
     got = sorted((os.path.basename(r.src_file), r.value) for r in read_tree(spark, os.path.join(tmp_dir, "t"), True).collect())
     assert got == [("a.txt", "x"), ("b.txt", "y"), ("b.txt", "z")]
+
+
+def test_number_range_as_table(spark):
+    df = from_range(spark, 1, 11, 1, 3, name="n")
+    assert df.columns == ["n"] and df.rdd.getNumPartitions() == 3
+    assert [r.n for r in df.collect()] == list(range(1, 11))
