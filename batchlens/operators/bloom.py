@@ -82,7 +82,7 @@ def bloom_build(keys: DataFrame, col: str, fpp: float = 0.01, out: str | None =
                  .agg(F.expr("bit_or(shiftleft(1L, cast(pos & 63 AS INT)))").alias("bits"))
                  .withColumn("m", F.lit(m).cast("bigint")).withColumn("k", F.lit(k)))
     if out is not None:
-        words.write.mode("overwrite").parquet(out)
+        words.write.parquet(out)
         words = keys.sparkSession.read.parquet(out)
     return BloomFilter(n, m, k, words, distinct)
 

@@ -120,14 +120,15 @@ def sorted_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
     return ranged.sortWithinPartitions(*CELL_KEY)
 
 
-def write_sorted_cells(cells: DataFrame, out: str, partitions: int | None = None, mode: str = "overwrite") -> str:
+def write_sorted_cells(cells: DataFrame, out: str, partitions: int | None = None,
+                       mode: str = "errorifexists") -> str:
     """Writes existing cells as Parquet files sorted by cell key; returns ``out``."""
     sorted_cells(cells, partitions).select(*CELL_COLUMNS).write.mode(mode).parquet(out)
     return out
 
 
 def bulk_load(rows: DataFrame, key: Column, families: Mapping[str, Sequence[str]], out: str,
-              partitions: int | None = None, value_of=encode_utf8, mode: str = "overwrite") -> str:
+              partitions: int | None = None, value_of=encode_utf8, mode: str = "errorifexists") -> str:
     """Loads rows as cell files sorted by (row key, family, qualifier); returns ``out``.
 
     Rows are range-partitioned on the key once; each key keeps one row (identical copies collapse, and

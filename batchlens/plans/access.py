@@ -22,5 +22,5 @@ def subscriber_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per phone, also written as one labelled line per phone; returns ``phone, up, down, total``."""
     out = run_dir(spark, "subscriber_traffic_totals")
     totals = materialise(traffic_by_subscriber(parse_lines(spread(read_table(spark, data_dir, "access_lines")))))
-    write_formatted(totals, SUBSCRIBER_LABEL, ["phone", "up", "down", "total"], f"{out}/totals", mode="overwrite")
+    write_formatted(totals, SUBSCRIBER_LABEL, ["phone", "up", "down", "total"], f"{out}/totals")
     return totals

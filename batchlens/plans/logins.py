@@ -25,7 +25,7 @@ def _days(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     classified = materialise(classify_days(parse_days(read_table(spark, data_dir, "logins"))))
     days, quarantine = split_days(classified)
     folder = f"{run_dir(spark, job)}/quarantine"
-    quarantine.write.mode("overwrite").parquet(folder)
+    quarantine.write.parquet(folder)
     log.info("%s: invalid login days (name, day, rows) in %s", job, folder)
     return days
 

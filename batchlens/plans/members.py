@@ -68,9 +68,9 @@ def put_member_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "put_member_cells")
     loaded = spark.table(loaded_member_table(spark, data_dir))
     puts = read_table(spark, data_dir, "cell_puts")
-    rejected_puts(puts).write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected_puts(puts).write.parquet(f"{out}/rejected")
     log.info("put_member_cells: puts with NULL value in %s/rejected, merged cells in %s/cells", out, out)
-    put_cells(loaded, puts).write.mode("overwrite").parquet(f"{out}/cells")
+    put_cells(loaded, puts).write.parquet(f"{out}/cells")
     return spark.read.parquet(f"{out}/cells")
 
 

@@ -34,7 +34,7 @@ def grouped_top_offers(spark: SparkSession, data_dir: str, n: int = 2) -> DataFr
     top = materialise(top_n_per_group(priced, ["id"], [F.desc("price"), F.asc("offer_id")], n)
                       .select("id", "rank", "offer_id", "thing", "price"))
     write_formatted(top, OFFER_LABEL, ["id", "rank", "offer_id", "thing", F.col("price").cast("string")],
-                    f"{out}/top", sort_by=["id", "rank"], mode="overwrite")
+                    f"{out}/top", sort_by=["id", "rank"])
     return top
 
 
@@ -56,7 +56,7 @@ def offers_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "offers_secondary_sort")
     clustered = secondary_sort(_offers(spark, data_dir), ["id"], _price_order())
     ranked = position_in_group(clustered, ["id"], _price_order()).select("id", "pos", "offer_id", "price")
-    ranked.write.mode("overwrite").parquet(f"{out}/sorted")
+    ranked.write.parquet(f"{out}/sorted")
     return spark.read.parquet(f"{out}/sorted")
 
 
@@ -67,7 +67,7 @@ def sorted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = _offers(spark, data_dir).select("offer_id", "price")
     indexed = with_index(offers, _price_order(), "idx")
     ordered = indexed.select((F.col("idx") + 1).alias("pos"), "offer_id", "price").sortWithinPartitions("pos")
-    ordered.write.mode("overwrite").parquet(f"{out}/sorted")
+    ordered.write.parquet(f"{out}/sorted")
     return spark.read.parquet(f"{out}/sorted")
 
 

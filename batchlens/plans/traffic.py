@@ -52,8 +52,8 @@ def ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     # One scan of the log yields both outputs; the small combined result is stored once.
     combined = materialise(totals_with_rejects(_parsed(spark, data_dir)))
     totals, rejects = split_totals(combined)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    write_formatted(totals, TOTALS_LABEL, ["ip", "traffic"], f"{out}/totals", mode="overwrite")
+    rejects.write.parquet(f"{out}/rejects")
+    write_formatted(totals, TOTALS_LABEL, ["ip", "traffic"], f"{out}/totals")
     log.info("ip_traffic_totals: rejected lines (line_id, time, reason) in %s/rejects, totals in %s/totals", out, out)
     return totals
 

@@ -33,14 +33,14 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts every distinct token and writes ``word<TAB>n`` part files sorted by word; returns ``word, n``."""
     out = run_dir(spark, "word_count")
     counts = materialise(count_words(_lines(spark, data_dir)))
-    write_kv_text(counts, "word", "n", f"{out}/counts", mode="overwrite")
+    write_kv_text(counts, "word", "n", f"{out}/counts")
     return counts
 
 
 def kv_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the word counts as sorted ``word<TAB>n`` files and reads them back through a glob."""
     out = run_dir(spark, "kv_text_round_trip")
-    write_kv_text(count_words(_lines(spark, data_dir)), "word", "n", f"{out}/counts", mode="overwrite")
+    write_kv_text(count_words(_lines(spark, data_dir)), "word", "n", f"{out}/counts")
     return read_kv_text(spark, f"{out}/counts/part-*", key="word", value="n")
 
 
@@ -54,9 +54,9 @@ def word_count_folded_batches(spark: SparkSession, data_dir: str, batch: int = 3
     """
     out = run_dir(spark, "word_count_folded_batches")
     units = batch_lines(read_table(spark, data_dir, "word_lines"), "src_file", "line_no", batch, "batch_no")
-    units.select("src_file", "line_no", "batch_no").write.mode("overwrite").parquet(f"{out}/units")
+    units.select("src_file", "line_no", "batch_no").write.parquet(f"{out}/units")
     counts = materialise(word_count_folded(units, "value", ","))
-    write_kv_text(counts, "word", "n", f"{out}/counts", mode="overwrite")
+    write_kv_text(counts, "word", "n", f"{out}/counts")
     return counts
 
 
@@ -70,13 +70,13 @@ def salted_word_count(spark: SparkSession, data_dir: str, salts: int = 3) -> Dat
     tokens = tokenize(_lines(spark, data_dir), "value", ",", keep=["src_file", "line_no"], token="word")
     partial = salted_partial_counts(tokens, ["word"], salts, salt_from=["src_file", "line_no", "pos"])
     (partial.select(F.concat_ws("\t", "word", F.col("salt").cast("string"), F.col("n").cast("string")).alias("v"))
-     .write.mode("overwrite").option("lineSep", "\n").text(f"{out}/stage1"))
+     .write.option("lineSep", "\n").text(f"{out}/stage1"))
     pattern = r"(?s)\A(.*)\t([0-9]+)\t([0-9]+)\z"
     stage1 = read_lines(spark, f"{out}/stage1/part-*").select(
         F.regexp_extract("value", pattern, 1).alias("word"),
         strict_long(F.regexp_extract("value", pattern, 3), "partial count").alias("n"))
     counts = materialise(sum_partials(stage1, ["word"]))
-    write_kv_text(counts, "word", "n", f"{out}/counts", mode="overwrite")
+    write_kv_text(counts, "word", "n", f"{out}/counts")
     return counts
 
 

@@ -1,7 +1,8 @@
 """Text sinks and previews.
 
-Writers take the output folder and a save ``mode``; ``"overwrite"`` makes a rerun replace the earlier
-output, which is how the batch jobs publish. Files are written with ``lineSep='\\n'``.
+Writers take the output folder and a save ``mode``. They refuse an existing folder by default; a caller
+that wants a rerun to replace its earlier output passes ``mode="overwrite"`` (or calls
+:func:`overwrite_output`). Files are written with ``lineSep='\\n'``.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def overwrite_output(df: DataFrame, out: str, fmt: str = "parquet", mode: str =
     return out
 
 
-def write_text_rows(df: DataFrame, out: str, sep: str = ",", mode: str = "overwrite") -> str:
+def write_text_rows(df: DataFrame, out: str, sep: str = ",", mode: str = "errorifexists") -> str:
     """One line per row: the fields as text joined by ``sep``, NULL written as an empty field."""
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
     df.select(F.concat_ws(sep, *fields).alias("value")).write.mode(mode).option("lineSep", "\n").text(out)
@@ -28,7 +29,7 @@ def write_text_rows(df: DataFrame, out: str, sep: str = ",", mode: str = "overwr
 
 
 def write_kv_text(df: DataFrame, key: str, value: str, out: str, files: int | None = None,
-                  mode: str = "overwrite") -> str:
+                  mode: str = "errorifexists") -> str:
     """``key<TAB>value`` part files, each sorted by key.
 
     With ``files`` the keys are hash-spread over that many files; otherwise the current partitioning
@@ -42,7 +43,7 @@ def write_kv_text(df: DataFrame, key: str, value: str, out: str, files: int | No
 
 
 def write_formatted(df: DataFrame, template: str, cols: Sequence[str | Column], out: str,
-                    sort_by: Sequence[str] = (), mode: str = "overwrite") -> str:
+                    sort_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
     """One labelled line per row, ``format_string(template, *cols)``; e.g. ``'IP:%s Traffic:%d'``."""
     data = df.sortWithinPartitions(*sort_by) if sort_by else df
     (data.select(F.format_string(template, *[col_of(c) for c in cols]).alias("value"))

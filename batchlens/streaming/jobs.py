@@ -39,6 +39,7 @@ def start_ip_traffic_totals(lines: DataFrame, out: str, checkpoint: str, rejects
         combined = totals_with_rejects(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             totals, bad = split_totals(combined)
+            # Only a replay of the same batch finds these folders: it replaces its own earlier attempt.
             totals.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
             bad.select("line_id", "reason").write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
         finally:

@@ -27,6 +27,7 @@ def maintain_table(aggregated: DataFrame, out: str, checkpoint: str, *, availabl
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Only a replay of the same batch finds this folder: it replaces what its own failed attempt wrote.
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(publish)
