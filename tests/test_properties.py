@@ -178,3 +178,22 @@ def test_traffic_parse_follows_the_rule(spark, lines):
         else:
             want = ("bad_number", None)
         assert got[i] == want, text
+
+
+@SETTINGS
+@given(lines=st.lists(st.tuples(st.booleans(), st.integers(0, 2**40), st.integers(0, 2**40), st.booleans()),
+                      min_size=1, max_size=30))
+def test_access_parse_counts_from_the_end(spark, lines):
+    from batchlens.operators.logs import parse_access_log
+
+    texts = []
+    for ragged, up, down, trailing in lines:
+        middle = ["192.0.2.1", "h.example", "news"] if not ragged else ["192.0.2.1"]
+        # Made-up access line: time, phone, access point, middle fields, packets, bytes up/down, status.
+        fields = ["1780000000000 ", "p1", "ap:NET", *middle, "3", "4", str(up), str(down), "200"]
+        texts.append("\t".join(fields) + ("\t" if trailing else ""))
+    df = spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")
+    got = {r.line_id: (r.phone, r.up, r.down) for r in parse_access_log(df).collect()}
+    for i, text in enumerate(texts):
+        f = java_split(text, "\t")
+        assert got[i] == (f[1], int(f[-3]), int(f[-2]))
