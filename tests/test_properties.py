@@ -197,3 +197,15 @@ def test_access_parse_counts_from_the_end(spark, lines):
     for i, text in enumerate(texts):
         f = java_split(text, "\t")
         assert got[i] == (f[1], int(f[-3]), int(f[-2]))
+
+
+@SETTINGS
+@given(keys=st.lists(st.text(alphabet=st.sampled_from(list("ab1. 计")), max_size=6), min_size=1, max_size=50))
+def test_filter_never_loses_a_key(spark, keys):
+    from batchlens.operators.bloom import bloom_build, bloom_probe
+
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    bf = bloom_build(df, "key", 0.01)
+    assert bf.n == len({k for k in keys if k})
+    present = {r.key for r in bloom_probe(df.where("length(key) > 0"), "key", bf).collect()}
+    assert present == {k for k in keys if k}
