@@ -209,3 +209,13 @@ def test_filter_never_loses_a_key(spark, keys):
     assert bf.n == len({k for k in keys if k})
     present = {r.key for r in bloom_probe(df.where("length(key) > 0"), "key", bf).collect()}
     assert present == {k for k in keys if k}
+
+
+@SETTINGS
+@given(words=st.lists(st.sampled_from(["hadoop", "Hadoop", "", "spark", "计算"]), min_size=1, max_size=60),
+       salts=st.integers(1, 6))
+def test_salted_counts_do_not_depend_on_the_salt_count(spark, words, salts):
+    from batchlens.operators.skew import salted_count
+
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "row_id long, word string")
+    assert dict(salted_count(df, ["word"], salts, salt_from=["row_id"]).collect()) == dict(Counter(words))
