@@ -145,3 +145,16 @@ def test_reduce_groups_and_conform(spark):
     rows = conform(spark, [(1, "a")], "id int, name string")
     assert rows.schema.simpleString() == "struct<id:int,name:string>"
     assert conform(spark, rows, "name string, id long").schema.simpleString() == "struct<name:string,id:bigint>"
+
+
+def test_sql_over_views_with_subqueries_and_aliases(spark):
+    from batchlens.operators.relational import count_groups_having
+
+    scores = spark.createDataFrame([("s1", 12, 60), ("s1", 12, 95), ("s2", 12, 50), ("s3", 13, 151)],
+                                   "name string, grade int, score int")
+    query = """SELECT count(*) AS n FROM (
+                 SELECT t.name, sum(t.score) AS total FROM score_sheet t WHERE t.grade = 12 GROUP BY t.name
+               ) per_student WHERE per_student.total > 150"""
+    via_sql = sql_over(spark, query, {"score_sheet": scores}).first().n
+    via_frames = count_groups_having(scores, "name", "score", 150, where=F.col("grade") == 12).first().n
+    assert via_sql == via_frames == 1
