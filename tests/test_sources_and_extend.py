@@ -158,3 +158,11 @@ def test_sql_over_views_with_subqueries_and_aliases(spark):
     via_sql = sql_over(spark, query, {"score_sheet": scores}).first().n
     via_frames = count_groups_having(scores, "name", "score", 150, where=F.col("grade") == 12).first().n
     assert via_sql == via_frames == 1
+
+
+def test_conform_accepts_rdds_of_tuples_and_rows(spark):
+    rdd = spark.sparkContext.parallelize([(1, "ann", 19), (2, "bob", 20)], 2)
+    people = conform(spark, rdd, "id int, name string, age int")
+    assert people.schema.simpleString() == "struct<id:int,name:string,age:int>"
+    back = conform(spark, people.rdd, people.schema)
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "ann", 19), (2, "bob", 20)]
