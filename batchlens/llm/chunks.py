@@ -10,24 +10,30 @@ from collections.abc import Callable
 
 
 class ChunkCache:
-    """Encoded bytes by chunk; holds at most ``limit`` chunks, which bounds a worker's memory.
+    """Encoded bytes by chunk, in two generations of at most ``limit`` chunks each, which bounds memory.
 
-    ``encode`` turns a list of chunks into a list of byte strings. When the cache is full it starts anew with
-    the chunks of the text at hand, so frequent chunks return at once. The limit changes speed, never results.
+    ``encode`` turns a list of chunks into a list of byte strings. When the newer generation is full it becomes
+    the older one, from which chunks still in use move back. The limit changes speed, never results.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
+        self.encode, self.limit, self.known, self.older = encode, limit, {}, {}
 
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """The encoded bytes of each text, given as its list of chunks."""
-        missing = list({c for chunks in texts for c in chunks if c not in self.known})
-        if len(self.known) + len(missing) > self.limit:
-            self.known = {}
-            missing = list({c for chunks in texts for c in chunks})
+        chunks = set().union(*texts)
+        fresh = chunks.difference(self.known)
+        if len(self.known) + len(fresh) > self.limit:
+            self.known, self.older, fresh = {}, self.known, chunks
+        missing = []
+        for c in fresh:
+            if c in self.older:
+                self.known[c] = self.older[c]
+            else:
+                missing.append(c)
         self.known.update(zip(missing, self.encode(missing), strict=True))
-        known = self.known
-        return [b"".join([known[c] for c in chunks]) for chunks in texts]
+        find = self.known.__getitem__
+        return [b"".join(map(find, t)) for t in texts]
 
 
 def slices(texts: list[str], chars: int = 2_000_000):

@@ -14,7 +14,9 @@ file_start, n_tokens, width``. A trainer shuffles the index and reads records by
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -33,6 +35,8 @@ from batchlens.workspace import run_dir
 
 INDEX_SCHEMA = "doc_id long, file_no int, file string, offset long, file_start long, n_tokens long, width int"
 BLOCK_BYTES = 64 << 20
+# A word, then ASCII punctuation other than the apostrophe and the underscore.
+WORD_AND_MARKS = re.compile(r"([^\W_]+)([!-&(-/:-@\[-^`{-~]+)")
 
 
 def masked(data: bytes) -> int:
@@ -57,21 +61,32 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
+@functools.cache
 def text_encoder(tokenizer_file: str, width: int) -> ChunkCache:
-    """Ids of white-space separated chunks by the tokenizers library, ``width`` bytes each.
+    """Ids of white-space separated chunks by the tokenizers library, ``width`` bytes each; one per process.
 
     The vocabulary's pre-tokenizer drops white space and never joins across it, so a text's ids are those of
-    its chunks in turn.
+    its chunks in turn. It also always breaks between a word and punctuation after it, so ``word`` and ``word,``
+    share one encoding.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+    def encode(parts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [np.asarray(x.ids, dtype=f"<u{width}").tobytes() for x in found]
 
-    return ChunkCache(encode)
+    parts = ChunkCache(encode)
+    return ChunkCache(lambda chunks: parts.join(
+        [m.groups() if (m := WORD_AND_MARKS.fullmatch(c)) else (c,) for c in chunks]))
+
+
+def chunks_of(text: str) -> list[str]:
+    """White-space separated chunks; A-Z in lower case, as the vocabulary has it, unless special ids may occur."""
+    if "<|" not in text:
+        text = text.encode().lower().decode()
+    return text.replace("\n", " ").split(" ")
 
 
 def write_records(docs: DataFrame, tokenizer_file: str, out: str, end_id: int = 1) -> DataFrame:
@@ -107,7 +122,7 @@ def write_records(docs: DataFrame, tokenizer_file: str, out: str, end_id: int =
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             rows = []
             for a, b in slices(texts):
-                for payload in cache.join([t.replace("\n", " ").split(" ") for t in texts[a:b]]):
+                for payload in cache.join([chunks_of(t) for t in texts[a:b]]):
                     record = frame(payload + end)
                     if target is None:
                         store.create_dir(f"{folder}/records", recursive=True)
