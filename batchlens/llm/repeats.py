@@ -7,7 +7,8 @@ suffix array need only hold one suffix of each such string: the one whose first
 Documents come in batches. A batch gets its array, is scanned together with the arrays of the levels before it for
 suffixes that both hold, and becomes a level; levels of the same size are merged. Suffixes that occur once are
 done. For the others, the whole stretch of text is compared in which a string would choose that suffix: where all
-of it is equal, the later ones go at once. Where it differs, each string of 100 bytes in it is looked up.
+of it is equal, the later ones go at once. Where it differs, each string of 100 bytes in it is looked up. Filters
+of a fixed size keep most of what occurs once from being shuffled; joins behind them decide.
 """
 
 from __future__ import annotations
@@ -128,26 +129,31 @@ def repeated_heads(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     return stored(together.distinct(), "repeated_suffixes")
 
 
-def scanned(docs: DataFrame, bits: np.ndarray, each_string: bool) -> DataFrame:
+def scanned(docs: DataFrame, bits: np.ndarray, each_string: bool = False, repeated: np.ndarray | None = None) -> DataFrame:
     """What may repeat, according to a filter of fixed size: stretches, or each string in them.
 
     Columns: ``head, whole, doc_id, row, first, last``. A string has its own hash as ``whole``, and itself as
-    ``first`` and ``last``. For stretches the filter holds their heads, for strings the places of stretches.
+    ``first`` and ``last``. For stretches the filter holds their heads, for strings the places of stretches; the
+    filter ``repeated``, if given, holds the hashes of the strings themselves.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    shared = docs.sparkSession.sparkContext.broadcast((bits, repeated))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(2).to_numpy()
             for s in stretches(batch.column(0)):
                 key = place_hash(rows[s.doc], s.first) if each_string else s.head
-                hit = np.flatnonzero(passes(shared.value, key))
+                hit = np.flatnonzero(passes(shared.value[0], key))
                 first, last, whole = s.first[hit], s.last[hit], s.whole[hit]
                 if each_string:
                     n = last - first + 1
                     hit = np.repeat(hit, n)
                     first = last = np.repeat(first, n) + np.arange(len(hit)) - np.repeat(np.cumsum(n) - n, n)
                     whole = s.hash(first - s.shift[hit], LENGTH)
+                    if shared.value[1] is not None:
+                        again = passes(shared.value[1], whole)
+                        hit, whole, first = hit[again], whole[again], first[again]
+                        last = first
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(s.head[hit].view(np.int64)), pa.array(whole.view(np.int64)),
                      batch.column(1).take(pa.array(s.doc[hit])), pa.array(rows[s.doc[hit]]), pa.array(first), pa.array(last)],
@@ -184,14 +190,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
                        F.monotonically_increasing_id().alias("row"))
-    heads = repeated_heads(docs)
-    found = stored(scanned(docs, fingerprint_filter(heads.select(F.array("head").alias("prints"))), False), "stretches")
+    bits = lambda hashes, name: fingerprint_filter(hashes.select(F.array(name).alias("prints")))
+    found = stored(scanned(docs, bits(repeated_heads(docs), "head")), "stretches")
     first = stored(earliest(found, ["head", "whole"]), "first_stretches")
     differing = first.groupBy("head").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    places = first.join(differing, "head").select("place.row", "place.first").mapInArrow(hashed_places, "prints array<long>")
-    strings = stored(scanned(docs, fingerprint_filter(places), True), "strings")
-    gone = later(found, first, ["head", "whole"]).union(later(strings, earliest(strings, ["whole"]), ["whole"]))
-    spans = gone.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    places = bits(first.join(differing, "head").select("place.row", "place.first").mapInArrow(hashed_places, "at long"), "at")
+    again = scanned(docs, places, True).groupBy("whole").agg(F.count("*").alias("n")).where("n > 1")
+    again = bits(stored(again.select("whole"), "repeated_strings"), "whole")
+    strings = stored(scanned(docs, places, True, again).drop("head"), "strings")
+    first_strings = stored(earliest(strings, ["whole"]).where("n > 1"), "first_strings")
+    gone = later(found, first, ["head", "whole"]).union(later(strings, first_strings, ["whole"]))
+    spans = stored(gone.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,7 +226,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def hashed_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = place_hash(*(c.to_numpy() for c in batch.columns)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, None].tolist(), pa.list_(pa.int64()))], names=["prints"])
+        yield pa.RecordBatch.from_arrays([pa.array(found)], names=["at"])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

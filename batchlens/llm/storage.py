@@ -7,8 +7,20 @@ from pyspark.sql import DataFrame
 from batchlens.workspace import run_dir
 
 
+# Lets Spark remove the shuffle files of a query once it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df``, computed once and written as Parquet; a lost executor then costs none of the work before it."""
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df``, computed once and written as Parquet; a lost executor then costs none of the work before it.
+
+    What was shuffled for it goes as soon as it is written, since nothing reads it any more.
+    """
+    spark = df.sparkSession
+    path, before = run_dir(spark, name), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
