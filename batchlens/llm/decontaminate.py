@@ -64,9 +64,9 @@ def fingerprint_filter(windows: DataFrame) -> np.ndarray:
     slot = F.shiftrightunsigned("print", 64 - FILTER_BITS)
     words = (windows.select(F.explode("prints").alias("print")).select(slot.alias("slot"))
              .groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toPandas())
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow())
     bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     return bits
 
 
