@@ -68,11 +68,10 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[str | Colum
     """
     li = with_index(left, left_order, "_li")
     ri = with_index(right, right_order, "_ri")
-    pairs = li.join(ri, li["_li"] == ri["_ri"], "full_outer")
-    unpaired = F.col("_li").isNull() | F.col("_ri").isNull()
-    checked = F.when(unpaired, F.raise_error(F.lit("zip_rows: inputs differ in length"))).otherwise(
-        F.coalesce("_li", "_ri"))
-    return pairs.select(checked.alias(idx), *[c for c in left.columns], *[c for c in right.columns])
+    if li.count() != ri.count():
+        raise ValueError("zip_rows: inputs differ in length")
+    pairs = li.join(ri, li["_li"] == ri["_ri"])
+    return pairs.select(F.col("_li").alias(idx), *[c for c in left.columns], *[c for c in right.columns])
 
 
 def line_batches(df: DataFrame, group: str, order: str, n: int = 3, batch: str = "batch_no") -> DataFrame:

@@ -77,11 +77,10 @@ def filtered_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_counts_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``id, n, priced, total, mean``: totals are summed as decimals, so they do not depend on order."""
-    exact = F.col("price").cast("decimal(38,6)")
+    """``id, n, priced, total, mean`` of the offers of each id; NULL prices count in ``n`` only."""
     return (_offers(spark, data_dir).groupBy("id")
             .agg(F.count(F.lit(1)).alias("n"), F.count("price").alias("priced"),
-                 F.sum(exact).cast("double").alias("total"))
+                 F.sum("price").alias("total"))
             .withColumn("mean", F.when(F.col("priced") > 0, F.col("total") / F.col("priced"))))
 
 

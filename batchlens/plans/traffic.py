@@ -21,7 +21,6 @@ from batchlens.operators.ranking import first_last, top_n
 from batchlens.operators.relational import group_values
 from batchlens.operators.skew import copartitioned_join, partition_by_key, salted_count
 from batchlens.plans.common import log, materialise, read_table, run_dir
-from batchlens.sources.layout import spread
 from batchlens.sources.sinks import preview, write_formatted
 from batchlens.workspace import sql_string, unique_name
 
@@ -30,12 +29,12 @@ TOTALS_LABEL = "IP:%s Traffic:%d"
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(spread(read_table(spark, data_dir, "traffic_lines")))
+    return parse_lines(read_table(spark, data_dir, "traffic_lines"))
 
 
 def _ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, ip`` for lines with at least two fields."""
-    lines = spread(read_table(spark, data_dir, "traffic_lines"))
+    lines = read_table(spark, data_dir, "traffic_lines")
     staged = with_split(lines, ["line_id"], "line", "\t")
     return staged.where(F.size("_f") >= 2).select("line_id", field("_f", 2).alias("ip"))
 
@@ -70,7 +69,7 @@ def parse_traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repaired_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict parse stripping the ``xx`` junk marker; any other bad line fails the job."""
-    return repair_lines(spread(read_table(spark, data_dir, "traffic_lines")), junk="xx")
+    return materialise(repair_lines(read_table(spark, data_dir, "traffic_lines"), junk="xx"))
 
 
 def top_ips_by_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Database tables over JDBC.
 
 Reads are split into ``partitions`` parallel range queries on a numeric column, so no single task
-pulls the whole table; every column can be read as text by casting in the query, which keeps values
-such as space-padded decimals exactly as stored. Connection details always come from the caller.
+pulls the whole table; every column can be read as text of any length. Connection details always come from the caller.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ def read_jdbc(
 ) -> DataFrame:
     """Named columns of ``table``; with ``partition_column`` the read runs as parallel id ranges.
 
-    ``as_text`` selects ``CAST(col AS VARCHAR)`` for every column. The range split uses the numeric
+    ``as_text`` reads every column as a string. The range split uses the numeric
     value of ``partition_column`` even when it is stored as text. Bounds only shape the ranges; rows
     outside them are still read by the first and last range.
     """
@@ -37,13 +36,15 @@ def read_jdbc(
     if not cols and (as_text or partition_column):
         raise ValueError("name the columns to read as text or in ranges")
     if cols:
-        sel = [f"CAST({c} AS VARCHAR(4000)) AS {c}" if as_text else c for c in cols]
+        sel = list(cols)
         if partition_column is not None:
             sel.append(f"CAST({partition_column} AS BIGINT) AS range_key__")
         source = f"(SELECT {', '.join(sel)} FROM {table}) t"
     else:
         source = table
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", source)
+    if as_text:
+        reader = reader.option("customSchema", ", ".join(f"{c} STRING" for c in cols))
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if partition_column is None:

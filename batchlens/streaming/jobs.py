@@ -62,9 +62,9 @@ FILES_PER_BATCH = 1000
 
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    # A glob lets one file or a folder of files serve as the stream's source; a backlog of files is
+    # A glob that matches this name only lets one file or a folder of files serve as the stream's source; a backlog of files is
     # taken in micro-batches of bounded size rather than as one batch.
-    return stream_table(spark, f"{data_dir.rstrip('/')}/{name}.parquet*", max_files_per_trigger=FILES_PER_BATCH)
+    return stream_table(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,17 @@ def maintain_table(aggregated: DataFrame, out: str, checkpoint: str, *, availabl
     return writer.start()
 
 
+# Raised while no batch has been published: no folder, or one without data files.
+NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _versions(spark: SparkSession, out: str, snapshot: str | None, keys: Sequence[str],
               values: Sequence[str], schema: str | None) -> DataFrame | None:
     """Published batch rows (``keys, values, batch_id``), newer than ``snapshot`` when one is given."""
     try:
         versions = spark.read.parquet(out).select(*keys, *values, "batch_id")
-    except AnalysisException:
-        if schema is None and snapshot is None:
+    except AnalysisException as e:
+        if e.getCondition() not in NOTHING_YET or (schema is None and snapshot is None):
             raise
         versions = None
     if snapshot is None:

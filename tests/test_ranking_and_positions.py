@@ -25,28 +25,27 @@ def plan_text(df) -> str:
 
 @pytest.fixture
 def things(spark):
-    return spark.createDataFrame([("a", 1), ("b", 3), ("c", 4), ("d", 5), ("e", 8), ("f", 8)],
+    return spark.createDataFrame([("pear", 12), ("fig", 40), ("kiwi", 40), ("plum", 7), ("lime", 31)],
                                  "thing string, num int")
 
 
 def test_top_n_counts_ties_separately(things):
     got = top_n(things, [F.desc("num"), F.asc("thing")], 3).orderBy("rank").collect()
-    assert [(r.rank, r.num) for r in got] == [(1, 8), (2, 8), (3, 5)]
+    assert [(r.rank, r.num) for r in got] == [(1, 40), (2, 40), (3, 31)]
 
 
 def test_top_n_distinct_keeps_one_row_per_score(things):
     got = top_n_distinct(things, "num", ["thing"], 3).orderBy("rank").collect()
-    assert [(r.thing, r.num) for r in got] == [("f", 8), ("d", 5), ("c", 4)]
+    assert [(r.thing, r.num) for r in got] == [("kiwi", 40), ("lime", 31), ("pear", 12)]
 
 
 def test_grouped_top_n_and_plan(spark):
-    rows = [(1, 80.0, 1), (1, 60.0, 2), (1, 60.0, 3), (1, 50.0, 4), (11, 10.0, 5), (11, 3.0, 6), (11, 1.0, 7),
-            (11, 2.0, 8), (27, 2.0, 9), (27, 20999.0, 10), (27, 18666.0, 11)]
+    rows = [(3, 9.5, 1), (3, 9.5, 2), (3, 14.25, 3), (3, 2.0, 4), (8, 71.0, 5), (20, 5.5, 6), (20, 6.0, 7),
+            (20, 6.0, 8), (20, 6.0, 9)]
     df = spark.createDataFrame(rows, "id int, price double, offer_id int")
     top = top_n_per_group(df, ["id"], [F.desc("price"), F.asc("offer_id")], 2)
     got = sorted((r.id, r.rank, r.price, r.offer_id) for r in top.collect())
-    assert got == [(1, 1, 80.0, 1), (1, 2, 60.0, 2), (11, 1, 10.0, 5), (11, 2, 3.0, 6),
-                   (27, 1, 20999.0, 10), (27, 2, 18666.0, 11)]
+    assert got == [(3, 1, 14.25, 3), (3, 2, 9.5, 1), (8, 1, 71.0, 5), (20, 1, 6.0, 7), (20, 2, 6.0, 8)]
     assert "WindowGroupLimit" in plan_text(top)
 
 
@@ -95,12 +94,12 @@ def test_line_batches_of_three(spark):
 
 
 def test_zip_rows_pairs_positions_and_fails_on_unequal_length(spark):
-    left = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "name string, lo int")
-    right = spark.createDataFrame([(30, 1), (31, 2), (18, 3)], "age int, ro int")
+    left = spark.createDataFrame([("x", 5), ("y", 6), ("z", 9)], "name string, lo int")
+    right = spark.createDataFrame([(22, 8), (4, 1), (57, 3)], "age int, ro int")
     got = sorted((r.idx, r.name, r.age) for r in zip_rows(left, right, ["lo"], ["ro"]).collect())
-    assert got == [(0, "a", 30), (1, "b", 31), (2, "c", 18)]
+    assert got == [(0, "x", 4), (1, "y", 57), (2, "z", 22)]
     with pytest.raises(Exception, match="differ in length"):
-        zip_rows(left, right.limit(2), ["lo"], ["ro"]).collect()
+        zip_rows(left, right.where("ro > 1"), ["lo"], ["ro"]).select("name").limit(1)
 
 
 def test_keyed_sample_is_repeatable_across_layouts(spark):

@@ -120,13 +120,12 @@ def test_empty_key_set_passes_nothing(spark):
 
 STAFF = [
     # Made-up employee lines in the space-separated layout.
-    "7001 ALDER CLERK 7005 1990-1-5 800.00 null 20",
-    "7002 BIRCH SALESMAN 7005 1991-12-20 1600.00 300.00 30",
-    "7003 CEDAR SALESMAN 7005 1991-2-22 1250.00 500.00 30",
-    "7004 DOGWOOD MANAGER 7009 1991-4-2 2975.00 null 20",
-    "7005 ELM MANAGER 7009 1991-5-1 2850.00 null 30",
-    "7009 FIR PRESIDENT null 1991-11-17 5000.00 null 10",
-    "7009 FIR PRESIDENT null 1991-11-17 5000.00 null 10",
+    "11 IRIS nurse 15 2003-7-9 2100.50 null 4",
+    "12 OMAR driver 15 2011-03-18 1875.25 60.00 4",
+    "13 LENA analyst 15 2019-10-2 3300.00 null 7",
+    "13 LENA analyst 15 2019-10-2 3300.00 null 7",
+    "14 PAVEL cook 12 2008-1-30 1540.75 25.50 9",
+    "15 RUTH director null 1998-5-21 6420.00 null 7",
 ]
 FIELDS = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]
 
@@ -134,11 +133,11 @@ FIELDS = ["empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno"]
 def test_text_cells_keep_null_text_and_drop_sql_null(spark):
     text = split_to_text(spark.createDataFrame([(s,) for s in STAFF], "line string"), FIELDS, " ")
     cells = text_cells(text.distinct(), "empno", "info", FIELDS)
-    assert cells.count() == 6 * 8
+    assert cells.count() == 5 * 8
     typed_nulls = text.select(*[F.when(F.col(c) == "null", None).otherwise(F.col(c)).alias(c) for c in FIELDS])
-    assert text_cells(typed_nulls.distinct(), "empno", "info", FIELDS).count() == 6 * 8 - 1 - 4
+    assert text_cells(typed_nulls.distinct(), "empno", "info", FIELDS).count() == 5 * 8 - 1 - 3
     counts = dict(headcount_by_cell(cells, "info", "deptno").collect())
-    assert counts == {"10": 1, "20": 2, "30": 3}
+    assert counts == {"4": 2, "7": 2, "9": 1}
 
 
 def test_put_keeps_other_cells_and_is_idempotent(spark):

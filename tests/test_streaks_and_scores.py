@@ -17,12 +17,12 @@ def days_of(pairs):
 
 @pytest.fixture
 def logins(spark):
-    u1 = ["0801", "0802", "0803", "0804", "0806", "0807", "0808", "0811", "0812"]
-    u2 = ["0730", "0731", "0801", "0804", "0806"]
-    rows = [("u1", f"2021{d}") for d in reversed(u1)] + [("u2", f"2021{d}") for d in u2]
-    rows += [("u1", "20210802"), ("u3", "20231231"), ("u3", "20240101"), ("u3", "20240102"),
+    u1 = ["0310", "0311", "0314", "0315", "0316", "0317", "0318", "0402"]
+    u2 = ["1130", "1201", "1202", "1205"]
+    rows = [("u1", f"2022{d}") for d in reversed(u1)] + [("u2", f"2022{d}") for d in u2]
+    rows += [("u1", "20220315"), ("u3", "20231231"), ("u3", "20240101"), ("u3", "20240102"),
              ("u4", "20240228"), ("u4", "20240229"), ("u4", "20240301"), ("u4", "20240230"),
-             ("u5", None), ("u5", ""), ("u5", "2024-01-01"), ("u1 ", "20210805")]
+             ("u5", None), ("u5", ""), ("u5", "2024-01-01"), ("u1 ", "20220317")]
     return spark.createDataFrame(rows, "name string, day string")
 
 
@@ -30,10 +30,10 @@ def test_runs_and_longest(logins):
     parsed = parse_days(logins)
     days = distinct_days(parsed)
     runs = {(r.name, r.start.isoformat(), r.days) for r in streaks(days).collect()}
-    assert {(n, d) for n, _, d in runs if n == "u1"} == {("u1", 4), ("u1", 3), ("u1", 2)}
-    assert sorted(d for n, _, d in runs if n == "u2") == [1, 1, 3]
+    assert {(n, d) for n, _, d in runs if n == "u1"} == {("u1", 5), ("u1", 2), ("u1", 1)}
+    assert sorted(d for n, _, d in runs if n == "u2") == [1, 3]
     longest = dict(longest_streak(days).collect())
-    assert longest == {"u1": 4, "u2": 3, "u3": 3, "u4": 3, "u1 ": 1}
+    assert longest == {"u1": 5, "u2": 3, "u3": 3, "u4": 3, "u1 ": 1}
 
 
 def test_year_end_and_leap_day(logins):
@@ -70,12 +70,11 @@ MALE, FEMALE = "男", "女"
 @pytest.fixture
 def exam(spark):
     sheet = [
-        (12, "s1", 25, MALE, 50, 60, 70),
-        (12, "s2", 20, MALE, 50, 50, 50),
-        (12, "s3", 19, FEMALE, 70, 70, 70),
-        (13, "s4", 25, MALE, 60, 60, 70),
-        (13, "s5", 20, MALE, 50, 60, 50),
-        (13, "s6", 19, FEMALE, 70, 80, 70),
+        (12, "ann", 18, FEMALE, 81, 64, 90),
+        (12, "bo", 22, MALE, 40, 55, 55),
+        (12, "cy", 20, MALE, 62, 71, 58),
+        (13, "di", 21, FEMALE, 95, 88, 76),
+        (13, "ed", 19, MALE, 47, 39, 61),
     ]
     rows = [(g, n, a, s, c, v) for g, n, a, s, *vals in sheet for c, v in zip(["chinese", "math", "english"], vals)]
     return spark.createDataFrame(rows, "grade int, name string, age int, gender string, course string, score int")
@@ -83,36 +82,35 @@ def exam(spark):
 
 def test_counts_q1_to_q7(exam):
     r = sc.student_counts(exam).first()
-    assert (r.under_20, r.aged_20, r.over_20, r.male, r.female, r.class_12, r.class_13) == (2, 2, 2, 4, 2, 3, 3)
+    assert (r.under_20, r.aged_20, r.over_20, r.male, r.female, r.class_12, r.class_13) == (2, 1, 2, 3, 2, 3, 2)
 
 
 def test_means_q8_to_q11(exam):
     means = {r.course: round(r.mean_score, 2) for r in sc.course_means(exam).collect()}
-    assert means == {"chinese": 58.33, "math": 63.33, "english": 63.33}
+    assert means == {"chinese": 65.0, "math": 63.4, "english": 68.0}
     per_student = {r.name: (round(r.avg_score, 2), r.avg_trunc) for r in sc.student_means(exam).collect()}
-    assert per_student == {"s1": (60.0, 60), "s2": (50.0, 50), "s3": (70.0, 70), "s4": (63.33, 63),
-                           "s5": (53.33, 53), "s6": (73.33, 73)}
+    assert per_student == {"ann": (78.33, 78), "bo": (50.0, 50), "cy": (63.67, 63), "di": (86.33, 86), "ed": (49.0, 49)}
 
 
 def test_class_means_both_readings_q12_to_q17(exam):
     got = {(r.grade, r.gender): (round(r.mean_score, 2), round(r.mean_total, 2))
            for r in sc.class_gender_means(exam).collect()}
-    assert got[(12, None)][0] == 60.0
-    assert got[(12, MALE)] == (55.0, 165.0)
-    assert got[(12, FEMALE)] == (70.0, 210.0)
-    assert got[(13, None)][0] == 63.33
-    assert got[(13, MALE)] == (58.33, 175.0)
-    assert got[(13, FEMALE)] == (73.33, 220.0)
+    assert got[(12, None)][0] == 64.0
+    assert got[(12, MALE)] == (56.83, 170.5)
+    assert got[(12, FEMALE)] == (78.33, 235.0)
+    assert got[(13, None)][0] == 67.67
+    assert got[(13, MALE)] == (49.0, 147.0)
+    assert got[(13, FEMALE)] == (86.33, 259.0)
 
 
 def test_extremes_q18_to_q20_numeric_and_text(spark, exam):
     ext = {(r.grade, r.course): r for r in sc.course_extremes(exam).collect()}
-    assert max(ext[(12, "chinese")].max_score, ext[(13, "chinese")].max_score) == 70
-    assert ext[(12, "chinese")].min_score == 50
-    assert ext[(13, "math")].max_score == 80
-    hundred = exam.union(spark.createDataFrame([(13, "s7", 18, FEMALE, "math", 100)], exam.schema))
+    assert max(ext[(12, "chinese")].max_score, ext[(13, "chinese")].max_score) == 95
+    assert ext[(12, "chinese")].min_score == 40
+    assert ext[(13, "math")].max_score == 88
+    hundred = exam.union(spark.createDataFrame([(13, "fay", 18, FEMALE, "math", 100)], exam.schema))
     e2 = {(r.grade, r.course): r for r in sc.course_extremes(hundred).collect()}
-    assert e2[(13, "math")].max_score == 100 and e2[(13, "math")].max_text == "80"
+    assert e2[(13, "math")].max_score == 100 and e2[(13, "math")].max_text == "88"
 
 
 def test_total_above_strict_q21(exam):
@@ -122,25 +120,24 @@ def test_total_above_strict_q21(exam):
 
 def test_q22_both_readings(spark, exam):
     sql_reading = sorted((r.name, round(r.avg_score, 2)) for r in sc.qualified_students(exam).collect())
-    assert sql_reading == [("s3", 70.0), ("s6", 73.33)]
+    assert sql_reading == [("cy", 63.67), ("di", 86.33)]
     by_join = sorted(tuple(r) for r in sc.qualified_students_by_join(exam).collect())
-    assert by_join == [("s3", 70), ("s6", 73)]
-    twice = exam.union(spark.createDataFrame([(12, "s3", 19, FEMALE, "math", 90)], exam.schema))
-    assert [r.name for r in sc.qualified_students(twice).collect()].count("s3") == 2
+    assert by_join == [("cy", 63), ("di", 86)]
+    twice = exam.union(spark.createDataFrame([(13, "di", 21, FEMALE, "math", 90)], exam.schema))
+    assert [r.name for r in sc.qualified_students(twice).collect()].count("di") == 2
 
 
 def test_student_stats_attached_to_every_row(exam):
     rows = sc.scores_with_student_stats(exam).collect()
-    assert len(rows) == 18
-    s1 = {r.total for r in rows if r.name == "s1"}
-    assert s1 == {180}
+    assert len(rows) == 15
+    assert {r.total for r in rows if r.name == "ann"} == {235}
 
 
 def test_score_report_has_both_readings(exam):
     rep = {(r.question, r.variant): r.value for r in sc.score_report(exam).collect()}
-    assert rep[("1", "rows")] == "2" and rep[("13", "mean_total")] == "165.0"
+    assert rep[("1", "rows")] == "2" and rep[("13", "mean_total")] == "170.5"
     assert rep[("21", "any_gender")] == "2" and rep[("21", "female")] == "1"
-    assert rep[("18", "numeric")] == "70"
+    assert rep[("18", "numeric")] == "95"
 
 
 def test_null_scores_are_ignored(spark):
