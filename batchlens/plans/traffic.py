@@ -159,13 +159,15 @@ def watched_traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return ips.join(keys, ips["ip"] == keys["key"]).select("line_id", "ip", "key_file")
 
 
-def bucketed_watch_join(spark: SparkSession, data_dir: str, buckets: int = 8, salts: int = 4) -> DataFrame:
+def bucketed_watch_join(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """The same pairs as :func:`watched_traffic_join`, joined from tables bucketed on the IP.
 
-    Traffic lines are salted by line_id and key rows stored once per salt, so the hot IP is spread
-    over ``salts`` buckets while the join still moves no data.
+    There are as many buckets as the session has shuffle partitions, unless the caller names a number.
+    The lines of an IP that would fill several buckets are spread over as many, by line_id, while the
+    join still moves no data.
     """
     out = run_dir(spark, "bucketed_watch_join")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     joined = copartitioned_join(spark, _ips(spark, data_dir), _watch_keys(spark, data_dir), "ip", "key",
-                                buckets, out, salts=salts, salt_from=["line_id"])
+                                buckets, out, spread_by=["line_id"])
     return joined.select("line_id", "ip", "key_file")

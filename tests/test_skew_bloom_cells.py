@@ -69,8 +69,10 @@ def test_salted_bucketed_join_spreads_hot_key_without_exchange(spark, tmp_dir):
     big = spark.range(0, 6000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(
         (F.col("id") % 50).cast("string")).alias("ip"), F.col("id").alias("line_id"))
     keys = spark.createDataFrame([("hot", "f1"), ("hot", "f2"), ("7", "f1"), ("none", "f3")], "key string, key_file string")
-    joined = copartitioned_join(spark, big, keys, "ip", "key", 8, os.path.join(tmp_dir, "s"), salts=4,
-                                salt_from=["line_id"])
+    joined = copartitioned_join(spark, big.repartition(5), keys, "ip", "key", 16, os.path.join(tmp_dir, "s"),
+                                spread_by=["line_id"])
+    for side in ("left", "right"):
+        assert len([f for f in os.listdir(os.path.join(tmp_dir, "s", side)) if f.endswith(".parquet")]) <= 16
     assert "Exchange" not in plan_text(joined)
     plain = big.join(keys, big.ip == keys.key)
     assert sorted(joined.collect()) == sorted(plain.collect())
@@ -97,14 +99,24 @@ def test_bloom_has_no_false_negatives_and_few_false_positives(spark, tmp_dir):
     assert "Exchange" not in plan_text(bloom_probe(probe, "key", bf)).split("Subquery")[0]
 
 
-def test_bloom_join_is_exact_and_cap_falls_back(spark, users_cities, tmp_dir):
+def test_large_key_lists_use_several_filters_and_no_shuffle(spark):
+    keys = spark.range(0, 2000).select(F.concat(F.lit("k"), "id").alias("key"))
+    bf = bloom_build(keys, "key", 0.01, max_bits=4096)
+    assert bf.parts == 5 and (bf.m, bf.k) == bloom_parameters(2000, 0.01)
+    probe = spark.range(0, 20000).select(F.concat(F.lit("k"), "id").alias("key"))
+    passed = [r.key for r in bloom_probe(probe, "key", bf).collect()]
+    assert len(passed) == len(set(passed)) and {f"k{i}" for i in range(2000)} <= set(passed)
+    assert len(passed) - 2000 <= 0.02 * 18000
+    assert "Exchange" not in plan_text(bloom_probe(probe, "key", bf)).split("Subquery")[0]
+
+
+def test_bloom_join_is_exact(spark, users_cities, tmp_dir):
     users, cities = users_cities
     keyed = cities.select(F.col("cid").cast("string").alias("key"))
     bf = bloom_build(keyed, "key", 0.01)
     big = users.select(F.col("city_id").cast("string").alias("cid_s"), "user")
     semi = bloom_join(big, bf.keys, "cid_s", "key", bf, how="left_semi")
     assert semi.count() == 44
-    assert bloom_probe(big, "cid_s", bf, max_bits=1).count() == 44
 
 
 def test_null_keys_never_pass(spark):
