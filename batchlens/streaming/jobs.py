@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchlens.operators.logs import parse_access_log, parse_traffic_log, split_totals, totals_with_rejects
 from batchlens.operators.text import tokenize
 from batchlens.streaming.tables import current_table, maintain_table, stream_table, summed_table
-from batchlens.workspace import run_dir
+from batchlens.workspace import state_dir
 
 
 def start_word_count(lines: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -67,26 +67,35 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", max_files_per_trigger=FILES_PER_BATCH)
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the streaming word count over ``word_lines`` to the end of its input; returns ``word, n``."""
-    run = run_dir(spark, "streaming_word_count")
+def _state(spark: SparkSession, job: str, data_dir: str, state: str | None) -> str:
+    return state.rstrip("/") if state else state_dir(spark, job, data_dir.rstrip("/"))
+
+
+def streaming_word_count(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Runs the streaming word count over ``word_lines`` to the end of its input; returns ``word, n``.
+
+    Progress and counts stay in the folder ``state`` (by default one per input folder), so the next run reads
+    only the files that have arrived since.
+    """
+    run = _state(spark, "streaming_word_count", data_dir, state)
     q = start_word_count(_table_stream(spark, data_dir, "word_lines"), f"{run}/counts", f"{run}/checkpoint")
     q.awaitTermination()
     return current_table(spark, f"{run}/counts", ["word"], ["n"], "word string, n bigint")
 
 
-def streaming_ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the streaming per-IP totals over ``traffic_lines``; returns ``ip, traffic``."""
-    run = run_dir(spark, "streaming_ip_traffic_totals")
+def streaming_ip_traffic_totals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Runs the streaming per-IP totals over ``traffic_lines``; returns ``ip, traffic``. It resumes from ``state``."""
+    run = _state(spark, "streaming_ip_traffic_totals", data_dir, state)
     q = start_ip_traffic_totals(_table_stream(spark, data_dir, "traffic_lines"), f"{run}/totals",
                                 f"{run}/checkpoint", f"{run}/rejects")
     q.awaitTermination()
     return summed_table(spark, f"{run}/totals", ["ip"], ["traffic"], "ip string, traffic bigint")
 
 
-def streaming_subscriber_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the streaming per-phone totals over ``access_lines``; returns ``phone, up, down, total``."""
-    run = run_dir(spark, "streaming_subscriber_traffic")
+def streaming_subscriber_traffic(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Runs the streaming per-phone totals over ``access_lines``; returns ``phone, up, down, total``. It resumes
+    from ``state``."""
+    run = _state(spark, "streaming_subscriber_traffic", data_dir, state)
     q = start_subscriber_traffic(_table_stream(spark, data_dir, "access_lines"), f"{run}/totals",
                                  f"{run}/checkpoint")
     q.awaitTermination()

@@ -7,6 +7,7 @@ files every node can see. Only a local session without that setting gets a priva
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -39,6 +40,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/batchlens/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where ``job`` keeps its progress on ``source``: the same one on every run."""
+    return f"{shared_root(spark)}/batchlens/{job}-state-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe table or view name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
