@@ -30,13 +30,15 @@ def parse_traffic_log(df: DataFrame, col: str = "line", keep: Sequence[str] = ("
     """Every line with ``time, ip, url, traffic`` and ``reject_reason`` (NULL for valid lines).
 
     ``reject_reason`` is ``'short'`` for fewer than four fields and ``'bad_number'`` for traffic that is
-    neither blank nor digits. Fields past the fourth are ignored. ``traffic`` is NULL on rejected lines.
+    neither blank nor digits, or is beyond 64 bits. Fields past the fourth are ignored. ``traffic`` is
+    NULL on rejected lines.
     """
     staged = with_split(df, keep, col, "\t")
     raw = field("_f", 4)
+    number = raw.try_cast("bigint")
     reason = (F.when(F.size("_f") < 4, F.lit("short"))
-              .when(~(is_blank(raw) | is_digits(raw)), F.lit("bad_number")))
-    traffic = F.when(is_blank(raw), F.lit(0).cast("bigint")).otherwise(strict_long(raw, "traffic"))
+              .when(~(is_blank(raw) | (is_digits(raw) & number.isNotNull())), F.lit("bad_number")))
+    traffic = F.when(is_blank(raw), F.lit(0).cast("bigint")).otherwise(number)
     return staged.select(
         *keep,
         field("_f", 1).alias("time"),
@@ -112,12 +114,14 @@ def parse_access_log(df: DataFrame, col: str = "line", keep: Sequence[str] = ("l
     """
     staged = with_split(df, keep, col, "\t")
     short = F.size("_f") < 4
-    return staged.select(
+    parsed = staged.select(
         *keep,
         field("_f", 2).alias("phone"),
         fail_if(short, strict_long(field_from_end("_f", 3), "up"), "access line with fewer than 4 fields").alias("up"),
         strict_long(field_from_end("_f", 2), "down").alias("down"),
     )
+    # Always true, but as a filter it makes every line pass the checks even where the counts are not selected.
+    return parsed.where("(up IS NULL OR up >= 0) AND (down IS NULL OR down >= 0)")
 
 
 def traffic_by_subscriber(parsed: DataFrame, key: str = "phone", up: str = "up", down: str = "down") -> DataFrame:

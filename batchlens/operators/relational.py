@@ -97,12 +97,11 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFram
 def group_values(df: DataFrame, keys: Sequence[str], col: str, distinct: bool = True, out: str = "values") -> DataFrame:
     """Each key's values as a sorted array (deduplicated with ``distinct``).
 
-    With ``distinct`` the set is built by partial aggregation: each task ships a key's distinct values
-    once, so a hot key costs its distinct values per task, in a single shuffle. The array itself is the
-    result and holds one entry per distinct value.
+    With ``distinct`` repeated values are removed first, in many tasks for a hot key too, so the task that
+    builds a key's array receives each value once. The array itself is the result.
     """
-    collect = F.collect_set if distinct else F.collect_list
-    return df.groupBy(*keys).agg(F.sort_array(collect(col)).alias(out))
+    values = df.select(*keys, col).distinct() if distinct else df
+    return values.groupBy(*keys).agg(F.sort_array(F.collect_list(col)).alias(out))
 
 
 def key_stats(df: DataFrame, key: str, col: str) -> DataFrame:

@@ -34,10 +34,14 @@ def word_count(df: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def word_count_folded(df: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:
-    """Like :func:`word_count` with every token lower-cased first (Unicode lower case)."""
-    tokens = tokenize(df, col, sep, pos=None, token="word")
-    return tokens.groupBy(F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+def word_count_folded(df: DataFrame, col: str = "value", sep: str = ",", unit: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`word_count` with every token lower-cased first (Unicode lower case).
+
+    With ``unit`` the lines are counted per work unit, which these columns name, before the counts are summed.
+    """
+    tokens = tokenize(df, col, sep, keep=unit, pos=None, token="word").withColumn("word", F.lower("word"))
+    counts = tokens.groupBy(*unit, "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("word").agg(F.sum("n").alias("n")) if unit else counts
 
 
 def vocabulary(df: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:

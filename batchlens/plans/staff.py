@@ -10,12 +10,11 @@ from batchlens.functions.binary import encode_utf8
 from batchlens.operators.cells import (
     cells_to_columns,
     create_cell_table,
-    distinct_cells,
     headcount_by_cell,
     rows_to_cells,
     save_cells,
 )
-from batchlens.plans.common import read_table, run_dir
+from batchlens.plans.common import materialise, read_table, run_dir
 from batchlens.sources.text import split_to_text, type_text_columns
 from batchlens.workspace import unique_name
 
@@ -45,13 +44,14 @@ def _typed(text: DataFrame) -> DataFrame:
 
 def parse_staff_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed employee rows; the text ``null`` is NULL; a line that does not parse fails the job."""
-    return _typed(_staff_text(spark, data_dir))
+    return materialise(_typed(_staff_text(spark, data_dir)))
 
 
 def staff_cell_table(spark: SparkSession, data_dir: str) -> str:
     """Loads employee lines into a new cell table (family ``info``, text row key = empno); returns its name."""
-    text = _staff_text(spark, data_dir)
-    cells = distinct_cells(rows_to_cells(text, encode_utf8("empno"), {"info": STAFF_FIELDS}))
+    # One row per employee before the eight-fold expansion; where repeated lines differ, the greatest text of each field stays.
+    text = _staff_text(spark, data_dir).groupBy("empno").agg(*[F.max(c).alias(c) for c in STAFF_FIELDS[1:]])
+    cells = rows_to_cells(text, encode_utf8("empno"), {"info": STAFF_FIELDS})
     name = create_cell_table(spark, unique_name("staff_cells"), ["info"], run_dir(spark, "staff_cells"))
     save_cells(spark, cells, name)
     return name

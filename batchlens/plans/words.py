@@ -47,15 +47,12 @@ def kv_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_folded_batches(spark: SparkSession, data_dir: str, batch: int = 3) -> DataFrame:
     """Lower-cased word counts over lines processed as work units of three consecutive lines per file.
 
-    Assigning the units lays the lines out by (file, line number), so every task holds whole runs of
-    consecutive units; each task then counts its units' tokens (partial aggregation) and the partial
-    counts are summed per word. The batch size never changes the result. The unit of every line is
-    written beside the counts.
+    Each unit's tokens are counted on their own, then the units' counts are summed per word, so the
+    batch size never changes the result.
     """
     out = run_dir(spark, "word_count_folded_batches")
     units = batch_lines(read_table(spark, data_dir, "word_lines"), "src_file", "line_no", batch, "batch_no")
-    units.select("src_file", "line_no", "batch_no").write.parquet(f"{out}/units")
-    counts = materialise(word_count_folded(units, "value", ","))
+    counts = materialise(word_count_folded(units, "value", ",", unit=["src_file", "batch_no"]))
     write_kv_text(counts, "word", "n", f"{out}/counts")
     return counts
 

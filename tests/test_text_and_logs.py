@@ -135,6 +135,21 @@ def test_access_log_fails_on_non_numbers(spark):
         parse_access_log(df).collect()
 
 
+@pytest.mark.parametrize("line", ["1\tp", "1\tp\ta\tb\tc\tx\t200"])
+def test_access_log_checks_lines_whatever_is_selected(spark, line):
+    parsed = parse_access_log(spark.createDataFrame([(1, line)], "line_id long, line string"))
+    for use in (parsed.count, parsed.limit(3).collect, parsed.select("phone").collect):
+        with pytest.raises(Exception, match="not a number|fewer than 4"):
+            use()
+
+
+def test_traffic_beyond_64_bits_is_rejected(spark):
+    df = spark.createDataFrame([(1, "t\tip\t/a\t12345678901234567890"), (2, "t\tip\t/a\t5")], "line_id long, line string")
+    parsed = parse_traffic_log(df)
+    assert [tuple(r) for r in traffic_rejects(parsed).collect()] == [(1, "t", "bad_number")]
+    assert [tuple(r) for r in traffic_by_ip(valid_traffic(parsed)).collect()] == [("ip", 5)]
+
+
 def test_tree_job_takes_the_callers_mapper(spark, data_root):
     import os
 
@@ -155,4 +170,5 @@ def test_batches_of_three_lines_count_like_one_pass(spark):
     lines = spark.createDataFrame(rows, "src_file string, line_no long, value string")
     units = line_batches(lines, "src_file", "line_no", 3, "batch_no")
     assert sorted({r.batch_no for r in units.collect()}) == [0, 1, 2]
-    assert sorted(word_count_folded(units).collect()) == [("a", 9), ("b", 3), ("c", 6), ("d", 3)]
+    by_unit = word_count_folded(units, unit=["src_file", "batch_no"])
+    assert sorted(by_unit.collect()) == sorted(word_count_folded(lines).collect()) == [("a", 9), ("b", 3), ("c", 6), ("d", 3)]
