@@ -28,9 +28,9 @@ ROW, SCORE = "_pipeline_row", "_pipeline_score"
 def without(docs: DataFrame, rejected) -> DataFrame:
     """``docs`` without the rows that ``rejected`` names, given ``doc_id, text`` with a row's number as its id.
 
-    ``docs`` is a table of files, whose rows come in the same order whenever it is read.
+    The numbers are written with the rows: computed anew, they would change with how Spark splits the files.
     """
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
     gone = stored(rejected(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW)), "rejected")
     return rows.join(gone, ROW, "left_anti").select(*docs.columns)
 

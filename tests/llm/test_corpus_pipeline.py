@@ -1,6 +1,7 @@
 """Every stage of the pipeline does its part, on made-up documents."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from batchlens.llm.storage import stored
@@ -37,6 +38,24 @@ def test_stages(spark, folder):
     assert len(kept["token_ids"]) == len(kept["personal_data"]) == 43
 
 
+def test_rows_keep_their_numbers_when_cores_come_and_go(spark, tmp_path):
+    docs = spark.range(0, 60, 1, 6).select("id", F.col("id").cast("string").alias("text"))
+    docs.write.parquet(f"{tmp_path}/docs")
+    docs, cores = spark.read.parquet(f"{tmp_path}/docs"), "spark.sql.leafNodeDefaultParallelism"
+
+    def rejected(texts):
+        found = stored(texts.where("text % 3 = 0"), "test")
+        spark.conf.set(cores, 2)
+        return found
+
+    spark.conf.set(cores, 6)
+    try:
+        kept = corpus_pipeline.without(docs, rejected).collect()
+    finally:
+        spark.conf.unset(cores)
+    assert sorted(r.id for r in kept) == [i for i in range(60) if i % 3]
+
+
 def test_run_on_small_tables(spark, data_root):
     found = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert found.columns == ["doc_id", "ids", "decoded"] and 100 < found.count() < 200
