@@ -185,11 +185,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Earlier means in a document with a smaller
     ``doc_id``, or further ahead in the same one; NULL ids come first, and rows that share an id follow their order
     in the table. Strings never cross documents and are judged on the input. Returns a row per row of ``docs``:
-    ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining bytes). NULL texts count as empty. ``docs`` must be
-    a table of files, whose rows keep their order.
+    ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining bytes). NULL texts count as empty.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                       F.monotonically_increasing_id().alias("row"))
+    # Row numbers are written with the texts: computed anew, they would change with how Spark splits the files.
+    docs = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+                              F.monotonically_increasing_id().alias("row")), "numbered_documents")
     bits = lambda hashes, name: fingerprint_filter(hashes.select(F.array(name).alias("prints")))
     found = stored(scanned(docs, bits(repeated_heads(docs), "head")), "stretches")
     first = stored(earliest(found, ["head", "whole"]), "first_stretches")

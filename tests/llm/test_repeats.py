@@ -1,10 +1,12 @@
 """Repeated passages: equal to looking up every string of 100 bytes."""
 
 import hashlib
+import itertools
 import random
 
 import pytest
 
+from batchlens.llm import repeats, storage
 from batchlens.llm.repeats import remove_repeats, repeated_passages
 
 
@@ -52,6 +54,25 @@ def test_odd_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_spans_stay_with_their_texts_when_cores_come_and_go(spark, tmp_path, monkeypatch):
+    docs = [(i, f"{i} " * 60 + "x" * (100 + i) * (i % 3 == 0)) for i in range(60)]
+    spark.createDataFrame(docs, "doc_id long, text string").repartitionByRange(6, "doc_id").write.parquet(f"{tmp_path}/docs")
+    cores, sizes = "spark.sql.leafNodeDefaultParallelism", itertools.cycle([2, 6, 3])
+
+    def stored(df, name):
+        found = storage.stored(df, name)
+        spark.conf.set(cores, next(sizes))
+        return found
+
+    monkeypatch.setattr(repeats, "stored", stored)
+    spark.conf.set(cores, 6)
+    try:
+        got = remove_repeats(spark.read.parquet(f"{tmp_path}/docs")).collect()
+    finally:
+        spark.conf.unset(cores)
+    assert sorted(map(tuple, got)) == brute_force(docs)
+
+
 def test_job_on_small_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
