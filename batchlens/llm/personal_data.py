@@ -12,17 +12,28 @@ from pyspark.sql import functions as F
 from batchlens.llm.spans import matches, placed
 from batchlens.sources.text import read_table
 
+# Characters of an IBAN by country code, from the registry and, for countries outside it, from their banks' practice.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
 # Kinds in the order in which spans with the same start are listed, with their patterns.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    "iban": "(?<![A-Za-z0-9])(?:" + "|".join(
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, countries in IBAN_LENGTHS.items()
+    ) + ")(?![A-Za-z0-9])",
     "local_phone": r"(?<![0-9+(]|\+[0-9]{1,3} )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
 BASE = ("email", "ip", "card", "phone")
-# Score without context, and words that raise it when they stand within 40 characters before the span.
+# Score without context, and words that raise it when they stand within REACH characters before the span.
+REACH = 40
 SCORES = {"email": 0.8, "ip": 0.6, "card": 0.7, "phone": 0.7, "iban": 0.8, "local_phone": 0.3}
 CONTEXT = {
     "email": "mail|contact|write",
@@ -75,14 +86,14 @@ def valid(kind: str, match: Column) -> Column:
 
 def spans_of(kind: str, found: Column) -> Column:
     """Confirmed spans of a kind, from its matches. Positions count code points, the end is exclusive."""
-    def judge(start: Column, gap: Column, match: Column) -> Column:
-        near = F.lower(F.right(gap, F.lit(40))).rlike(CONTEXT[kind])
+    def judge(start: Column, before: Column, match: Column) -> Column:
+        near = F.lower(before).rlike(CONTEXT[kind])
         score = F.lit(SCORES[kind]) + F.when(near, 0.2).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(list(PATTERNS).index(kind)).alias("rank"),
                         (start + F.length(match)).alias("stop"), F.lit(kind).alias("kind"), score.alias("score"))
         return F.when(valid(kind, match) & (score >= LEAST), span)
 
-    return placed(found, F.length, judge, SPAN)
+    return placed(found, F.length, judge, SPAN, REACH)
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:

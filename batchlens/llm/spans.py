@@ -19,16 +19,20 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def placed(found: Column, size: Callable[[Column], Column], judge: Callable[[Column, Column, Column], Column],
-           kind: str) -> Column:
-    """``judge(start, gap, match)`` for each of ``found`` (see ``matches``), without the NULLs among them.
+           kind: str, reach: int) -> Column:
+    """``judge(start, before, match)`` for each of ``found`` (see ``matches``), without the NULLs among them.
 
-    ``start`` is the position at which a match begins, counted by ``size``; ``kind`` is the type of the results.
+    ``start`` is the position at which a match begins, counted by ``size``; ``before`` holds the ``reach``
+    characters of the text before it, earlier matches included; ``kind`` is the type of the results.
     """
+    last = lambda a, b: F.right(F.concat(a, F.right(b, F.lit(reach))), F.lit(reach))
+
     def step(state: Column, x: Column) -> Column:
-        start = state["at"] + size(x["gap"])
-        result = judge(start, x["gap"], x["match"])
+        start, before = state["at"] + size(x["gap"]), last(state["before"], x["gap"])
+        result = judge(start, before, x["match"])
         out = F.when(x["match"].isNull() | result.isNull(), state["out"]).otherwise(F.array_append(state["out"], result))
-        return F.struct((start + F.coalesce(size(x["match"]), F.lit(0))).alias("at"), out.alias("out"))
+        return F.struct((start + F.coalesce(size(x["match"]), F.lit(0))).alias("at"),
+                        last(before, F.coalesce(x["match"], F.lit(""))).alias("before"), out.alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{kind}>").alias("out"))
     return F.when(F.size(found) > 1, F.aggregate(found, start, step)["out"]).otherwise(F.array().cast(f"array<{kind}>"))

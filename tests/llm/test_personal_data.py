@@ -60,6 +60,16 @@ def test_checksums_and_context_add_spans_and_masks_hide_them(spark):
                                    "part 555-123-4567 ok", "é [EMAIL], [PHONE].", "none", None]
 
 
+def test_neighbours_hide_no_account_or_number(spark):
+    rows = {"DE89370400440532013000 BIC COBADEFFXXX": "[IBAN] BIC COBADEFFXXX",
+            "to DE89 3704 0044 0532 0130 00 12 EUR": "to [IBAN] 12 EUR",
+            "GB82WEST12345698765432 DE89370400440532013000": "[IBAN] [IBAN]",
+            "Call 212-555-0100 or 212-555-0199": "Call [LOCAL_PHONE] or [LOCAL_PHONE]",
+            "Call 212-555-0100" + " " * 40 + "212-555-0199": "Call [LOCAL_PHONE]" + " " * 40 + "212-555-0199"}
+    docs = with_personal_data(spark.createDataFrame([(x,) for x in rows], "text string"))
+    assert [r[0] for r in docs.select(masked(F.col("text"), F.col("personal_data"))).collect()] == [*rows.values()]
+
+
 def test_job_on_small_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = {r.doc_id: r for r in personal_data_spans(spark, folder).collect()}
