@@ -5,11 +5,12 @@ a one followed the same context (the last one, two or three bytes of the word, o
 hashed contexts. Their log-odds are added with weights, which a gate picks by how much the longest contexts have
 been seen. The weights are learned online, and the result is refined by how often a one really followed such a
 prediction. Words of the training texts are also predicted as a whole, by their share of the tokens; the bits get
-the share that new words have (Good-Turing). The sum over all words is the text's log-probability.
+the share that new words have (Good-Turing). Both are then mixed with how often the word followed the one before it.
+How much that counts is learned for preceding words of about the same frequency, with each pair left out of its own
+counts. The sum over all words, in their order, is the text's log-probability.
 
 What a word's bits depend on lies within the word, so each distinct word is learned and scored once, with its
-count. Words are counted over the whole corpus. Only the most frequent ones, whose number is bounded, are
-broadcast to the texts; the others are joined.
+count. Pairs of words are counted over the whole corpus, scored once each and joined to the texts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.chunks import slices
 from batchlens.llm.storage import stored
-from batchlens.llm.words import mixed, powers
+from batchlens.llm.words import mixed, powers, word_hashes
 from batchlens.sources.text import read_table
 
 SLOT_BITS = 19  # slots of a table; memory stays the same for any corpus
@@ -32,8 +33,8 @@ ORDERS = 4
 GATES = 64
 STEPS = 33  # of log-odds, for the refinement
 RATE = 0.5
-# Words that make up this share of all tokens or more are broadcast: a million at most.
-FREQUENT = 1 / (1 << 20)
+SHARES = (0, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.97)  # of the preceding word in the mix
+TOKENS = 1 << 20  # pairs of words that a task hands on at once
 BATCH = 500_000  # characters of words that are worked on at once
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -183,7 +184,8 @@ def with_word_scores(words: DataFrame) -> DataFrame:
                 p = np.clip((chance(total) + refined[gate, step_of(total)]) / 2, 1e-7, 1 - 1e-7)
                 logs += np.log10(np.where(ones, p, 1 - p))
             by_bits = np.bincount(word, logs, len(texts)) + np.log10(new)
-            whole = np.log10((1 - new) * np.maximum(counts, 1e-300) / max(seen.n, 1))
+            with np.errstate(divide="ignore"):  # new words have no share
+                whole = np.log10((1 - new) * counts / max(seen.n, 1))
             both = np.logaddexp(by_bits * np.log(10), whole * np.log(10)) / np.log(10)
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(both)],
                                              names=["word", "n", "score"])
@@ -196,38 +198,90 @@ def tokens(text: Column) -> Column:
     return F.concat(F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""), F.array(F.lit("")))
 
 
+def with_ids(words: DataFrame) -> DataFrame:
+    """``words`` (``word, n, score``) with ``id``, the hash that ``word_pairs`` gives a word, in its place."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [w.encode() for w in batch.column(0).to_pylist()]
+            ids = np.zeros(len(texts), np.uint64)
+            ids[[len(w) > 0 for w in texts]] = word_hashes(b" ".join(texts))
+            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), *batch.columns[1:]],
+                                             names=["id", "n", "score"])
+
+    return words.mapInArrow(scan, "id long, n long, score double")
+
+
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """``before, word`` for each word of ``text`` and for its end, with the other columns of ``texts``.
+
+    Words are hashes, in which A-Z count as a-z; 0 stands for the start and the end of a text.
+    """
+    others = [c for c in texts.columns if c != "text"]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest, found, rows, size = batch.select(others), [], [], 0
+            for i, text in enumerate(batch.column("text")):
+                found.append(np.append(word_hashes(text.as_buffer()), np.uint64(0)))
+                rows.append(i)
+                size += len(found[-1])
+                if size >= TOKENS or i == batch.num_rows - 1:
+                    word = np.concatenate(found)
+                    before = np.concatenate([np.roll(f, 1) for f in found])
+                    row = pa.array(np.repeat(rows, [len(f) for f in found]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(before.view(np.int64)), pa.array(word.view(np.int64)), *(c.take(row) for c in rest.columns)],
+                        names=["before", "word", *others])
+                    found, rows, size = [], [], 0
+
+    kinds = "".join(f", {c} {texts.schema[c].dataType.simpleString()}" for c in others)
+    return texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(scan, f"before long, word long{kinds}")
+
+
+def pair_scores(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``pair, n, score``: a hash per pair of words, the second one's count and log10 probability after the first."""
+    counted = word_pairs(texts.select("held_out", "text")).groupBy("before", "word").agg(
+        F.count_if(~F.col("held_out")).alias("both"))
+    first = words.select(F.col("id").alias("before"), F.col("n").alias("n_before"))
+    pairs = stored(counted.join(words.withColumnRenamed("id", "word"), "word").join(first, "before").select(
+        F.xxhash64("before", "word").alias("pair"), "both", "n_before", "n", F.col("score").cast("float").alias("alone")),
+        "word_pairs")
+
+    # Chances are taken relative to that of the word alone, which may be too small for a number.
+    gate, least = F.floor(F.log2(F.col("n_before") + 1)).cast("int"), F.greatest(F.col("alone"), F.lit(-250.0))
+    left_out = (F.col("both") - 1) / (F.col("n_before") - 1) * F.pow(F.lit(10.0), -least)
+    fits = pairs.where("both > 0 and n_before > 1").groupBy(gate.alias("gate")).agg(
+        *(F.sum(F.col("both") * F.log10(share * left_out + (1 - share))).alias(f"fit{i}") for i, share in enumerate(SHARES)))
+    best = {r.gate: SHARES[int(np.argmax(r[1:]))] for r in fits.collect()}  # a gate per power of two
+    share = F.coalesce(F.get(F.array(*(F.lit(float(best.get(g, 0))) for g in range(64))), gate), F.lit(0.0))
+    followed = share * F.col("both") / F.greatest("n_before", F.lit(1)) * F.pow(F.lit(10.0), -least)
+    score = F.when(followed > 0, least).otherwise(F.col("alone")) + F.log10(followed + 1 - share)
+    return pairs.select("pair", "n", score.alias("score"))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of texts, learned from those that are not ``held_out``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns a row per row of ``docs``: ``doc_id,
     held_out, n_tokens, n_known, train_tokens, base_score, score``. ``base_score`` is that of single tokens with one
     added to each count; ``n_known`` counts tokens that occur in the training texts. A-Z count as a-z. NULL and
-    empty texts consist of the end alone. ``docs`` must be a table of files, whose rows keep their order.
+    empty texts consist of the end alone.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                        F.coalesce(held_out, F.lit(False)).alias("held_out"), tokens(F.col("text")).alias("words"))
-    each = texts.select("row", "doc_id", "held_out", F.explode("words").alias("raw"))
-    raws = stored(each.groupBy("raw").agg(F.count("*").alias("uses"), F.count_if(~F.col("held_out")).alias("n")), "raw_words")
-    raws = raws.withColumn("word", F.translate("raw", UPPER, LOWER))
-    words = stored(raws.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
+    raws = texts.select("held_out", F.explode(tokens(F.col("text"))).alias("raw")).groupBy("raw").agg(
+        F.count_if(~F.col("held_out")).alias("n"))
+    words = stored(raws.groupBy(F.translate("raw", UPPER, LOWER).alias("word")).agg(F.sum("n").alias("n")), "words")
     known = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    uses = raws.agg(F.sum("uses")).first()[0] or 0
+    pairs = pair_scores(texts, stored(with_ids(with_word_scores(words)), "word_scores"))
 
+    # Rows are numbered in the only scan that uses the numbers.
+    each = word_pairs(texts.withColumn("row", F.monotonically_increasing_id())).withColumn("pair", F.xxhash64("before", "word"))
     base = F.log10((F.col("n") + 1) / F.lit(float(known.n + known.v + 1)))
-    scored = with_word_scores(words).select("word", (F.col("n") > 0).cast("long").alias("known"), base.alias("base"), "score")
-    scored = stored(raws.select("raw", "uses", "word").join(scored, "word").drop("word"), "word_scores")
-    often = F.col("uses") >= max(uses * FREQUENT, 2)
-    frequent = F.broadcast(scored.where(often).drop("uses"))  # at most 1 / FREQUENT rows
-    sums = [F.count("*").alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "score"))]
-    near = each.join(frequent, "raw", "left")
-    by_row = near.groupBy("row", "doc_id", "held_out").agg(
-        F.count("*").alias("n_tokens"), *(F.sum(c).alias(c) for c in ("known", "base", "score")))
-    rare = each.select("row", "raw").join(frequent.select("raw"), "raw", "left_anti")
-    rest = rare.join(scored.where(~often).drop("uses"), "raw").groupBy("row").agg(*sums[1:]).toDF("row", "k", "b", "s")
-    total = lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    return by_row.join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", total("known", "k").alias("n_known"), F.lit(known.n).cast("long").alias("train_tokens"),
-        total("base", "b").alias("base_score"), total("score", "s").alias("score"))
+    return each.drop("before", "word").join(pairs, "pair").groupBy("row", "doc_id", "held_out").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("n") > 0).alias("n_known"),
+        F.lit(known.n).cast("long").alias("train_tokens"), F.sum(base).alias("base_score"),
+        F.sum("score").alias("score")).drop("row")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,15 @@ def test_odd_rows(spark):
     assert score_texts(docs.where("doc_id = 0"), F.col("out")).count() == 0
 
 
+def test_order_of_words_counts(spark):
+    rows = [(i, "red fox saw blue hen", False) for i in range(200)] + [(i, "hen", False) for i in range(200, 300)]
+    rows += [(1000, "red fox saw blue hen", True), (1001, "hen saw red blue fox", True), (1002, "ZQ%7" * 5000, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, out boolean")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("out")).collect()}
+    assert got[1000] > got[1001] + 3
+    assert got[1002] < -400  # a probability that no double holds
+
+
 def test_job_on_small_tables(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
