@@ -134,7 +134,8 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
                     [pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["digest", "shingles"])
 
-    texts = texts_of(docs).join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = needed.select(F.col("doc_id").alias("wanted")).distinct()
+    texts = texts_of(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = stored(texts.mapInArrow(scan, "digest binary, shingles array<long>")
                   .join(needed.select("digest", "node"), "digest").select("node", "shingles")
                   .dropDuplicates(["node"]), "shingle_sets")

@@ -60,3 +60,10 @@ def test_registers_estimate_similarity():
     a, b = (registers(shingle_set(" ".join(w).encode())) for w in (words[:3600], words[400:]))
     assert abs((a == b).mean() - 0.8) < 0.12
     assert len(set(bands(a)) & set(bands(b))) > 5
+
+
+def test_texts_without_an_id_keep_their_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (None, " ".join([*words, "end"])), (7, "something else that stands alone here")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in got} == {(1, 1, True), (None, 1, False), (7, 7, True)}
