@@ -2,40 +2,84 @@
 
 A subword encoder works on words: it never joins symbols across a break between them. Encoding each
 distinct chunk once and looking the rest up gives the ids of the whole text at a fraction of the cost.
+Texts are cut and their chunks numbered in Arrow, so Python only sees the distinct ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+
+_code = np.arange(256)
+# Bytes that surely end a character other than white space. Those of some letters are left out, as white space
+# ends in them too; a text is then cut into fewer chunks, which is as right.
+SOLID = ((_code > 0x20) & (_code < 0x7F)) | ((_code > 0x8A) & ~np.isin(_code, [0x9F, 0xA0, 0xA8, 0xA9, 0xAF]))
+
 
 class ChunkCache:
-    """Encoded bytes by chunk, in two generations of at most ``limit`` chunks each, which bounds memory.
+    """What ``encode`` makes of each chunk, in two generations of at most ``limit`` chunks, which bounds memory.
 
-    ``encode`` turns a list of chunks into a list of byte strings. When the newer generation is full it becomes
+    ``encode`` turns a list of chunks into a list of results. When the newer generation is full it becomes
     the older one, from which chunks still in use move back. The limit changes speed, never results.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 300_000):
         self.encode, self.limit, self.known, self.older = encode, limit, {}, {}
 
+    def find(self, chunks: list[str]) -> list:
+        """The results for distinct ``chunks``."""
+        if len(self.known) + len(chunks) > self.limit:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = []
+        for c in chunks:
+            if c not in known:
+                if c in older:
+                    known[c] = older[c]
+                else:
+                    missing.append(c)
+        known.update(zip(missing, self.encode(missing) if missing else (), strict=True))
+        return list(map(known.__getitem__, chunks))
+
     def join(self, texts: list[list[str]]) -> list[bytes]:
         """The encoded bytes of each text, given as its list of chunks."""
-        chunks = set().union(*texts)
-        fresh = chunks.difference(self.known)
-        if len(self.known) + len(fresh) > self.limit:
-            self.known, self.older, fresh = {}, self.known, chunks
-        missing = []
-        for c in fresh:
-            if c in self.older:
-                self.known[c] = self.older[c]
-            else:
-                missing.append(c)
-        self.known.update(zip(missing, self.encode(missing), strict=True))
-        find = self.known.__getitem__
+        chunks = list(set().union(*texts))
+        find = dict(zip(chunks, self.find(chunks), strict=True)).__getitem__
         return [b"".join(map(find, t)) for t in texts]
 
 
+class Chunks:
+    """The chunks of an Arrow array of texts, each cut before every run of spaces that follows something else.
+
+    ``distinct`` lists them once, ``codes`` names them in the order of the texts, and text ``i`` has those from
+    ``bounds[i]`` up to ``bounds[i + 1]``. An empty text has none. ``before`` says after which bytes a run of spaces
+    may start a chunk, ``read_as`` which byte each byte value stands for.
+    """
+
+    def __init__(self, texts: pa.Array, before: np.ndarray = SOLID, read_as: np.ndarray | None = None):
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        data = data if read_as is None else read_as[data]
+        offsets = offsets - offsets[0]
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[1:-1] = (data[1:] == 0x20) & before[data[:-1]]
+        cut[offsets] = True
+        starts = np.flatnonzero(cut).astype(np.int32)  # the last one is the end of all texts
+        self.bounds = np.searchsorted(starts, offsets)
+        chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        coded = chunks.dictionary_encode()
+        self.distinct, self.codes = coded.dictionary.to_pylist(), coded.indices
+
+    def joined(self, encoded: list[bytes]) -> pa.BinaryArray:
+        """One value per text: what ``encoded`` has for its chunks, end to end."""
+        parts = pa.array(encoded, pa.binary()).take(self.codes)
+        ends = np.frombuffer(parts.buffers()[1], np.int32)[self.bounds] if len(parts) else np.zeros_like(self.bounds)
+        return pa.BinaryArray.from_buffers(
+            pa.binary(), len(self.bounds) - 1, [None, pa.py_buffer(ends.astype(np.int32)), parts.buffers()[2]])
+
+
 def slices(texts: list[str], chars: int = 2_000_000):
     """Runs of ``texts`` of about ``chars`` characters, so memory does not grow with an Arrow batch."""
     start = size = 0
@@ -46,3 +90,13 @@ def slices(texts: list[str], chars: int = 2_000_000):
             start, size = i + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def byte_slices(texts: pa.Array, size: int = 1 << 20):
+    """Runs of an Arrow array of texts or bytes of about ``size`` bytes, so memory does not grow with the array."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size)))
+        yield start, min(end, len(texts))
+        start = end

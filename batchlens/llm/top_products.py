@@ -207,8 +207,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
         if found is not None:
             yield results()
 
-    longest = lists.where("no = 0").select(F.lit(0).alias("run"), "row", "id", "vector", "top")
-    floors = stored(queries.withColumn("run", F.lit(0)).join(longest, "run").mapInArrow(
+    longest = lists.where("no = 0").select("no", "row", "id", "vector", "top")
+    floors = stored(queries.withColumn("no", F.explode(F.array(F.lit(0)))).join(longest, "no").mapInArrow(
         seed, "block long, floors binary"), "query_floors")
     spread = queries.join(floors, "block").withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
     met = spread.join(lists.select("run", "row", "id", "vector", "top"), "run").mapInArrow(
