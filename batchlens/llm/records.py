@@ -18,6 +18,7 @@ import functools
 import os
 import re
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchlens.llm.chunks import ChunkCache, slices
+from batchlens.llm.chunks import ChunkCache, Chunks, byte_slices
 from batchlens.sources.text import read_table
 from batchlens.workspace import run_dir
 
@@ -37,6 +38,9 @@ INDEX_SCHEMA = "doc_id long, file_no int, file string, offset long, file_start l
 BLOCK_BYTES = 64 << 20
 # A word, then ASCII punctuation other than the apostrophe and the underscore.
 WORD_AND_MARKS = re.compile(r"([^\W_]+)([!-&(-/:-@\[-^`{-~]+)")
+_code = np.arange(256, dtype=np.uint8)
+ONE_SPACE = np.where(np.isin(_code, list(b"\t\n\r")), np.uint8(0x20), _code)
+LOWER = np.where((_code >= ord("A")) & (_code <= ord("Z")), _code + np.uint8(32), ONE_SPACE)
 
 
 def masked(data: bytes) -> int:
@@ -65,9 +69,9 @@ def unframe(record: bytes) -> bytes:
 def text_encoder(tokenizer_file: str, width: int) -> ChunkCache:
     """Ids of white-space separated chunks by the tokenizers library, ``width`` bytes each; one per process.
 
-    The vocabulary's pre-tokenizer drops white space and never joins across it, so a text's ids are those of
-    its chunks in turn. It also always breaks between a word and punctuation after it, so ``word`` and ``word,``
-    share one encoding.
+    The vocabulary must drop white space and never join across it, so that a text's ids are those of its chunks in
+    turn; others are refused. It also breaks between a word and punctuation after it, so ``word`` and ``word,`` share
+    one encoding, unless the word's last letter becomes a letter and a mark.
     """
     from tokenizers import Tokenizer
 
@@ -77,16 +81,18 @@ def text_encoder(tokenizer_file: str, width: int) -> ChunkCache:
         found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [np.asarray(x.ids, dtype=f"<u{width}").tobytes() for x in found]
 
+    probe = ["one", "two,", "(three)", "x", "four"]
+    if b"".join(encode(probe)) != encode([" \n ".join(probe)])[0] or encode(["word", ","]) != [
+            x for y in encode(["word,"]) for x in (y[:-width], y[-width:])]:
+        raise ValueError("this vocabulary does not encode words apart from each other")
     parts = ChunkCache(encode)
-    return ChunkCache(lambda chunks: parts.join(
-        [m.groups() if (m := WORD_AND_MARKS.fullmatch(c)) else (c,) for c in chunks]))
+    return ChunkCache(lambda chunks: parts.join([split_marks(c) for c in chunks]))
 
 
-def chunks_of(text: str) -> list[str]:
-    """White-space separated chunks; A-Z in lower case, as the vocabulary has it, unless special ids may occur."""
-    if "<|" not in text:
-        text = text.encode().lower().decode()
-    return text.replace("\n", " ").split(" ")
+def split_marks(chunk: str) -> tuple[str, ...]:
+    """A word and the punctuation after it, if they are encoded apart."""
+    m = WORD_AND_MARKS.fullmatch(chunk := chunk.lstrip(" "))
+    return m.groups() if m and unicodedata.normalize("NFC", m[1][-1]).lower()[-1].isalnum() else (chunk,)
 
 
 def write_records(docs: DataFrame, tokenizer_file: str, out: str, end_id: int = 1) -> DataFrame:
@@ -119,10 +125,13 @@ def write_records(docs: DataFrame, tokenizer_file: str, out: str, end_id: int =
         offset = tokens = 0
         target = None
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            rows = []
-            for a, b in slices(texts):
-                for payload in cache.join([chunks_of(t) for t in texts[a:b]]):
+            ids, texts, rows = batch.column(0), batch.column(1), []
+            for a, b in byte_slices(texts, 8 << 20):
+                # The vocabulary has lower case only, but special tokens are found as they are written.
+                special = pa.compute.any(pa.compute.match_substring(texts.slice(a, b - a), "<|")).as_py()
+                chunks = Chunks(texts.slice(a, b - a), read_as=ONE_SPACE if special else LOWER)
+                for payload in chunks.joined(cache.find(chunks.distinct)):
+                    payload = payload.as_py()
                     record = frame(payload + end)
                     if target is None:
                         store.create_dir(f"{folder}/records", recursive=True)

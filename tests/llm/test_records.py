@@ -4,10 +4,14 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from batchlens.llm.records import as_uri, frame, read_records, unframe, write_records
+from batchlens.llm.chunks import Chunks
+from batchlens.llm.records import LOWER, as_uri, frame, read_records, text_encoder, unframe, write_records
 
 WORD_FILE = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
@@ -28,6 +32,24 @@ def test_frame_round_trip_and_damage():
         unframe(record[:-1])
 
 
+texts = st.text(st.one_of(st.sampled_from(" \n\tabIZ.,'(_)-9İक़é\u0301\u0307"), st.characters(exclude_categories=["Cs"])),
+                max_size=40)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(texts, min_size=1, max_size=5))
+def test_chunks_join_to_the_ids_of_whole_texts(found):
+    found = ["İ. Hakkı", "क़. x", *found]
+    chunks = Chunks(pa.array(found), read_as=LOWER)
+    got = chunks.joined(text_encoder(WORD_FILE, 4).find(chunks.distinct)).to_pylist()
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [x[:-1] for x in expected_ids(found)]
+
+
+def test_refuses_a_vocabulary_that_keeps_spaces():
+    with pytest.raises(ValueError, match="apart"):
+        text_encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 4)
+
+
 def test_texts_round_trip_in_ascending_order(spark, tmp_dir):
     texts = ["It's A  test,\n\nof 12 Words!", None, "", "ééń naïve\t<|endoftext|> x<|endoftext|>y", "a\x1cb   c",
              "long words " * 20_000, "same", "same", "ab" * 5000]
