@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.chunks import ChunkCache, slices
+from batchlens.llm.chunks import ChunkCache, Chunks, byte_slices
 from batchlens.sources.text import read_table
 
 SPACE = "▁"
-CHUNK = re.compile(" +[^ ]*")
+NOT_SPACE = np.arange(256) != 0x20
 WORD_AND_MARKS = re.compile(r"( +[^\W\d_]+)([^\w ][^ ]*)")
 
 
@@ -85,9 +85,16 @@ class MergeVocabulary:
         return found
 
 
-def chunks_of(text: str) -> list[str]:
-    """``text``, with the space that encoding puts before it, split before each run of spaces."""
-    return CHUNK.findall(" " + text.replace(SPACE, " ")) if text else []
+def encode_texts(cache: ChunkCache, texts: pa.Array) -> pa.BinaryArray:
+    """Ids of each text. Encoding puts a space before a text, which ``texts`` must have, and splits it before each run
+    of spaces."""
+    chunks = Chunks(texts, NOT_SPACE)
+    return chunks.joined(cache.find(chunks.distinct))
+
+
+def spaced(text):
+    """A text column as :func:`encode_texts` takes it: with a space before it, and the space symbol as a space."""
+    return F.when(F.length(text) > 0, F.concat(F.lit(" "), F.replace(text, F.lit(SPACE), F.lit(" ")))).otherwise("")
 
 
 @functools.cache
@@ -109,15 +116,15 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         cache, sp = piece_encoder(model_file)
         begin, end = (i.to_bytes(4, "little") for i in (sp.bos_id(), sp.eos_id()))
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
-                ids = [begin + x + end for x in cache.join([chunks_of(t) for t in texts[a:b]])]
+            for a, b in byte_slices(batch.column(1), 4 << 20):
+                found = encode_texts(cache, batch.column(1).slice(a, b - a))
+                ids = [begin + x.as_py() + end for x in found]
                 decoded = sp.decode([np.frombuffer(x, "<u4").tolist() for x in ids], num_threads=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
                     names=["doc_id", "ids", "decoded"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), spaced(F.col("text")).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, ids binary, decoded string")
 
 

@@ -4,11 +4,12 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from batchlens.llm.pieces import chunks_of, encode_pieces, piece_digests, piece_encoder
+from batchlens.llm.pieces import SPACE, encode_pieces, encode_texts, piece_digests, piece_encoder
 
 MODEL = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 LIBRARY = SentencePieceProcessor(model_file=MODEL)
@@ -20,7 +21,8 @@ texts = st.text(st.one_of(st.sampled_from(" \n\tabcdeorst.,(){}\r"), st.characte
 @given(st.lists(texts, min_size=1, max_size=5))
 def test_chunks_join_to_the_ids_of_whole_texts(found):
     cache, _ = piece_encoder(MODEL)
-    got = [np.frombuffer(x, "<u4").tolist() for x in cache.join([chunks_of(t) for t in found])]
+    texts = pa.array([" " + t.replace(SPACE, " ") if t else "" for t in found])
+    got = [np.frombuffer(x, "<u4").tolist() for x in encode_texts(cache, texts).to_pylist()]
     assert got == LIBRARY.encode(found)
 
 
