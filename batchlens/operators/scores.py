@@ -8,7 +8,7 @@ re-reading the input per question.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.operators.relational import count_distinct_where, key_stats, truncated_mean
@@ -16,6 +16,7 @@ from batchlens.operators.relational import count_distinct_where, key_stats, trun
 # Gender labels as the score sheets write them (male, female).
 MALE = "男"
 FEMALE = "女"
+COURSES = ("chinese", "math", "english")
 
 
 def student_counts(scores: DataFrame) -> DataFrame:
@@ -164,3 +165,19 @@ def score_report(scores: DataFrame) -> DataFrame:
                      F.col(c).cast("string").alias("value")) for q, v, c in entries])))
         stacked = rows if stacked is None else stacked.unionByName(rows)
     return stacked
+
+
+def class_score_sheet(scores: DataFrame) -> DataFrame:
+    """``grade, name, chinese, math, english, total, place``: one line per student and class.
+
+    Places compare totals within a class; equal ones share a place. They are counted from the distinct totals, of
+    which there are few, so that a class of any size is never sorted by one task. Students without a total come last.
+    """
+    of_course = [F.sum(F.when(F.col("course") == c, F.col("score"))).cast("bigint").alias(c) for c in COURSES]
+    sheet = scores.groupBy("grade", "name").agg(*of_course, F.sum("score").cast("bigint").alias("total"))
+    higher = Window.partitionBy("grade").orderBy(F.desc_nulls_last("total")).rowsBetween(Window.unboundedPreceding, -1)
+    places = sheet.groupBy("grade", "total").agg(F.count("*").alias("n")).select(
+        F.col("grade").alias("_grade"), F.col("total").alias("_total"),
+        (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("place"))
+    same = F.col("grade").eqNullSafe(F.col("_grade")) & F.col("total").eqNullSafe(F.col("_total"))
+    return sheet.join(places, same).select("grade", "name", *COURSES, "total", "place")

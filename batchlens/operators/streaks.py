@@ -76,3 +76,20 @@ def longest_streak(days: DataFrame, key: str = "name", date: str = "date", per_y
 def day_lists(days: DataFrame, key: str = "name", date: str = "date", out: str = "days") -> DataFrame:
     """``key, days``: each key's distinct dates in ascending order (bounded by the calendar)."""
     return days.groupBy(key).agg(F.sort_array(F.collect_list(date)).alias(out))
+
+
+def retention(days: DataFrame, key: str = "name", date: str = "date") -> DataFrame:
+    """``cohort, week_no, users, cohort_size, share``: how many users of each first week came back in later weeks.
+
+    ``cohort`` is the Monday of the week of a user's first day, ``week_no`` counts whole weeks from there. Weeks without
+    a returning user give no row.
+    """
+    monday = F.trunc(date, "week")
+    # A set of weeks per user: bounded by the calendar, and built from partial sets.
+    weeks = days.groupBy(key).agg(F.min(monday).alias("cohort"), F.collect_set(monday).alias("weeks"))
+    users = (weeks.select("cohort", F.explode("weeks").alias("week"))
+             .groupBy("cohort", (F.datediff("week", "cohort") / 7).cast("int").alias("week_no"))
+             .agg(F.count("*").alias("users")))
+    # Every user of a cohort logged in during its first week.
+    size = F.max(F.when(F.col("week_no") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return users.withColumn("cohort_size", size).withColumn("share", F.col("users") / F.col("cohort_size"))

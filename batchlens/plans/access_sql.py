@@ -20,3 +20,12 @@ SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
        CAST(sum(up) + sum(down) AS BIGINT) AS total
 FROM access_parsed GROUP BY phone
 """
+
+SUBSCRIBER_TOP_HOSTS_SQL = "WITH" + ACCESS_PARSED_CTE + r""",
+hosts AS (
+  SELECT phone, CASE WHEN len(f) >= 10 THEN nullif(f[5], '') END AS host, CAST(sum(up + down) AS BIGINT) AS bytes
+  FROM access_parsed JOIN access_fields USING (line_id) GROUP BY ALL)
+SELECT phone, host, bytes,
+       CAST(row_number() OVER (PARTITION BY phone ORDER BY bytes DESC, host ASC NULLS LAST) AS INTEGER) AS rank
+FROM hosts
+"""

@@ -10,6 +10,7 @@ from batchlens.operators.streaks import (
     distinct_days,
     longest_streak,
     parse_days,
+    retention,
     split_days,
     streaks,
 )
@@ -50,3 +51,8 @@ def user_login_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, days``: each user's distinct valid login dates in ascending order."""
     parsed = parse_days(read_table(spark, data_dir, "logins"))
     return day_lists(distinct_days(parsed))
+
+
+def login_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cohort, week_no, users, cohort_size, share``: weekly retention by the week of the first login."""
+    return retention(_days(spark, data_dir, "login_retention"))

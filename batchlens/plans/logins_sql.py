@@ -30,3 +30,12 @@ SELECT name, CAST(y AS INTEGER) AS year, CAST(max(days) AS INTEGER) AS max_days
 USER_LOGIN_DAYS_SQL = "WITH" + LOGIN_DAYS_CTE + r"""
 SELECT name, list_sort(list(d)) AS days FROM login_days GROUP BY name
 """
+
+LOGIN_RETENTION_SQL = "WITH" + LOGIN_DAYS_CTE + r""",
+weeks AS (SELECT DISTINCT name, CAST(date_trunc('week', d) AS DATE) AS week FROM login_days),
+cohorts AS (SELECT name, min(week) AS cohort FROM weeks GROUP BY name),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT cohort, CAST((week - cohort) // 7 AS INTEGER) AS week_no, count(*) AS users, cohort_size,
+       count(*) / cohort_size AS share
+FROM weeks JOIN cohorts USING (name) JOIN sizes USING (cohort) GROUP BY cohort, week, cohort_size
+"""

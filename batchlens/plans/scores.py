@@ -66,3 +66,8 @@ def first_last_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``question, variant, value``: the single-valued score answers, both readings where they differ."""
     return ops.score_report(_scores(spark, data_dir))
+
+
+def class_score_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``grade, name, chinese, math, english, total, place`` per student and class."""
+    return ops.class_score_sheet(_scores(spark, data_dir))

@@ -71,3 +71,12 @@ FROM exam_scores e LEFT JOIN stats s ON e.name = s.name
 FIRST_LAST_COURSE_SQL = r"""
 SELECT name, min(course) AS first_course, max(course) AS last_course FROM exam_scores GROUP BY name
 """
+
+CLASS_SCORE_SHEET_SQL = r"""
+WITH sheet AS (
+  SELECT grade, name, CAST(sum(score) FILTER (WHERE course = 'chinese') AS BIGINT) AS chinese,
+         CAST(sum(score) FILTER (WHERE course = 'math') AS BIGINT) AS math,
+         CAST(sum(score) FILTER (WHERE course = 'english') AS BIGINT) AS english, CAST(sum(score) AS BIGINT) AS total
+  FROM exam_scores GROUP BY grade, name)
+SELECT *, rank() OVER (PARTITION BY grade ORDER BY total DESC NULLS LAST) AS place FROM sheet
+"""

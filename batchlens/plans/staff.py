@@ -14,6 +14,7 @@ from batchlens.operators.cells import (
     rows_to_cells,
     save_cells,
 )
+from batchlens.operators.hierarchy import places
 from batchlens.plans.common import materialise, read_table, run_dir
 from batchlens.sources.text import split_to_text, type_text_columns
 from batchlens.workspace import unique_name
@@ -73,3 +74,16 @@ def staff_cells_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = spark.table(staff_cell_table(spark, data_dir))
     return _typed(cells_to_columns(cells, "info", STAFF_FIELDS).drop("row_key")).select(
         *[F.col(c) for c in STAFF_FIELDS])
+
+
+def staff_reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``empno, level, top, direct, reports``: each employee's place in the management tree.
+
+    Repeated lines count once; two different records of one employee fail the job.
+    """
+    records = _typed(_staff_text(spark, data_dir)).distinct().where("empno is not null")
+    one = records.groupBy("empno").agg(F.count("*").alias("n"), F.first("mgr").alias("mgr"))
+    twice = F.raise_error(F.concat(F.lit("different records of employee "), F.col("empno").cast("string")))
+    edges = one.select(F.when(F.col("n") > 1, twice.cast("bigint")).otherwise(F.col("empno")).alias("id"),
+                       F.col("mgr").alias("parent"))
+    return places(edges).select(F.col("id").alias("empno"), "level", "top", "direct", F.col("below").alias("reports"))

@@ -54,3 +54,19 @@ SELECT CAST(nullif(empno, 'null') AS BIGINT) AS empno, nullif(ename, 'null') AS
        CAST(nullif(deptno, 'null') AS INTEGER) AS deptno
 FROM pivoted
 """
+
+# For employees whose chains end, as in a sound table; a circle would not.
+STAFF_REPORTING_LINES_SQL = "WITH RECURSIVE" + STAFF_FIELDS_CTE + r""",
+people AS (
+  SELECT DISTINCT CAST(f[1] AS BIGINT) AS empno, CAST(nullif(f[4], 'null') AS BIGINT) AS mgr FROM staff_fields),
+edges AS (SELECT a.empno, b.empno AS mgr FROM people a LEFT JOIN people b ON a.mgr = b.empno),
+above AS (
+  SELECT empno, mgr AS boss, 1 AS distance FROM edges WHERE mgr IS NOT NULL
+  UNION ALL
+  SELECT above.empno, edges.mgr, distance + 1 FROM above JOIN edges ON above.boss = edges.empno WHERE edges.mgr IS NOT NULL)
+SELECT empno, CAST((SELECT count(*) FROM above a WHERE a.empno = e.empno) AS INTEGER) AS level,
+       coalesce((SELECT arg_max(boss, distance) FROM above a WHERE a.empno = e.empno), empno) AS top,
+       (SELECT count(*) FROM above a WHERE a.boss = e.empno AND distance = 1) AS direct,
+       (SELECT count(*) FROM above a WHERE a.boss = e.empno) AS reports
+FROM edges e
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.functions.dates import moment_text, second_of, strict_moment
 from batchlens.functions.text import field, split_fields, whitespace_tokens, with_split
 from batchlens.operators.bloom import bloom_build, bloom_join, bloom_probe
 from batchlens.operators.logs import (
@@ -19,13 +20,19 @@ from batchlens.operators.logs import (
 from batchlens.operators.positional import sample_rows, with_index, with_partition_id
 from batchlens.operators.ranking import first_last, top_n
 from batchlens.operators.relational import group_values
+from batchlens.operators.sessions import join_slots, slot_of
 from batchlens.operators.skew import copartitioned_join, partition_by_key, salted_count
 from batchlens.plans.common import log, materialise, read_table, run_dir
+from batchlens.sources.published import show_latest
 from batchlens.sources.sinks import preview, write_formatted
+from batchlens.sources.trees import read_written_tree, write_tree
 from batchlens.workspace import sql_string, unique_name
 
 # Text line written for each IP by the per-IP totals job.
 TOTALS_LABEL = "IP:%s Traffic:%d"
+# Idle seconds that a visit may hold.
+IDLE = 1800
+ARCHIVE_SCHEMA = "line_id bigint, time string, ip string, url string, traffic bigint, day date"
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +53,15 @@ def _watch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parses the dirty log, quarantines bad lines with their time field, totals traffic per IP and
-    writes one ``IP:<ip> Traffic:<n>`` line per IP; returns ``ip, traffic``."""
+    writes one ``IP:<ip> Traffic:<n>`` line per IP; returns ``ip, traffic``. The view ``ip_traffic_totals_text``
+    shows the lines of the latest run."""
     out = run_dir(spark, "ip_traffic_totals")
     # One scan of the log yields both outputs; the small combined result is stored once.
     combined = materialise(totals_with_rejects(_parsed(spark, data_dir)))
     totals, rejects = split_totals(combined)
     rejects.write.parquet(f"{out}/rejects")
     write_formatted(totals, TOTALS_LABEL, ["ip", "traffic"], f"{out}/totals")
+    show_latest(spark, "ip_traffic_totals_text", f"{out}/totals", "text")
     log.info("ip_traffic_totals: rejected lines (line_id, time, reason) in %s/rejects, totals in %s/totals", out, out)
     return totals
 
@@ -171,3 +180,71 @@ def bucketed_watch_join(spark: SparkSession, data_dir: str, buckets: int | None
     joined = copartitioned_join(spark, _ips(spark, data_dir), _watch_keys(spark, data_dir), "ip", "key",
                                 buckets, out, spread_by=["line_id"])
     return joined.select("line_id", "ip", "key_file")
+
+
+def _timed(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with ``moment``; a valid line whose time is no real moment is rejected as ``bad_time``."""
+    timed = parsed.withColumn("moment", strict_moment("time"))
+    return timed.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.col("moment").isNull(), F.lit("bad_time"))))
+
+
+def traffic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the log into a table partitioned by day: ``line_id, day, time, ip, url, traffic``.
+
+    Lines with exactly the same text are deliveries of one line; the one with the lowest ``line_id`` stays. Every
+    rejected line goes to the quarantine with its reason. The view ``traffic_archive`` shows the latest run's table, so a
+    rerun replaces the earlier rows, and the view ``traffic_archive_rejects`` its quarantine.
+    """
+    out = run_dir(spark, "traffic_archive")
+    lines = read_table(spark, data_dir, "traffic_lines")
+    parsed = _timed(parse_lines(lines, keep=["line_id", "line"]))
+    # Deliveries of a valid line collapse within each task first; rejected lines stay apart by their id.
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.col("line_id"))
+    once = materialise(parsed.groupBy("line", rejected.alias("rejected")).agg(F.min("line_id").alias("line_id")))
+    rejects = _timed(parse_lines(once.where("rejected is not null")))
+    rejects.select("line_id", F.col("reject_reason").alias("reason")).write.parquet(f"{out}/rejects")
+    rows = _timed(parse_lines(once.where("rejected is null"))).select(
+        "line_id", "time", "ip", "url", "traffic", F.col("moment").cast("date").alias("day"))
+    # A day's rows meet in few files, and a day with many rows is split over several tasks.
+    rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{out}/table")
+    show_latest(spark, "traffic_archive_rejects", f"{out}/rejects")
+    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{out}/table")
+    if not rows.isEmpty():  # a view takes its columns from the files
+        show_latest(spark, "traffic_archive", f"{out}/table")
+    return stored.select("line_id", "day", "time", "ip", "url", "traffic")
+
+
+def traffic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ip, start, end, hits, traffic`` of each visit: lines of an IP at most 30 idle minutes apart.
+
+    Lines whose time is no real moment are quarantined with their reason, like those that don't parse.
+    """
+    timed = _timed(_parsed(spark, data_dir)).withColumn("second", second_of("moment"))
+    good = F.col("reject_reason").isNull()
+    # One pass: valid lines collapse per IP and half hour, rejected ones stay apart by their id.
+    slots = materialise(timed.groupBy(
+        F.when(good, F.col("ip")).alias("ip"), F.when(good, slot_of("second", IDLE)).alias("slot"),
+        F.when(~good, F.col("line_id")).alias("line_id"))
+        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("hits"),
+             F.sum("traffic").alias("traffic"), F.first("reject_reason").alias("reason")))
+    folder = f"{run_dir(spark, 'traffic_sessions')}/rejects"
+    slots.where("line_id is not null").select("line_id", "reason").write.parquet(folder)
+    log.info("traffic_sessions: rejected lines (line_id, reason) in %s", folder)
+    found = join_slots(slots.where("line_id is null"), ["ip"], IDLE, ["hits", "traffic"])
+    return found.select("ip", moment_text("first").alias("start"), moment_text("last").alias("end"), "hits", "traffic")
+
+
+def watch_file_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``src_file, keys, seen, traffic`` per key file: its distinct keys, those seen in the log, and their traffic.
+
+    The keys are first written as text files, one per line, and those named ``.gz`` compressed; all is read from there.
+    """
+    root = f"{run_dir(spark, 'watch_file_hits')}/keys"
+    keys = read_table(spark, data_dir, "watch_keys")
+    write_tree(keys, root, "src_file", ["key"], "key", plain_names=False)
+    listed = read_written_tree(spark, root).select("src_file", F.col("value").alias("key")).distinct()
+    totals = traffic_by_ip(valid_traffic(_parsed(spark, data_dir))).withColumnRenamed("ip", "key")
+    return (listed.join(totals, "key", "left").groupBy("src_file")
+            .agg(F.count_if(F.length("key") > 0).alias("keys"),
+                 F.count_if((F.length("key") > 0) & F.col("traffic").isNotNull()).alias("seen"),
+                 F.coalesce(F.sum(F.when(F.length("key") > 0, F.col("traffic"))), F.lit(0)).cast("bigint").alias("traffic")))

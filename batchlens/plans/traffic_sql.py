@@ -83,3 +83,38 @@ WITH keys AS (SELECT count(DISTINCT key) AS n FROM watch_keys WHERE length(key)
 sized AS (SELECT n, CAST(floor(-n * ln(0.01) / (ln(2) * ln(2))) AS BIGINT) AS m FROM keys)
 SELECT n, m, CAST(round(m / n * ln(2)) AS INTEGER) AS k FROM sized
 """
+
+TRAFFIC_TIMED_CTE = TRAFFIC_PARSED_CTE + r""",
+traffic_timed AS (
+  SELECT v.*, l.line, try_strptime(v.time, '%Y-%m-%d %H:%M:%S') AS moment
+  FROM traffic_valid v JOIN traffic_lines l USING (line_id)
+  WHERE regexp_full_match(v.time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(v.time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+"""
+
+TRAFFIC_ARCHIVE_SQL = "WITH" + TRAFFIC_TIMED_CTE + r"""
+SELECT line_id, CAST(moment AS DATE) AS day, time, ip, url, traffic
+FROM traffic_timed QUALIFY row_number() OVER (PARTITION BY line ORDER BY line_id) = 1
+"""
+
+TRAFFIC_SESSIONS_SQL = "WITH" + TRAFFIC_TIMED_CTE + r""",
+marked AS (
+  SELECT *, coalesce(epoch(moment) - epoch(lag(moment) OVER (PARTITION BY ip ORDER BY moment, line_id)) > 1800, true)
+            AS starts
+  FROM traffic_timed),
+numbered AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY ip ORDER BY moment, line_id ROWS UNBOUNDED PRECEDING)
+            AS session
+  FROM marked)
+SELECT ip, min(time) AS start, max(time) AS "end", count(*) AS hits, CAST(sum(traffic) AS BIGINT) AS traffic
+FROM numbered GROUP BY ip, session
+"""
+
+WATCH_FILE_HITS_SQL = "WITH" + TRAFFIC_PARSED_CTE + r""",
+totals AS (SELECT ip, sum(traffic) AS traffic FROM traffic_valid GROUP BY ip),
+listed AS (SELECT DISTINCT src_file, key FROM watch_keys)
+SELECT src_file, count(*) FILTER (WHERE key <> '') AS keys,
+       count(*) FILTER (WHERE key <> '' AND traffic IS NOT NULL) AS seen,
+       CAST(coalesce(sum(traffic) FILTER (WHERE key <> ''), 0) AS BIGINT) AS traffic
+FROM listed LEFT JOIN totals ON key = ip GROUP BY src_file
+"""

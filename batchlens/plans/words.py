@@ -18,8 +18,10 @@ from batchlens.operators.text import (
     word_count_folded,
 )
 from batchlens.plans.common import materialise, read_table, run_dir
+from batchlens.sources.published import show_latest
 from batchlens.sources.sinks import write_kv_text
 from batchlens.sources.text import read_kv_text, read_lines
+from batchlens.sources.trees import list_tree, read_written_tree, write_tree
 
 # Directory whose files the tree word count covers by default.
 TREE_ROOT = "words/p00/d03"
@@ -30,10 +32,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts every distinct token and writes ``word<TAB>n`` part files sorted by word; returns ``word, n``."""
+    """Counts every distinct token and writes ``word<TAB>n`` part files sorted by word; returns ``word, n``.
+
+    The view ``word_count_text`` shows the files of the latest run.
+    """
     out = run_dir(spark, "word_count")
     counts = materialise(count_words(_lines(spark, data_dir)))
     write_kv_text(counts, "word", "n", f"{out}/counts")
+    show_latest(spark, "word_count_text", f"{out}/counts", "text")
     return counts
 
 
@@ -61,7 +67,8 @@ def salted_word_count(spark: SparkSession, data_dir: str, salts: int = 3) -> Dat
     """Two-stage word count: partial counts per (word, salt) saved as text, then summed per word.
 
     Salts hash from the token's (file, line, position), so retries repeat them. Stage two reads stage
-    one's part files through a glob, as a separate job would.
+    one's part files through a glob, as a separate job would. The view ``salted_word_count_text`` shows the final
+    files of the latest run.
     """
     out = run_dir(spark, "salted_word_count")
     tokens = tokenize(_lines(spark, data_dir), "value", ",", keep=["src_file", "line_no"], token="word")
@@ -74,6 +81,7 @@ def salted_word_count(spark: SparkSession, data_dir: str, salts: int = 3) -> Dat
         strict_long(F.regexp_extract("value", pattern, 3), "partial count").alias("n"))
     counts = materialise(sum_partials(stage1, ["word"]))
     write_kv_text(counts, "word", "n", f"{out}/counts")
+    show_latest(spark, "salted_word_count_text", f"{out}/counts", "text")
     return counts
 
 
@@ -108,3 +116,36 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row, ``approx_distinct``: HyperLogLog++ estimate of distinct tokens."""
     return approx_tokens(_lines(spark, data_dir))
+
+
+def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, src_file, n, files, weight``: how often each word occurs in each file, and how typical it is of it.
+
+    ``weight`` is ``n * ln(F / files)`` with ``files`` of all ``F`` files holding the word. The lines are first written as
+    text files in nested folders, about half of them compressed, and everything is read from there.
+    """
+    root = f"{run_dir(spark, 'word_file_index')}/tree"
+    some = F.xxhash64("src_file") % 2 == 0
+    write_tree(_lines(spark, data_dir), root, "src_file", ["line_no"], gzip=some, plain_names=False)
+    lines = read_written_tree(spark, root)
+    counts = materialise(tokenize(lines, "value", ",", keep=["src_file"], pos=None, token="word")
+                         .groupBy("word", "src_file").agg(F.count("*").alias("n")))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    total = lines.agg(F.count_distinct("src_file")).first()[0]
+    return counts.join(spread, "word").select(
+        "word", "src_file", "n", "files", (F.col("n") * F.log(F.lit(float(total)) / F.col("files"))).alias("weight"))
+
+
+def text_tree_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, length`` of every file of a directory tree, listed from storage.
+
+    The tree holds the lines as text files, and two empty files, ``_SUCCESS`` and ``.done``, in each folder with files.
+    """
+    root = f"{run_dir(spark, 'text_tree_inventory')}/tree"
+    lines = _lines(spark, data_dir).select("src_file", "line_no", "value")
+    folder = F.regexp_replace("src_file", r"[^/]*\z", "")
+    marks = lines.select(folder.alias("folder")).distinct().select(
+        F.explode(F.array(*[F.concat("folder", F.lit(x)) for x in ("_SUCCESS", ".done")])).alias("src_file"),
+        F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("string").alias("value"))
+    write_tree(lines.unionByName(marks), root, "src_file", ["line_no"])
+    return list_tree(spark, root).select("path", "length")

@@ -41,3 +41,16 @@ FROM word_lines
 TOKENIZE_LINES_SQL = "WITH" + WORD_TOKENS_CTE + r"""
 SELECT src_file, line_no, pos, token FROM word_tokens
 """
+
+WORD_FILE_INDEX_SQL = "WITH" + WORD_TOKENS_CTE + r""",
+counts AS (SELECT token AS word, src_file, count(*) AS n FROM word_tokens GROUP BY token, src_file)
+SELECT word, src_file, n, count(*) OVER (PARTITION BY word) AS files,
+       n * ln((SELECT count(DISTINCT src_file) FROM word_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""
+
+TEXT_TREE_INVENTORY_SQL = r"""
+SELECT src_file AS path, CAST(sum(octet_length(encode(value)) + 1) AS BIGINT) AS length FROM word_lines GROUP BY src_file
+UNION ALL
+SELECT DISTINCT regexp_replace(src_file, '[^/]*$', '') || unnest(['_SUCCESS', '.done']), 0 FROM word_lines
+"""

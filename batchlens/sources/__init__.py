@@ -2,6 +2,7 @@
 
 from batchlens.sources.files import file_inventory
 from batchlens.sources.jdbc import export_jdbc, read_jdbc, write_jdbc
+from batchlens.sources.published import show_latest
 from batchlens.sources.sinks import (
     overwrite_output,
     preview,
@@ -22,6 +23,7 @@ from batchlens.sources.text import (
     split_to_text,
     type_text_columns,
 )
+from batchlens.sources.trees import list_tree, read_written_tree, write_tree
 
 __all__ = [
     "file_inventory",
@@ -44,4 +46,8 @@ __all__ = [
     "read_tree",
     "split_to_text",
     "type_text_columns",
+    "show_latest",
+    "list_tree",
+    "read_written_tree",
+    "write_tree",
 ]

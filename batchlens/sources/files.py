@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.sources.trees import list_tree
+
 
 def file_inventory(spark: SparkSession, root: str, block_size: int) -> DataFrame:
-    """``path, length, block_size, is_dir, modified`` for every file below ``root``.
+    """``path, length, block_size, is_dir, modified`` for every file below ``root``, empty and hidden ones too.
 
-    The listing comes from the ``binaryFile`` source with its ``content`` column pruned, so file bodies
-    are never read. That source skips empty files and names starting with ``_`` or ``.``; a listing
-    exported from the file system itself carries them and feeds the same statistics.
+    File bodies are never read; see :func:`list_tree`.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(
-        F.col("path"),
+    return list_tree(spark, root).select(
+        F.concat(F.lit(root.rstrip("/") + "/"), "path").alias("path"),
         F.col("length"),
         F.lit(block_size).cast("bigint").alias("block_size"),
         F.lit(False).alias("is_dir"),
-        F.col("modificationTime").alias("modified"),
+        F.col("modified"),
     )

@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder (or glob) read as a stream of newly arriving files, with the schema of its files."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    """A Parquet folder (or glob) read as a stream of newly arriving files, with the schema of its files.
+
+    A file counts as new whatever its modification time, so one that was copied in late with its old time is read too.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

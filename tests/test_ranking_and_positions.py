@@ -111,15 +111,16 @@ def test_keyed_sample_is_repeatable_across_layouts(spark):
     assert abs(len(a) - 0.2 * n) <= 4 * (0.16 * n) ** 0.5
 
 
-def test_partition_arrays_like_glom(spark):
-    df = spark.range(1, 11, 1, 3).withColumnRenamed("id", "v")
-    got = sorted(r["values"] for r in partition_arrays(df, "v", ["v"]).collect())
-    assert got == [[1, 2, 3], [4, 5, 6], [7, 8, 9, 10]]
-
-
-def test_nested_map_and_flatten(spark):
-    df = spark.createDataFrame([(1, [1, 2, 3]), (2, [4, 5, 6]), (3, None), (4, [])], "k int, xs array<int>")
-    doubled = dict(map_elements(df, "xs", lambda x: x * 2).select("k", "xs").collect())
-    assert doubled == {1: [2, 4, 6], 2: [8, 10, 12], 3: None, 4: []}
-    flat = flat_map(df, "xs", lambda x: x * 2, keep=["k"])
-    assert flat.count() == 6 and sorted(r.value for r in flat.collect()) == [2, 4, 6, 8, 10, 12]
+def test_partition_arrays_hold_each_partition(spark):
+    df = spark.range(-7, 14, 3, 2).withColumnRenamed("id", "v")
+    parts = {r["values"][0]: r["values"] for r in partition_arrays(df, "v", ["v"]).collect()}
+    assert sorted(v for part in parts.values() for v in part) == [-7, -4, -1, 2, 5, 8, 11]
+    assert len(parts) == 2 and all(part == sorted(part) for part in parts.values())
+
+
+def test_lists_are_mapped_inside_and_flattened(spark):
+    df = spark.createDataFrame([("x", [40, -3]), ("y", [7]), ("z", None), ("w", [])], "k string, xs array<int>")
+    mapped = dict(map_elements(df, "xs", lambda x: x - 1).select("k", "xs").collect())
+    assert mapped == {"x": [39, -4], "y": [6], "z": None, "w": []}
+    flat = flat_map(df, "xs", lambda x: x - 1, keep=["k"])
+    assert sorted(map(tuple, flat.select("k", "value").collect())) == [("x", -4), ("x", 39), ("y", 6)]

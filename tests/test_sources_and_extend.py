@@ -112,8 +112,9 @@ def test_file_statistics(spark):
 def test_file_inventory_lists_without_reading_bodies(spark, tmp_dir):
     write(os.path.join(tmp_dir, "fs", "a.sh"), "x" * 300)
     write(os.path.join(tmp_dir, "fs", "sub", "b.txt"), "y" * 256)
+    write(os.path.join(tmp_dir, "fs", "sub", "_SUCCESS"), "")
     inv = file_inventory(spark, os.path.join(tmp_dir, "fs"), 128)
-    assert sorted(r.length for r in inv.collect()) == [256, 300]
+    assert sorted(r.length for r in inv.collect()) == [0, 256, 300]
     assert "content" not in inv.columns
     assert underfilled_blocks(inv).first().blocks == 5
 
