@@ -58,7 +58,7 @@ class TokenPair:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id(SPACE)
-        self.cache = ChunkCache(self.encode)
+        self.cache = ChunkCache(self.encode, 100_000)
 
     def encode(self, chunks: list[str]) -> list[tuple[bytes, bytes, bool]]:
         """Ids by both, 4 bytes each, and whether either's bytes differ from the chunk's."""
@@ -147,7 +147,7 @@ def aligned(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         pair = token_pair(byte_file, piece_file)
         lengths = token_lengths(pair)
         for batch in batches:
-            for i, j in byte_slices(batch.column(1), 8 << 20):
+            for i, j in byte_slices(batch.column(1), 2 << 20):
                 chunks = Chunks(batch.column(1).slice(i, j - i))
                 a, b, differs = zip(*pair.cache.find(chunks.distinct), strict=True) if chunks.distinct else ((), (), ())
                 bad = np.array(differs, dtype=bool)[chunks.codes.to_numpy()]

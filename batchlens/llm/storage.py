@@ -20,7 +20,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path, before = run_dir(spark, name), spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        # Small row groups, since every running task holds one in memory.
+        df.write.option("parquet.block.size", 16 << 20).parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
