@@ -121,10 +121,11 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other columns are ignored.
     Returns a row per row of ``docs``: ``doc_id, n_words, n_hit`` and ``items`` (ids as sorted strings). NULL and
-    empty texts have no words and no hits. Items that repeat an id count once; an empty ``items`` hits nothing.
+    empty texts have no words and no hits. Items that repeat an id count once; those without one hit words but are not
+    listed. An empty ``items`` hits nothing.
     """
     spark = docs.sparkSession
-    windows = stored(item_windows(items.where("item_id is not null")), "benchmark_windows")
+    windows = stored(item_windows(items), "benchmark_windows")
     sizes = sorted(r.size for r in windows.select(F.col("size")).distinct().collect())  # at most RUN values
     # A row number that stays, so that rows which share a doc_id stay apart.
     scanned = stored(likely_windows(docs, fingerprint_filter(windows), sizes)
@@ -133,13 +134,14 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
               .select("row", F.explode(F.arrays_zip("starts", "sizes", "windows")).alias("w"))
               .select("row", F.col("w.starts").alias("start"), F.col("w.sizes").cast("int").alias("size"),
                       F.col("w.windows").alias("window")))
-    hits = stored(likely.join(windows.groupBy("size", "window").agg(F.collect_set("item_id").alias("items")),
-                              ["size", "window"]), "passage_hits")
+    hits = stored(likely.join(windows.select("size", "window").distinct(), ["size", "window"]), "passage_hits")
     before = Window.partitionBy("row").orderBy("start", "size").rowsBetween(Window.unboundedPreceding, -1)
     covered = (hits.select("row", "start", "size", (F.col("start") + F.col("size")).alias("stop"))
                .withColumn("from", F.greatest("start", F.coalesce(F.max("stop").over(before), F.lit(0))))
                .groupBy("row").agg(F.sum(F.greatest(F.col("stop") - F.col("from"), F.lit(0))).alias("n_hit")))
-    named = (hits.select("row", F.explode("items").alias("item_id"))
+    # A window is looked up once per document, however often it occurs there.
+    ids = windows.where("item_id is not null").select("size", "window", "item_id").distinct()
+    named = (hits.select("row", "size", "window").distinct().join(ids, ["size", "window"])
              .groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
     return (scanned.select("row", "doc_id", "n_words").join(covered, "row", "left").join(named, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),

@@ -22,7 +22,7 @@ def brute_force(docs, items):
         w = words(text)
         n = min(10, len(w))
         for i in range(len(w) - n + 1 if n else 0):
-            windows.setdefault(tuple(w[i:i + n]), set()).add(str(item_id))
+            windows.setdefault(tuple(w[i:i + n]), set()).update([] if item_id is None else [str(item_id)])
     found = []
     for doc_id, text in docs:
         w, hit, ids = words(text), set(), set()
@@ -60,7 +60,8 @@ def test_equals_every_window(spark, seed):
 
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, "..."), (None, "one two three"), (None, "one two three"), (4, "x " * 50_000 + "one TWO three")]
-    check(spark, docs, [(5, "one two three"), (6, None), (7, ""), (5, "one two three")])
+    check(spark, docs, [(5, "one two three"), (6, None), (7, ""), (5, "one two three"), (None, "x x"),
+                       (None, "one")])
     none = find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
                          spark.createDataFrame([], "item_id long, text string"))
     assert [r.n_hit for r in none.collect()] == [0] * len(docs)
