@@ -5,8 +5,8 @@ text), one at its page metadata (source, language, length). In each round, eithe
 documents of which it is sure, and the other learns from those too. At the end both are calibrated on labelled
 documents that neither has seen, which also says how much each of them counts.
 
-The fit uses a sample of at most about ``rows`` labelled documents, whatever the size of the corpus, and the
-unlabelled ones of the same sample. All documents are scored.
+The fit uses a sample of at most about ``rows`` labelled documents and as many unlabelled ones, whatever the size of
+the corpus. All documents are scored.
 """
 
 from __future__ import annotations
@@ -94,10 +94,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = ROWS, rounds: in
     """
     good = (labels.where("doc_id is not null and quality is not null and toxic is not null").groupBy("doc_id")
             .agg(F.min(((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")).alias("label")))
-    share = rows / max(good.count(), rows)
-    drawn = lambda df: df.where(F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << 30)) < share * (1 << 30))
-    traits = with_traits(drawn(docs), F.col("doc_id").cast("long").alias("doc_id"))
-    sample = stored(traits.join(drawn(good), "doc_id", "left").withColumn(
+    def drawn(column: str, n: int) -> Column:
+        """Whether a row is among about ``rows`` of ``n``, by the hash of its id."""
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(1 << 30)) < min(1.0, rows / max(n, 1)) * (1 << 30)
+
+    # At most about ``rows`` labels go to every task, so no text is moved to meet its label.
+    taught = F.broadcast(good.where(drawn("doc_id", good.count())).select(F.col("doc_id").alias("labelled"), "label"))
+    chosen = docs.join(taught, F.col("doc_id").cast("long") == F.col("labelled"), "left").where(
+        F.col("label").isNotNull() | drawn("doc_id", docs.count()))
+    sample = stored(with_traits(chosen, F.col("doc_id").cast("long").alias("doc_id"), F.col("label")).withColumn(
         "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(CALIBRATION))), "quality_sample").coalesce(6)
     known = sample.where("label is not null and fold > 0")
     if known.agg(F.count_distinct("label")).first()[0] < 2:
