@@ -7,8 +7,10 @@ agree in none with a probability of one in a million. An estimate from the regis
 that agree by chance, drops hopeless pairs, and the full sets decide on the rest.
 
 Documents with equal sets are one node from the start. Within a band's group, every node is first compared with
-one of them only, which links a group of any size with as many comparisons as it has nodes. Then only nodes that
-are still apart from most of their group are compared with the rest of it, so no link is lost.
+one of them only, which links a group of any size with as many comparisons as it has nodes. Nodes that are still
+apart from most of their group are then compared with the rest of it, so no link is lost. Bounds that hold for every
+link leave few of these pairs: a node can only be linked through shingles that other components have as well, and two
+nodes share no more inside and outside the shingles of a third one than the lesser of both has there.
 """
 
 from __future__ import annotations
@@ -121,10 +123,8 @@ def likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         judge, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose full sets have the similarity: ``100 * intersection >= percent * union``."""
-    pairs = stored(likely(pairs, nodes, percent), "near_pairs")
-    needed = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+def shingle_sets(needed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, shingles`` for the nodes in ``needed``, which has their ``digest`` and a document's id."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,9 +136,16 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
 
     wanted = needed.select(F.col("doc_id").alias("wanted")).distinct()
     texts = texts_of(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = stored(texts.mapInArrow(scan, "digest binary, shingles array<long>")
+    return stored(texts.mapInArrow(scan, "digest binary, shingles array<long>")
                   .join(needed.select("digest", "node"), "digest").select("node", "shingles")
                   .dropDuplicates(["node"]), "shingle_sets")
+
+
+def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose full sets have the similarity: ``100 * intersection >= percent * union``."""
+    pairs = stored(likely(pairs, nodes, percent), "near_pairs")
+    named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = shingle_sets(nodes.join(named, "node", "left_semi"), docs)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("two")), "b")
             .select("a", "b", (F.size("one") + F.size("two")).alias("total"),
@@ -146,6 +153,44 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int)
     return both.where(F.col("shared") * 100 >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def possible_links(members: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: pairs of one band but different components that may be linked.
+
+    ``members`` has the ``band``, ``node`` and ``component`` of all nodes in bands that hold several components.
+    """
+    which = members.select("node", "component").distinct()
+    sets = shingle_sets(nodes.join(which, "node", "left_semi"), docs).join(which, "node")
+    each = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    # Shingles of several components; only through these can a node be linked with another component.
+    several = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("shingle")
+    common = each.join(several, "shingle").groupBy("node").agg(F.collect_list("shingle").alias("common"))
+    left = stored(sets.select("node", F.size("shingles").alias("n")).join(common, "node")
+                  .withColumn("c", F.size("common")).where(F.col("c") * 100 >= percent * F.col("n")), "open_nodes")
+
+    # Two nodes of each band, whose shingles split those of the others in two.
+    rows = members.join(left.select("node", "n", "c"), "node")
+    thirds = rows.groupBy("band").agg(F.min("node").alias("third_1"), F.max("node").alias("third_2"),
+                                      F.mode("component").alias("main"))
+    rows = stored(rows.join(thirds, "band"), "open_members")
+    asked = rows.select("node", F.col("third_1").alias("third")).union(rows.select("node", "third_2")).distinct()
+    met = stored(asked.join(left.select("node", "common"), "node")
+                 .join(left.select(F.col("node").alias("third"), F.col("common").alias("other")), "third")
+                 .select("node", "third", F.size(F.array_intersect("common", "other")).alias("inside")), "met_thirds")
+    for i in (1, 2):
+        rows = rows.join(met.select("node", F.col("third").alias(f"third_{i}"), F.col("inside").alias(f"inside_{i}")),
+                         ["node", f"third_{i}"])
+    rows = stored(rows.select("band", "node", "component", "main", "n", "c", "inside_1", "inside_2"), "bounded_members")
+    x, y = rows.where("component != main").alias("x"), rows.alias("y")
+    bound = F.col("x.band") == F.col("y.band")
+    bound &= F.col("x.component") != F.col("y.component")
+    for i in ("inside_1", "inside_2"):
+        one, two = F.col(f"x.{i}"), F.col(f"y.{i}")
+        most = F.least(one, two) + F.least(F.col("x.c") - one, F.col("y.c") - two)
+        bound &= most * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))
+    return x.join(y, bound).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of documents linked by a similarity of at least ``percent`` in their shingle sets.
 
@@ -166,17 +211,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = stored(confirmed(tried, nodes, docs, percent), "near_links")
     found = components(links)
 
-    # In each group, what lies outside its main component is compared with all that it isn't linked with yet.
-    placed = members.select("band", "node").join(found, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
-    placed = stored(placed, "placed_members")
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
-    mixed_bands = placed.join(main.where("parts > 1"), "band")
-    apart = mixed_bands.where("component != main").select("band", F.col("node").alias("x"), F.col("component").alias("of"))
-    rest = (apart.join(mixed_bands.select("band", "node", "component"), "band").where("of != component")
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
+    # In each group, what lies outside its main component is compared with all that it may be linked with.
+    placed = stored(members.select("band", "node").join(found, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component")), "placed_members")
+    mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("band")
+    rest = possible_links(placed.join(mixed_bands, "band", "left_semi"), nodes, docs, percent).join(
+        tried, ["a", "b"], "left_anti")
     links = links.union(confirmed(rest, nodes, docs, percent))
     found = components(links)
 
