@@ -30,11 +30,13 @@ PATTERNS = {
         f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, countries in IBAN_LENGTHS.items()
     ) + ")(?![A-Za-z0-9])",
     "local_phone": r"(?<![0-9+(]|\+[0-9]{1,3} )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    # The quoted value of an assignment or a setting.
+    "secret": r"(?:(?<=[:=][\"'])|(?<=[:=] [\"']))[A-Za-z0-9+/_.=-]{16,}+(?=[\"'])",
 }
 BASE = ("email", "ip", "card", "phone")
 # Score without context, and words that raise it when they stand within REACH characters before the span.
 REACH = 40
-SCORES = {"email": 0.8, "ip": 0.6, "card": 0.7, "phone": 0.7, "iban": 0.8, "local_phone": 0.3}
+SCORES = {"email": 0.8, "ip": 0.6, "card": 0.7, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "secret": 0.3}
 CONTEXT = {
     "email": "mail|contact|write",
     "ip": r"\bip\b|address|host|login",
@@ -42,6 +44,7 @@ CONTEXT = {
     "phone": "phone|call|tel|mobile",
     "iban": "iban|account|bank",
     "local_phone": "phone|call|tel|mobile|fax",
+    "secret": "token|secret|passw|key|credential|auth",
 }
 LEAST = 0.5
 SPAN = "struct<start:int,rank:int,stop:int,kind:string,score:double>"
@@ -81,6 +84,8 @@ def valid(kind: str, match: Column) -> Column:
         return F.when(F.length(digits(match)).between(14, 19), luhn(digits(match))).otherwise(False)
     if kind == "phone":
         return F.length(digits(match)).between(10, 15)
+    if kind == "secret":  # words alone are names of things
+        return match.rlike("[0-9]") & match.rlike("[A-Za-z]")
     return mod97(match) if kind == "iban" else F.lit(True)
 
 

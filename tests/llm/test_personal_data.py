@@ -70,6 +70,23 @@ def test_neighbours_hide_no_account_or_number(spark):
     assert [r[0] for r in docs.select(masked(F.col("text"), F.col("personal_data"))).collect()] == [*rows.values()]
 
 
+def test_secrets_need_a_name_a_quote_and_a_digit(spark):
+    # Made-up keys.
+    rows = {'token = "0a1b2c3d4e5f60718293" x': 'token = "[SECRET]" x', "api_key:'AbCd-0123456789_xyz'": "api_key:'[SECRET]'",
+            'title = "0a1b2c3d4e5f60718293"': 'title = "0a1b2c3d4e5f60718293"', 'token = "short1"': 'token = "short1"',
+            'token = "only-letters-in-this-name"': 'token = "only-letters-in-this-name"'}
+    docs = with_personal_data(spark.createDataFrame([(x,) for x in rows], "text string"))
+    assert [r[0] for r in docs.select(masked(F.col("text"), F.col("personal_data"))).collect()] == [*rows.values()]
+
+
+def test_very_many_matches(spark):
+    text = "é x@y.zz, call 212-555-0100 " * 30_000
+    docs = with_personal_data(spark.createDataFrame([(text,)], "text string"))
+    spans = docs.select("personal_data").first()[0]
+    assert len(spans) == 60_000
+    assert {text[s.start:s.stop] for s in spans} == {"x@y.zz", "212-555-0100"}
+
+
 def test_job_on_small_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = {r.doc_id: r for r in personal_data_spans(spark, folder).collect()}
