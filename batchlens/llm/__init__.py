@@ -13,4 +13,7 @@ over a folder of tables:
 * ``fingerprints`` - one-permutation MinHash fingerprints.
 * ``quality`` - a co-trained quality classifier.
 * ``scoring`` - text probabilities by mixing context predictions.
+* ``prefix_trie`` - the tree of shared conversation beginnings.
+* ``top_products`` - exact search for the largest inner products.
+* ``alignment`` - matching tokens of two vocabularies.
 """
