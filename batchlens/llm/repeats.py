@@ -7,8 +7,9 @@ suffix array need only hold one suffix of each such string: the one whose first
 Documents come in batches. A batch gets its array, is scanned together with the arrays of the levels before it for
 suffixes that both hold, and becomes a level; levels of the same size are merged. Suffixes that occur once are
 done. For the others, the whole stretch of text is compared in which a string would choose that suffix: where all
-of it is equal, the later ones go at once. Where it differs, each string of 100 bytes in it is looked up. Filters
-of a fixed size keep most of what occurs once from being shuffled; joins behind them decide.
+of it is equal, the later ones go at once. What remains is one stretch for each different text. Only where several
+share a suffix are their texts brought together, and each string of 100 bytes in them is looked up there. A filter
+of a fixed size keeps most of what occurs once from being shuffled; what passes it by chance is compared like the rest.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ LENGTH = 100
 HEAD = 32
 WIDTH = LENGTH - HEAD + 1
 BATCHES = 4
+TOGETHER = 10_000  # texts of one suffix whose strings one task compares
 BLOCK = 1 << 20
 PLACE = (1 << 24) - 1
 VALUES = BYTE_VALUES.copy()
@@ -45,6 +47,23 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:])
 
 
+class Hashes:
+    """Hashes of any strings in a block of bytes, read off prefix sums."""
+
+    def __init__(self, data: np.ndarray):
+        power, self.inverse = powers(1 << (BLOCK + LENGTH).bit_length())
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(VALUES[data] * power[:len(data)], out=self.sums[1:])
+
+    def at(self, start: np.ndarray, length) -> np.ndarray:
+        return mixed((self.sums[start + length] - self.sums[start]) * self.inverse[start])
+
+    def each(self, length: int) -> np.ndarray:
+        """The hash of the string of ``length`` bytes at every place."""
+        found = self.sums[length:] - self.sums[:-length]
+        return mixed(found * self.inverse[:len(found)])
+
+
 class Stretches:
     """Stretches of string starts that choose the same suffix, in a block of texts.
 
@@ -53,28 +72,24 @@ class Stretches:
     """
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, doc: np.ndarray, offset: np.ndarray):
-        power, inverse = powers(1 << (BLOCK + LENGTH).bit_length())
-        self.inverse, self.sums = inverse, np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(VALUES[data] * power[:len(data)], out=self.sums[1:])
-        heads = self.hash(np.arange(len(data) - HEAD + 1), HEAD)
+        hashes = Hashes(data)
+        heads = hashes.each(HEAD)
         chosen = (smallest((heads & np.uint64(~PLACE & (1 << 64) - 1)) | np.arange(len(heads), dtype=np.uint64), WIDTH)
                   & np.uint64(PLACE)).astype(np.int64)
-        starts = np.arange(len(chosen))
-        piece = np.searchsorted(ends, starts, side="right")
-        inside = starts + LENGTH <= ends[piece]
-        starts, chosen, piece = starts[inside], chosen[inside], piece[inside]
-        new = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(piece, prepend=-1) != 0))
-        stop = np.append(new[1:], len(starts)) - 1 if len(new) else new
-        self.begin, self.end = starts[new], starts[stop]
-        self.head = heads[chosen[new]]
-        lengths = self.end - self.begin + LENGTH
-        self.whole = mixed(self.hash(self.begin, lengths) + (chosen[new] - self.begin).astype(np.uint64) * np.uint64(977)
+        new = np.ones(len(chosen), bool)
+        new[1:] = chosen[1:] != chosen[:-1]
+        new[ends[:-1]] = new[ends[:-1] - LENGTH + 1] = True  # where a text starts, and where its last string has started
+        begin = np.flatnonzero(new)
+        end = np.append(begin[1:], len(chosen)) - 1
+        piece = np.searchsorted(ends, begin, side="right")
+        inside = begin + LENGTH <= ends[piece]
+        begin, end, piece = begin[inside], end[inside], piece[inside]
+        chosen, lengths = chosen[begin], end - begin + LENGTH
+        self.head = heads[chosen]
+        self.whole = mixed(hashes.at(begin, lengths) + (chosen - begin).astype(np.uint64) * np.uint64(977)
                            + lengths.astype(np.uint64))
-        self.doc, self.shift = doc[piece[new]], (offset - np.append(0, ends[:-1]))[piece[new]]
-        self.first, self.last = self.begin + self.shift, self.end + self.shift
-
-    def hash(self, start: np.ndarray, length) -> np.ndarray:
-        return mixed((self.sums[start + length] - self.sums[start]) * self.inverse[start])
+        shift = (offset - np.append(0, ends[:-1]))[piece]
+        self.doc, self.first, self.last = doc[piece], begin + shift, end + shift
 
 
 def stretches(texts: pa.Array) -> Iterator[Stretches]:
@@ -129,54 +144,67 @@ def repeated_heads(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     return stored(together.distinct(), "repeated_suffixes")
 
 
-def scanned(docs: DataFrame, bits: np.ndarray, each_string: bool = False, repeated: np.ndarray | None = None) -> DataFrame:
-    """What may repeat, according to a filter of fixed size: stretches, or each string in them.
-
-    Columns: ``head, whole, doc_id, row, first, last``. A string has its own hash as ``whole``, and itself as
-    ``first`` and ``last``. For stretches the filter holds their heads, for strings the places of stretches; the
-    filter ``repeated``, if given, holds the hashes of the strings themselves.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((bits, repeated))
+def scanned(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Stretches whose suffix may be repeated, by a filter of fixed size: ``whole, doc_id, row, first, last, head``."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(2).to_numpy()
             for s in stretches(batch.column(0)):
-                key = place_hash(rows[s.doc], s.first) if each_string else s.head
-                hit = np.flatnonzero(passes(shared.value[0], key))
-                first, last, whole = s.first[hit], s.last[hit], s.whole[hit]
-                if each_string:
-                    n = last - first + 1
-                    hit = np.repeat(hit, n)
-                    first = last = np.repeat(first, n) + np.arange(len(hit)) - np.repeat(np.cumsum(n) - n, n)
-                    whole = s.hash(first - s.shift[hit], LENGTH)
-                    if shared.value[1] is not None:
-                        again = passes(shared.value[1], whole)
-                        hit, whole, first = hit[again], whole[again], first[again]
-                        last = first
+                hit = np.flatnonzero(passes(shared.value, s.head))
+                doc = pa.array(s.doc[hit])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(s.head[hit].view(np.int64)), pa.array(whole.view(np.int64)),
-                     batch.column(1).take(pa.array(s.doc[hit])), pa.array(rows[s.doc[hit]]), pa.array(first), pa.array(last)],
-                    names=["head", "whole", "doc_id", "row", "first", "last"])
+                    [pa.array(s.whole[hit].view(np.int64)), batch.column(1).take(doc), batch.column(2).take(doc),
+                     pa.array(s.first[hit]), pa.array(s.last[hit]), pa.array(s.head[hit].view(np.int64))],
+                    names=["whole", "doc_id", "row", "first", "last", "head"])
 
     return docs.select("text", "doc_id", "row").mapInArrow(
-        scan, "head long, whole long, doc_id long, row long, first long, last long")
-
-
-def place_hash(row: np.ndarray, first: np.ndarray) -> np.ndarray:
-    return mixed(row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + first.astype(np.uint64))
+        scan, "whole long, doc_id long, row long, first long, last long, head long")
 
 
-def earliest(found: DataFrame, keys: list[str]) -> DataFrame:
-    """The first place of each of ``keys``: ``keys, place``."""
-    return found.groupBy(*keys).agg(F.min(F.struct("doc_id", "row", "first")).alias("place"), F.count("*").alias("n"))
+def repeated_strings(docs: DataFrame, first: DataFrame) -> DataFrame:
+    """``row, start, stop`` of the strings in ``first`` stretches that also lie in an earlier one.
 
-
-def later(found: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
-    """``row, start, stop`` of all that has an earlier equal."""
-    return (found.join(first.where("n > 1").select(*keys, "place"), keys)
-            .where(F.struct("doc_id", "row", "first") != F.col("place"))
-            .select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("stop")))
+    Equal strings choose equal suffixes, so only stretches that share one are compared. The strings of a suffix with
+    very many different texts are dealt by their hash over several tasks, each of which gets all the texts.
+    """
+    kinds = first.groupBy("head").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("salts"), F.count("*").alias("kinds"))
+    sharing = first.join(kinds.where("kinds > 1").select("head", "salts"), "head")
+    texts = docs.select("row", "text").join(sharing, "row").select(
+        "head", "salts", "doc_id", "row", "first",
+        F.expr(f"substring(text, cast(first as int) + 1, cast(last - first as int) + {LENGTH})").alias("text"))
+    dealt = texts.select("*", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+    together = dealt.repartition("head", "salt").sortWithinPartitions("head", "salt", "doc_id", "row", "first")
+    return together.select("head", "salt", "salts", "row", "first", "text").mapInArrow(
+        seen_before, "row long, start long, stop long")
+
+
+def seen_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that an earlier text of the same suffix holds; texts come in order of suffix and place."""
+    size = BLOCK // (LENGTH + WIDTH)
+    seen, group = np.empty(0, np.uint64), None
+    for batch in batches:
+        for part in (batch.slice(at, size) for at in range(0, batch.num_rows, size)):
+            head, salt, salts, row, first = (c.to_numpy() for c in part.columns[:5])
+            texts = [np.frombuffer(t.as_buffer(), np.uint8) for t in part.column(5)]
+            lengths = np.array([len(t) for t in texts])
+            n = lengths - LENGTH + 1
+            text = np.repeat(np.arange(len(n)), n)
+            shift = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+            strings = Hashes(np.concatenate(texts)).at((np.cumsum(lengths) - lengths)[text] + shift, LENGTH)
+            mine = strings % salts[text].astype(np.uint64) == salt[text].astype(np.uint64)
+            text, shift, strings = text[mine], shift[mine], strings[mine]
+            again = np.ones(len(strings), bool)
+            again[np.unique(strings, return_index=True)[1]] = False
+            again |= np.isin(strings, seen)
+            last = (head[-1], salt[-1])
+            known = strings[((head == last[0]) & (salt == last[1]))[text]]
+            seen, group = np.unique(np.concatenate([seen, known]) if group == last else known), last
+            text, start = text[again], first[text[again]] + shift[again]
+            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(start, prepend=-1) != 1))
+            stop = start[np.append(new[1:], len(start)) - 1] + LENGTH if len(new) else start
+            yield pa.RecordBatch.from_arrays([pa.array(row[text[new]]), pa.array(start[new]), pa.array(stop)],
+                                             names=["row", "start", "stop"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -190,43 +218,54 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Row numbers are written with the texts: computed anew, they would change with how Spark splits the files.
     docs = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
                               F.monotonically_increasing_id().alias("row")), "numbered_documents")
-    bits = lambda hashes, name: fingerprint_filter(hashes.select(F.array(name).alias("prints")))
-    found = stored(scanned(docs, bits(repeated_heads(docs), "head")), "stretches")
-    first = stored(earliest(found, ["head", "whole"]), "first_stretches")
-    differing = first.groupBy("head").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    places = bits(first.join(differing, "head").select("place.row", "place.first").mapInArrow(hashed_places, "at long"), "at")
-    again = scanned(docs, places, True).groupBy("whole").agg(F.count("*").alias("n")).where("n > 1")
-    again = bits(stored(again.select("whole"), "repeated_strings"), "whole")
-    strings = stored(scanned(docs, places, True, again).drop("head"), "strings")
-    first_strings = stored(earliest(strings, ["whole"]).where("n > 1"), "first_strings")
-    gone = later(found, first, ["head", "whole"]).union(later(strings, first_strings, ["whole"]))
-    spans = stored(gone.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
+    bits = fingerprint_filter(repeated_heads(docs).select(F.array("head").alias("prints")))
+    place = F.min(F.struct("doc_id", "row", "first", "last", "head")).alias("place")
+    first = stored(scanned(docs, bits).groupBy("whole").agg(place).select("place.*"), "first_stretches")
+    strings = stored(repeated_strings(docs, first), "repeated_strings")
+    # Per text: where its first stretches start (without a stop), and the strings in them that go all the same.
+    marks = first.select("row", F.col("first").alias("start"), F.lit(None).cast("long").alias("stop")).union(strings)
+    marks = marks.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("marks"))
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, kept = [], []
-            for text, gone in zip(batch.column(1), batch.column(2)):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                depth = np.zeros(len(data) + 1, np.int32)
-                if gone.is_valid:
-                    starts, stops = (gone.values.field(i).to_numpy() for i in (0, 1))
-                    np.add.at(depth, starts, 1)
-                    np.add.at(depth, stops, -1)
-                removed = np.cumsum(depth[:-1]) > 0
-                counts.append((len(data), int(removed.sum()), int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum())))
-                kept.append(data[~removed].tobytes())
+            texts = batch.column(1)
+            doc, start, stop = removed(texts, batch.column(2), shared.value)
+            n_spans = np.bincount(doc, minlength=len(texts))
+            n_removed = np.bincount(doc, stop - start, len(texts)).astype(np.int64)
+            n_bytes, kept, at = [], [], 0
+            for text, n in zip(texts, n_spans.tolist()):
+                data = text.as_py()
+                n_bytes.append(len(data))
+                if n:
+                    edges = [0, *np.stack([start[at:at + n], stop[at:at + n]], 1).ravel().tolist(), len(data)]
+                    data = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                    at += n
+                kept.append(data)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([c[i] for c in counts], pa.int64()) for i in range(3)), pa.array(kept, pa.binary())],
+                [batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(n_removed), pa.array(n_spans), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    return docs.join(marks, "row", "left").select("doc_id", "text", "marks").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def hashed_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = place_hash(*(c.to_numpy() for c in batch.columns)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(found)], names=["at"])
+def removed(texts: pa.Array, marks: pa.Array, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and stop of all that goes, in order: later stretches and repeated strings, joined where they touch."""
+    found = [(s.doc[hit], s.first[hit], s.last[hit] + LENGTH) for s in stretches(texts) for hit in [passes(bits, s.head)]]
+    doc, start, stop = (np.concatenate(c) for c in zip(*found, (np.empty(0, np.int64),) * 3))
+    of, spans = marks.value_parent_indices().to_numpy(), marks.flatten()
+    at, string = of << 32 | spans.field("start").to_numpy(), spans.field("stop").is_valid().to_numpy(zero_copy_only=False)
+    start, stop = doc << 32 | start, doc << 32 | stop
+    later = ~np.isin(start, at[~string])
+    start = np.concatenate([start[later], at[string]])
+    stop = np.concatenate([stop[later], of[string] << 32 | spans.field("stop").drop_null().to_numpy()])
+    order = np.argsort(start, kind="stable")
+    start, stop = start[order], np.maximum.accumulate(stop[order])
+    new = np.ones(len(start), bool)
+    new[1:] = (start[1:] > stop[:-1]) | (start[1:] >> 32 != stop[:-1] >> 32)
+    start, stop = start[new], stop[np.append(np.flatnonzero(new)[1:], len(stop)) - 1] if len(stop) else stop
+    return start >> 32, start & 0xFFFFFFFF, stop & 0xFFFFFFFF
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

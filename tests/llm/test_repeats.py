@@ -73,6 +73,22 @@ def test_spans_stay_with_their_texts_when_cores_come_and_go(spark, tmp_path, mon
     assert sorted(map(tuple, got)) == brute_force(docs)
 
 
+def test_near_copies_take_no_row_per_string(spark, monkeypatch):
+    r = random.Random(5)
+    text = "".join(r.choices("abcdefgh ", k=3000))
+    docs = [(i, text[:i * 20] + "#" * (1 + i % 3) + text[i * 20:]) for i in range(100)]
+    rows = []
+
+    def stored(df, name):
+        found = storage.stored(df, name)
+        rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(repeats, "stored", stored)
+    check(spark, docs)
+    assert max(rows) < 2000
+
+
 def test_job_on_small_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
