@@ -47,8 +47,13 @@ def _ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _watch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    keys = read_table(spark, data_dir, "watch_keys")
-    return keys.where(F.length("key") > 0).select("key", F.col("src_file").alias("key_file"))
+    """``key, key_file, copies``: each listed key once per file, with the number of its rows there."""
+    keys = read_table(spark, data_dir, "watch_keys").where(F.length("key") > 0)
+    return keys.groupBy("key", F.col("src_file").alias("key_file")).agg(F.count("*").cast("int").alias("copies"))
+
+
+def _each_copy(joined: DataFrame) -> DataFrame:
+    return joined.select("line_id", "ip", F.explode(F.array_repeat("key_file", F.col("copies"))).alias("key_file"))
 
 
 def ip_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +170,7 @@ def watched_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, ip, key_file``: every (line, key row) pair with ip = key."""
     ips, keys = _ips(spark, data_dir), _watch_keys(spark, data_dir)
-    return ips.join(keys, ips["ip"] == keys["key"]).select("line_id", "ip", "key_file")
+    return _each_copy(ips.join(keys, ips["ip"] == keys["key"]))
 
 
 def bucketed_watch_join(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
@@ -179,7 +184,7 @@ def bucketed_watch_join(spark: SparkSession, data_dir: str, buckets: int | None
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     joined = copartitioned_join(spark, _ips(spark, data_dir), _watch_keys(spark, data_dir), "ip", "key",
                                 buckets, out, spread_by=["line_id"])
-    return joined.select("line_id", "ip", "key_file")
+    return _each_copy(joined)
 
 
 def _timed(parsed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchlens.operators import relational as rel
+from batchlens.plans import traffic
 
 
 @pytest.fixture
@@ -75,3 +76,15 @@ def test_join_group_stats_filters_before_joining(rows):
     stats = rel.key_stats(rows, "k", "v")
     out = rel.join_group_stats(rows.where(F.col("g") == 2), stats, "k", F.col("total") > 1)
     assert [(r.k, r.total) for r in out.collect()] == [("a", 40)]
+
+
+def test_watch_joins_meet_each_key_once_per_file(spark, tmp_path):
+    lines = [(i, f"t\t10.0.0.{i % 2}\t/a\t1") for i in range(6)]
+    keys = [("10.0.0.1", "a")] * 5 + [("10.0.0.1", "b"), ("10.0.0.3", "a"), ("", "a")]
+    spark.createDataFrame(lines, "line_id long, line string").write.parquet(f"{tmp_path}/traffic_lines.parquet")
+    spark.createDataFrame(keys, "key string, src_file string").write.parquet(f"{tmp_path}/watch_keys.parquet")
+    met = sorted(map(tuple, traffic._watch_keys(spark, str(tmp_path)).collect()))
+    assert met == [("10.0.0.1", "a", 5), ("10.0.0.1", "b", 1), ("10.0.0.3", "a", 1)]
+    pairs = sorted((i, "10.0.0.1", f) for i in (1, 3, 5) for f in "aaaaab")
+    for job in (traffic.watched_traffic_join, traffic.bucketed_watch_join):
+        assert sorted(map(tuple, job(spark, str(tmp_path)).collect())) == pairs
