@@ -169,7 +169,8 @@ def watched_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id, ip, key_file``: every (line, key row) pair with ip = key."""
-    ips, keys = _ips(spark, data_dir), _watch_keys(spark, data_dir)
+    # A line can have very many pairs, so lines are dealt evenly, however few files hold them.
+    ips, keys = _ips(spark, data_dir).repartition("line_id"), _watch_keys(spark, data_dir)
     return _each_copy(ips.join(keys, ips["ip"] == keys["key"]))
 
 

@@ -88,3 +88,5 @@ def test_watch_joins_meet_each_key_once_per_file(spark, tmp_path):
     pairs = sorted((i, "10.0.0.1", f) for i in (1, 3, 5) for f in "aaaaab")
     for job in (traffic.watched_traffic_join, traffic.bucketed_watch_join):
         assert sorted(map(tuple, job(spark, str(tmp_path)).collect())) == pairs
+    plan = traffic.watched_traffic_join(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [line_id" in plan
