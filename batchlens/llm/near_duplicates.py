@@ -9,8 +9,9 @@ that agree by chance, drops hopeless pairs, and the full sets decide on the rest
 Documents with equal sets are one node from the start. Within a band's group, every node is first compared with
 one of them only, which links a group of any size with as many comparisons as it has nodes. Nodes that are still
 apart from most of their group are then compared with the rest of it, so no link is lost. Bounds that hold for every
-link leave few of these pairs: a node can only be linked through shingles that other components have as well, and two
-nodes share no more inside and outside the shingles of a third one than the lesser of both has there.
+link leave few of these pairs: a node can only be linked through shingles that other components have as well; two
+nodes share no more inside and outside the shingles of a third one than the lesser of both has there; and they differ
+in at least as many shingles as there are cells of a small table that an odd number of shingles of only one falls into.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ BUCKETS = 256
 MANTISSA = 10
 ROWS = 5
 BANDS = BUCKETS // ROWS
+PARITIES = 32  # numbers of 64 bits, a bit per cell; they tell apart near copies of up to about 2000 words
 # Chance of two unequal minima to agree in a register: both counts of zeros agree (1/3), and so do the next bits.
 BY_CHANCE = 1 / 3 / (1 << MANTISSA)
 _order = np.random.default_rng(5).random((BUCKETS, BUCKETS))
@@ -164,12 +166,15 @@ def possible_links(members: DataFrame, nodes: DataFrame, docs: DataFrame, percen
     # Shingles of several components; only through these can a node be linked with another component.
     several = each.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("shingle")
-    common = each.join(several, "shingle").groupBy("node").agg(F.collect_list("shingle").alias("common"))
+    cell = F.shiftrightunsigned("shingle", 6).bitwiseAND(PARITIES - 1)
+    bit = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    odd = F.array(*(F.bit_xor(F.when(cell == i, bit).otherwise(F.lit(0).cast("long"))) for i in range(PARITIES)))
+    common = each.join(several, "shingle").groupBy("node").agg(F.collect_list("shingle").alias("common"), odd.alias("odd"))
     left = stored(sets.select("node", F.size("shingles").alias("n")).join(common, "node")
                   .withColumn("c", F.size("common")).where(F.col("c") * 100 >= percent * F.col("n")), "open_nodes")
 
     # Two nodes of each band, whose shingles split those of the others in two.
-    rows = members.join(left.select("node", "n", "c"), "node")
+    rows = members.join(left.select("node", "n", "c", "odd"), "node")
     thirds = rows.groupBy("band").agg(F.min("node").alias("third_1"), F.max("node").alias("third_2"),
                                       F.mode("component").alias("main"))
     rows = stored(rows.join(thirds, "band"), "open_members")
@@ -180,14 +185,20 @@ def possible_links(members: DataFrame, nodes: DataFrame, docs: DataFrame, percen
     for i in (1, 2):
         rows = rows.join(met.select("node", F.col("third").alias(f"third_{i}"), F.col("inside").alias(f"inside_{i}")),
                          ["node", f"third_{i}"])
-    rows = stored(rows.select("band", "node", "component", "main", "n", "c", "inside_1", "inside_2"), "bounded_members")
+    rows = stored(rows.select("band", "node", "component", "main", "n", "c", "odd", "inside_1", "inside_2"),
+                  "bounded_members")
     x, y = rows.where("component != main").alias("x"), rows.alias("y")
     bound = F.col("x.band") == F.col("y.band")
     bound &= F.col("x.component") != F.col("y.component")
+    total = F.col("x.n") + F.col("y.n")
     for i in ("inside_1", "inside_2"):
         one, two = F.col(f"x.{i}"), F.col(f"y.{i}")
         most = F.least(one, two) + F.least(F.col("x.c") - one, F.col("y.c") - two)
-        bound &= most * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n"))
+        bound &= most * (100 + percent) >= percent * total
+    differ = total - F.col("x.c") - F.col("y.c")
+    for i in range(PARITIES):
+        differ += F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i]))
+    bound &= differ * (100 + percent) <= (100 - percent) * total
     return x.join(y, bound).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from batchlens.llm import near_duplicates as job
 from batchlens.llm.near_duplicates import bands, near_duplicates, registers, shingle_set
 
 
@@ -46,6 +47,25 @@ def test_equals_all_pairs(spark):
     check(spark, [(i, t) for i, t in enumerate(docs)])
 
 
+def test_few_pairs_just_below_the_limit_are_compared(spark, monkeypatch):
+    r = random.Random(8)
+    docs = []
+    for i in range(300):
+        words = [f"w{j}" for j in range(150)]
+        for at in r.sample(range(150), r.choice([3, 4, 5])):
+            words[at] = f"new{r.random()}"
+        docs.append((i, " ".join(words)))
+    compared, likely = [], job.likely
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return likely(pairs, *rest)
+
+    monkeypatch.setattr(job, "likely", counted)
+    check(spark, docs)
+    assert compared[1] < len(docs)  # after each text was compared with one of each group
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(60_000)))
     check(spark, [(1, None), (2, ""), (3, " \n\t"), (4, "One"), (5, "one"), (5, "one"), (6, "one two"), (7, long),
