@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.decontaminate import fingerprint_filter, passes
-from batchlens.llm.storage import stored
+from batchlens.llm.storage import packed, stored
 from batchlens.llm.words import BYTE_VALUES, mixed, powers
 from batchlens.sources.text import read_table
 
@@ -216,11 +216,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining bytes). NULL texts count as empty.
     """
     # Row numbers are written with the texts: computed anew, they would change with how Spark splits the files.
-    docs = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
-                              F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    with packed(docs.sparkSession):
+        docs = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                                  F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+                                  F.monotonically_increasing_id().alias("row")), "numbered_documents")
     bits = fingerprint_filter(repeated_heads(docs).select(F.array("head").alias("prints")))
     place = F.min(F.struct("doc_id", "row", "first", "last", "head")).alias("place")
-    first = stored(scanned(docs, bits).groupBy("whole").agg(place).select("place.*"), "first_stretches")
+    with packed(docs.sparkSession):
+        first = stored(scanned(docs, bits).groupBy("whole").agg(place).select("place.*"), "first_stretches")
     strings = stored(repeated_strings(docs, first), "repeated_strings")
     # Per text: where its first stretches start (without a stop), and the strings in them that go all the same.
     marks = first.select("row", F.col("first").alias("start"), F.lit(None).cast("long").alias("stop")).union(strings)

@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.workspace import run_dir
 
 
 # Lets Spark remove the shuffle files of a query once it has ended.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+CODEC = "spark.sql.parquet.compression.codec"
+
+
+@contextmanager
+def packed(spark: SparkSession) -> Iterator[None]:
+    """Tables stored meanwhile are compressed with zstd: for large ones that stay until a job's end."""
+    before = spark.conf.get(CODEC)
+    spark.conf.set(CODEC, "zstd")
+    try:
+        yield
+    finally:
+        spark.conf.set(CODEC, before)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

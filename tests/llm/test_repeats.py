@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import os
 import random
 
 import pytest
@@ -94,3 +95,18 @@ def test_job_on_small_tables(spark, data_root):
     docs = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
     got = sorted(map(tuple, repeated_passages(spark, folder).collect()))
     assert got == [(*r[:4], hashlib.sha256(r[4]).hexdigest()) for r in brute_force(docs)]
+
+
+def test_texts_kept_until_the_end_are_packed_well(spark, monkeypatch):
+    r, files, stored = random.Random(4), {}, repeats.stored
+
+    def noted(df, name):
+        table = stored(df, name)
+        files[name] = sum(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(repeats, "stored", noted)
+    words = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randrange(2, 10))) for _ in range(2000)]
+    rows = [(i, " ".join(r.choices(words, k=2000))) for i in range(100)]
+    remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert files["numbered_documents"] < 0.5 * sum(len(text) for _, text in rows)
