@@ -149,7 +149,7 @@ def aligned(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         for batch in batches:
             for i, j in byte_slices(batch.column(1), 2 << 20):
                 chunks = Chunks(batch.column(1).slice(i, j - i))
-                a, b, differs = zip(*pair.cache.find(chunks.distinct), strict=True) if chunks.distinct else ((), (), ())
+                a, b, differs = zip(*pair.cache.find(found), strict=True) if (found := chunks.distinct.to_pylist()) else ((), (), ())
                 bad = np.array(differs, dtype=bool)[chunks.codes.to_numpy()]
                 whole = pa.array(np.diff(np.concatenate([[0], np.cumsum(bad)])[chunks.bounds]) == 0)
                 none = pa.scalar(b"", pa.binary())

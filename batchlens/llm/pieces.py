@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.chunks import ChunkCache, Chunks, byte_slices
+from batchlens.llm.chunks import ALL_SPACED, ChunkCache, Chunks, byte_slices
 from batchlens.sources.text import read_table
 
 SPACE = "▁"
-NOT_SPACE = np.arange(256) != 0x20
 WORD_AND_MARKS = re.compile(r"( +[^\W\d_]+)([^\w ][^ ]*)")
 
 
@@ -88,8 +87,8 @@ class MergeVocabulary:
 def encode_texts(cache: ChunkCache, texts: pa.Array) -> pa.BinaryArray:
     """Ids of each text. Encoding puts a space before a text, which ``texts`` must have, and splits it before each run
     of spaces."""
-    chunks = Chunks(texts, NOT_SPACE)
-    return chunks.joined(cache.find(chunks.distinct))
+    chunks = Chunks(texts, ALL_SPACED)
+    return chunks.joined(cache.find(chunks.distinct.to_pylist()))
 
 
 def spaced(text):

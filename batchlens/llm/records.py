@@ -16,9 +16,7 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import struct
-import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,17 +28,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchlens.llm.chunks import ChunkCache, Chunks, byte_slices
+from batchlens.llm.chunks import ALL_SPACED, ArrayCache, Chunks, byte_slices, id_lists
 from batchlens.sources.text import read_table
 from batchlens.workspace import run_dir
 
 INDEX_SCHEMA = "doc_id long, file_no int, file string, offset long, file_start long, n_tokens long, width int"
 BLOCK_BYTES = 64 << 20
-# A word, then ASCII punctuation other than the apostrophe and the underscore.
-WORD_AND_MARKS = re.compile(r"([^\W_]+)([!-&(-/:-@\[-^`{-~]+)")
+ENCODED_AT_ONCE = 1 << 20  # bytes of words
+# A word of letters that no normalisation splits, and the punctuation after it.
+MARKS = r"[!-&(-/:-@\[-`{-~]"
+PLAIN = f"^ *[a-zß-öø-ÿά-ώа-џ一-鿿가-힣]+{MARKS}*$"
 _code = np.arange(256, dtype=np.uint8)
 ONE_SPACE = np.where(np.isin(_code, list(b"\t\n\r")), np.uint8(0x20), _code)
 LOWER = np.where((_code >= ord("A")) & (_code <= ord("Z")), _code + np.uint8(32), ONE_SPACE)
+LETTER, DIGIT = (np.isin(_code, list(x)) for x in (b"abcdefghijklmnopqrstuvwxyz", b"0123456789"))
+MARK = (_code > 0x20) & (_code < 0x7F) & ~LETTER & ~DIGIT & (LOWER == _code)
+# Also around words, numbers and marks, which are encoded apart; but an apostrophe may belong to what follows it.
+WORDS = ALL_SPACED | (LETTER | DIGIT)[:, None] & MARK | (MARK & (_code != ord("'")))[:, None] & (LETTER | DIGIT) \
+    | LETTER[:, None] & DIGIT | DIGIT[:, None] & LETTER
 
 
 def masked(data: bytes) -> int:
@@ -66,33 +71,43 @@ def unframe(record: bytes) -> bytes:
 
 
 @functools.cache
-def text_encoder(tokenizer_file: str, width: int) -> ChunkCache:
-    """Ids of white-space separated chunks by the tokenizers library, ``width`` bytes each; one per process.
+def text_encoder(tokenizer_file: str, width: int) -> ArrayCache:
+    """Ids of chunks by the tokenizers library, ``width`` bytes each; one per process.
 
-    The vocabulary must drop white space and never join across it, so that a text's ids are those of its chunks in
-    turn; others are refused. It also breaks between a word and punctuation after it, so ``word`` and ``word,`` share
-    one encoding, unless the word's last letter becomes a letter and a mark.
+    The vocabulary must drop white space, read capitals as small letters, and never join across white space or between
+    words, numbers and marks, so that a text's ids are those of its chunks in turn; others are refused. Plain words are
+    encoded many at a time where the vocabulary marks the last token of a word.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def encode(parts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.asarray(x.ids, dtype=f"<u{width}").tobytes() for x in found]
-
-    probe = ["one", "two,", "(three)", "x", "four"]
-    if b"".join(encode(probe)) != encode([" \n ".join(probe)])[0] or encode(["word", ","]) != [
-            x for y in encode(["word,"]) for x in (y[:-width], y[-width:])]:
+    kind = np.dtype(f"<u{width}")
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype=kind) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(chunks: pa.StringArray) -> list[pa.Array]:
+        plain = pa.compute.match_substring_regex(chunks, PLAIN).to_numpy(zero_copy_only=False) & bool(suffix)
+        words, found = chunks.filter(pa.array(plain)), [np.empty(0, kind)]
+        for a, b in byte_slices(words, ENCODED_AT_ONCE):
+            found += ids([" ".join(words.slice(a, b - a).to_pylist())])
+        of_words = np.concatenate(found)
+        ends = np.flatnonzero(last[of_words]) + 1
+        parts = np.cumsum(1 + pa.compute.match_substring_regex(words, MARKS + "$").to_numpy(zero_copy_only=False))
+        if len(ends) != (parts[-1] if len(parts) else 0):
+            raise ValueError("this vocabulary does not encode words apart from each other")
+        ends = ends[parts - 1]
+        others = ids(chunks.filter(pa.array(~plain)).to_pylist())
+        both = pa.concat_arrays([id_lists(of_words, ends), pa.array([x.tobytes() for x in others], pa.binary())])
+        return [both.take(pa.array(np.argsort(np.argsort(~plain, kind="stable"))))]
+
+    probe = ["one", " two", ",", " (", "three", ")-", "x", " 4", "th", "_'s", ".", "5"]
+    if np.concatenate(ids(probe)).tolist() != ids(["One \n TWO, (three)-x 4th_'s.5"])[0].tolist():
         raise ValueError("this vocabulary does not encode words apart from each other")
-    parts = ChunkCache(encode)
-    return ChunkCache(lambda chunks: parts.join([split_marks(c) for c in chunks]))
-
-
-def split_marks(chunk: str) -> tuple[str, ...]:
-    """A word and the punctuation after it, if they are encoded apart."""
-    m = WORD_AND_MARKS.fullmatch(chunk := chunk.lstrip(" "))
-    return m.groups() if m and unicodedata.normalize("NFC", m[1][-1]).lower()[-1].isalnum() else (chunk,)
+    return ArrayCache(encode)
 
 
 def write_records(docs: DataFrame, tokenizer_file: str, out: str, end_id: int = 1) -> DataFrame:
@@ -129,8 +144,9 @@ def write_records(docs: DataFrame, tokenizer_file: str, out: str, end_id: int =
             for a, b in byte_slices(texts, 8 << 20):
                 # The vocabulary has lower case only, but special tokens are found as they are written.
                 special = pa.compute.any(pa.compute.match_substring(texts.slice(a, b - a), "<|")).as_py()
-                chunks = Chunks(texts.slice(a, b - a), read_as=ONE_SPACE if special else LOWER)
-                for payload in chunks.joined(cache.find(chunks.distinct)):
+                how = (ALL_SPACED, ONE_SPACE) if special else (WORDS, LOWER)
+                chunks = Chunks(texts.slice(a, b - a), *how)
+                for payload in chunks.joined(*cache.find(chunks.distinct)):
                     payload = payload.as_py()
                     record = frame(payload + end)
                     if target is None:

@@ -1,5 +1,6 @@
 """Framed token records: exact round trips, order, damage, and the odd rows."""
 
+import functools
 import os
 import zlib
 
@@ -10,14 +11,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from batchlens.llm.chunks import Chunks
-from batchlens.llm.records import LOWER, as_uri, frame, read_records, text_encoder, unframe, write_records
+from batchlens.llm.chunks import SPACED, ArrayCache, Chunks
+from batchlens.llm.records import LOWER, WORDS, as_uri, frame, read_records, text_encoder, unframe, write_records
 
 WORD_FILE = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 
 
+@functools.cache
+def library():
+    return Tokenizer.from_file(WORD_FILE)
+
+
 def expected_ids(texts):
-    tokenizer = Tokenizer.from_file(WORD_FILE)
+    tokenizer = library()
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
 
 
@@ -40,9 +46,23 @@ texts = st.text(st.one_of(st.sampled_from(" \n\tabIZ.,'(_)-9İक़é\u0301\u03
 @given(st.lists(texts, min_size=1, max_size=5))
 def test_chunks_join_to_the_ids_of_whole_texts(found):
     found = ["İ. Hakkı", "क़. x", *found]
-    chunks = Chunks(pa.array(found), read_as=LOWER)
-    got = chunks.joined(text_encoder(WORD_FILE, 4).find(chunks.distinct)).to_pylist()
-    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [x[:-1] for x in expected_ids(found)]
+    for breaks in (SPACED, WORDS):
+        chunks = Chunks(pa.array(found), breaks, read_as=LOWER)
+        got = chunks.joined(*text_encoder(WORD_FILE, 4).find(chunks.distinct)).to_pylist()
+        assert [np.frombuffer(x, "<u4").tolist() for x in got] == [x[:-1] for x in expected_ids(found)]
+
+
+def test_words_share_one_encoding_whatever_marks_surround_them():
+    chunks = Chunks(pa.array(["Some word (word) word, word. word-word, it's"]), WORDS, LOWER)
+    assert sorted(chunks.distinct.to_pylist()) == [" (", " it", " word", "'s", ")", ",", "-", ".", "some", "word"]
+
+
+def test_chunks_beyond_the_limit_are_encoded_again():
+    asked = []
+    cache = ArrayCache(lambda chunks: [asked.append(chunks.to_pylist()) or pa.compute.binary_length(chunks)], limit=3)
+    for chunks in (["a", "bb"], ["bb", "ccc", "dddd"], ["a", "ccc"], ["dddd", "ccc"], ["a", "bb", "ccc", "dddd"]):
+        assert cache.find(pa.array(chunks))[0].to_pylist() == [len(c) for c in chunks]
+    assert asked == [[], ["a", "bb"], ["ccc", "dddd"], ["a"], ["dddd"], ["bb"]]
 
 
 def test_refuses_a_vocabulary_that_keeps_spaces():
