@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.chunks import ChunkCache, Chunks, byte_slices
+from batchlens.llm.chunks import SOLID, ArrayCache, Chunks, byte_slices, id_lists
 from batchlens.llm.pair_hash import BUCKETS, PairHash, bucket_of, build
 from batchlens.llm.storage import stored
 from batchlens.sources.text import read_table
@@ -31,6 +31,7 @@ PAIRS_AT_ONCE = 1 << 22
 BLOCK = 1 << 16  # counts in one piece of a vector
 FAN = 16  # vectors that one task adds up
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a binary, b binary"
+RUN = 4096  # bytes of chunks that are encoded as one text
 SPACE = "▁"
 
 
@@ -58,10 +59,43 @@ class TokenPair:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id(SPACE)
-        self.cache = ChunkCache(self.encode, 100_000)
-
-    def encode(self, chunks: list[str]) -> list[tuple[bytes, bytes, bool]]:
-        """Ids by both, 4 bytes each, and whether either's bytes differ from the chunk's."""
+        self.lengths = tuple(np.array([len(x) for x in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        self.cache = ArrayCache(self.encode)
+
+    def encode(self, chunks: pa.StringArray) -> list[pa.Array]:
+        """Ids by both, 4 bytes each, and whether either's bytes differ from the chunk's.
+
+        Chunks are encoded as they would follow each other in a text, many at a time. Where a chunk may end in white
+        space, or the bytes of such a run don't come back, each is encoded alone.
+        """
+        offsets = np.frombuffer(chunks.buffers()[1], np.int32)[chunks.offset:chunks.offset + len(chunks) + 1]
+        data = np.frombuffer(chunks.buffers()[2] or b"", np.uint8)
+        alone = ~((data[offsets[:-1]] == 0x20) & SOLID[data[offsets[1:] - 1]])
+        places = np.flatnonzero(~alone)
+        together = chunks.take(pa.array(places))
+        runs = list(byte_slices(together, RUN))
+        texts = ["".join(together.slice(i, j - i).to_pylist()) for i, j in runs]
+        order, found = [], ([], [])
+        for (i, j), text, a, b in zip(runs, texts, self.a.encode_batch_fast(texts, add_special_tokens=False),
+                                      self.b.encode([t[1:] for t in texts], num_threads=1), strict=True):
+            place, raw = places[i:j], text.encode()
+            ends = np.cumsum(offsets[place + 1] - offsets[place])
+            both = [cut_ids(ids, raw, ends, *tokens) for ids, tokens in zip(
+                (a.ids, b), zip((self.bytes_a, self.bytes_b), self.lengths))]
+            if any(x is None for x in both):
+                alone[place] = True
+                continue
+            order.append(place)
+            for x, parts in zip(both, found):
+                parts.append(x)
+        rest = np.flatnonzero(alone)
+        a, b, differs = zip(*each) if (each := self.encode_each(chunks.take(pa.array(rest)).to_pylist())) else ((), (), ())
+        back = pa.array(np.argsort(np.concatenate([*order, rest])))
+        same = pa.array(np.zeros(len(chunks) - len(rest), dtype=bool))
+        return [pa.concat_arrays([*x, pa.array(y, kind)]).take(back) for x, y, kind in (
+            (found[0], a, pa.binary()), (found[1], b, pa.binary()), ([same], differs, pa.bool_()))]
+
+    def encode_each(self, chunks: list[str]) -> list[tuple[bytes, bytes, bool]]:
         found = []
         # The second library puts a space before what it encodes, unless that is empty.
         both = zip(chunks, self.a.encode_batch_fast(chunks, add_special_tokens=False),
@@ -73,6 +107,16 @@ class TokenPair:
         return found
 
 
+def cut_ids(ids: list[int], text: bytes, ends: np.ndarray, tokens: list[bytes], lengths: np.ndarray) -> pa.Array | None:
+    """The ids of ``text``, a value up to each of ``ends``; None if their bytes differ or a token reaches across an end."""
+    if b"".join([tokens[i] for i in ids]) != text:
+        return None
+    ids = np.array(ids, "<u4")
+    token_ends = np.cumsum(lengths[ids])
+    last = np.searchsorted(token_ends, ends)
+    return id_lists(ids, last + 1) if (token_ends[last] == ends).all() else None
+
+
 @functools.cache
 def token_pair(byte_file: str, piece_file: str) -> TokenPair:
     """One per process."""
@@ -80,6 +124,12 @@ def token_pair(byte_file: str, piece_file: str) -> TokenPair:
     return TokenPair(byte_file, piece_file)
 
 
+@functools.cache
+def marked_numbers(n: int) -> pa.BinaryArray:
+    """The numbers below ``n`` as decimal text, each with a comma, a bar and a semicolon after it."""
+    return pa.array([b"%d%c" % (i, mark) for i in range(n) for mark in b",|;"], pa.binary())
+
+
 class Alignment:
     """Tokens of several texts, end to end. ``a`` and ``b`` have their ids, a text's bytes are the same by both."""
 
@@ -97,7 +147,10 @@ class Alignment:
         self.link_a = self.a[np.cumsum(is_a, dtype=np.int64) - is_a]
         self.link_b = self.b[np.cumsum(is_b, dtype=np.int64) - is_b]
         self.links = np.searchsorted(links, texts, "right")
-        self.common = links[mark == 3]
+        both = mark == 3
+        self.common = links[both]
+        group = np.cumsum(both) - both
+        self.group_a, self.group_b = group[is_a > 0], group[is_b > 0]
         self.groups = np.searchsorted(self.common, texts, "right")
 
     @staticmethod
@@ -115,47 +168,34 @@ class Alignment:
 
     def digests(self) -> list[str]:
         """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2``; '' for texts without tokens."""
-        group_a = np.searchsorted(self.common, self.ends_a)
-        group_b = np.searchsorted(self.common, self.ends_b)
-        number = np.arange(len(self.common) + 1)
-        place_a = np.arange(len(self.a)) + np.searchsorted(group_b, number)[group_a]
-        place_b = np.arange(len(self.b)) + np.searchsorted(group_a, number, "right")[group_b]
-        ids, mark = np.empty((2, len(self.a) + len(self.b)), dtype=np.int32)
-        ids[place_a], ids[place_b] = self.a, self.b
-        mark[place_a] = np.where(np.diff(group_a, append=-1) != 0, ord("|"), ord(","))
-        mark[place_b] = np.where(np.diff(group_b, append=-1) != 0, ord(";"), ord(","))
-        # Decimal digits from the right, then only as many columns as each number has.
-        powers = 10 ** np.arange(len(str(int(ids.max(initial=0)))) - 1, -1, -1, dtype=np.int32)
-        digits = ids[:, None] // powers
-        written = digits > 0
-        written[:, -1] = True
-        cells = np.column_stack([(digits % 10 + ord("0")).astype(np.uint8), mark.astype(np.uint8)])
-        text = cells[np.column_stack([written, np.ones(len(ids), dtype=bool)])].tobytes()
-        ends = np.cumsum(np.concatenate([[0], written.sum(axis=1) + 1]))[
-            np.concatenate([[0], np.cumsum(self.n_a + self.n_b)])]
+        in_a, in_b = (np.bincount(x, minlength=len(self.common) + 1) for x in (self.group_a, self.group_b))
+        place_a = np.arange(len(self.a)) + (np.cumsum(in_b) - in_b)[self.group_a]
+        place_b = np.arange(len(self.b)) + np.cumsum(in_a)[self.group_b]
+        cells = np.empty(len(self.a) + len(self.b), dtype=np.int32)
+        cells[place_a] = self.a * 3 + (np.diff(self.group_a, append=-1) != 0)
+        cells[place_b] = self.b * 3 + (np.diff(self.group_b, append=-1) != 0) * 2
+        written = marked_numbers(1 << int(cells.max(initial=0) // 3).bit_length()).take(pa.array(cells))
+        text = memoryview(written.buffers()[2] or b"")
+        ends = np.frombuffer(written.buffers()[1], np.int32)[np.concatenate([[0], np.cumsum(self.n_a + self.n_b)])] \
+            if len(written) else np.zeros(len(self.n_a) + 1, np.int32)
         return [hashlib.sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
 
 
-def token_lengths(pair: TokenPair) -> tuple[np.ndarray, np.ndarray]:
-    return np.array([len(x) for x in pair.bytes_a]), np.array([len(x) for x in pair.bytes_b])
-
-
 def aligned(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Every text's ids by both tokenizers, with the figures that need no other text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = token_pair(byte_file, piece_file)
-        lengths = token_lengths(pair)
         for batch in batches:
             for i, j in byte_slices(batch.column(1), 2 << 20):
                 chunks = Chunks(batch.column(1).slice(i, j - i))
-                a, b, differs = zip(*pair.cache.find(found), strict=True) if (found := chunks.distinct.to_pylist()) else ((), (), ())
-                bad = np.array(differs, dtype=bool)[chunks.codes.to_numpy()]
+                a, b, differs = pair.cache.find(chunks.distinct)
+                bad = differs.to_numpy(zero_copy_only=False)[chunks.codes.to_numpy()]
                 whole = pa.array(np.diff(np.concatenate([[0], np.cumsum(bad)])[chunks.bounds]) == 0)
                 none = pa.scalar(b"", pa.binary())
-                a, b = (pa.compute.if_else(whole, chunks.joined(list(x)), none) for x in (a, b))
+                a, b = (pa.compute.if_else(whole, chunks.joined(x), none) for x in (a, b))
                 for k, m in byte_slices(a):
-                    found = Alignment(a.slice(k, m - k), b.slice(k, m - k), *lengths)
+                    found = Alignment(a.slice(k, m - k), b.slice(k, m - k), *pair.lengths)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).slice(i + k, m - k), *(pa.array(x, pa.int64()) for x in (
                             found.n_a, found.n_b, np.diff(found.groups), np.diff(found.links))),
@@ -245,7 +285,7 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str) -> DataFr
     """
     spark = docs.sparkSession
     texts = stored(aligned(docs, byte_file, piece_file), "aligned_texts")
-    lengths = spark.sparkContext.broadcast(token_lengths(token_pair(byte_file, piece_file)))
+    lengths = spark.sparkContext.broadcast(token_pair(byte_file, piece_file).lengths)
     functions = stored(hash_buckets(distinct_pairs(texts, lengths)), "pair_buckets")
 
     # Runs of buckets with a bounded number of pairs.

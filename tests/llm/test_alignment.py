@@ -5,12 +5,13 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from batchlens.llm import alignment as module
-from batchlens.llm.alignment import align_tokenizers, byte_level, tokenizer_alignment
+from batchlens.llm.alignment import align_tokenizers, byte_level, token_pair, tokenizer_alignment
 from batchlens.llm.pair_hash import PairHash, build, bucket_of
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -82,6 +83,16 @@ def test_equals_links_counted_one_by_one(spark, monkeypatch, at_once):
     same(sorted(map(tuple, got)), by_hand([r[:2] for r in rows]))
 
 
+def test_only_chunks_that_end_in_space_are_encoded_alone(monkeypatch):
+    pair, asked = token_pair(*FILES), []
+    chunks = [" some", " words,", " at the end ", "  here.", " naïve", " 12"]
+    each = pair.encode_each(chunks)
+    alone = pair.encode_each
+    monkeypatch.setattr(pair, "encode_each", lambda found: asked.append(found) or alone(found))
+    assert list(zip(*(x.to_pylist() for x in pair.encode(pa.array(chunks))))) == each
+    assert asked == [[" at the end "]]
+
+
 def test_no_documents(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *FILES).collect() == []
 
