@@ -26,38 +26,6 @@ def before_spaces(after: np.ndarray) -> np.ndarray:
 SPACED, ALL_SPACED = before_spaces(SOLID), before_spaces(_code != 0x20)
 
 
-class ChunkCache:
-    """What ``encode`` makes of each chunk, in two generations of at most ``limit`` chunks, which bounds memory.
-
-    ``encode`` turns a list of chunks into a list of results. When the newer generation is full it becomes
-    the older one, from which chunks still in use move back. The limit changes speed, never results.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 300_000):
-        self.encode, self.limit, self.known, self.older = encode, limit, {}, {}
-
-    def find(self, chunks: list[str]) -> list:
-        """The results for distinct ``chunks``."""
-        if len(self.known) + len(chunks) > self.limit:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        missing = []
-        for c in chunks:
-            if c not in known:
-                if c in older:
-                    known[c] = older[c]
-                else:
-                    missing.append(c)
-        known.update(zip(missing, self.encode(missing) if missing else (), strict=True))
-        return list(map(known.__getitem__, chunks))
-
-    def join(self, texts: list[list[str]]) -> list[bytes]:
-        """The encoded bytes of each text, given as its list of chunks."""
-        chunks = list(set().union(*texts))
-        find = dict(zip(chunks, self.find(chunks), strict=True)).__getitem__
-        return [b"".join(map(find, t)) for t in texts]
-
-
 class ArrayCache:
     """What ``encode`` makes of each chunk, for the ``limit`` chunks used last, without an object per chunk.
 

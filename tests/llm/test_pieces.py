@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from batchlens.llm.pieces import SPACE, encode_pieces, encode_texts, piece_digests, piece_encoder
+from batchlens.llm.pieces import SPACE, MergeVocabulary, encode_pieces, encode_texts, piece_digests, piece_encoder
 
 MODEL = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 LIBRARY = SentencePieceProcessor(model_file=MODEL)
@@ -26,6 +26,14 @@ def test_chunks_join_to_the_ids_of_whole_texts(found):
     assert got == LIBRARY.encode(found)
 
 
+def test_short_chunks_merge_together():
+    vocabulary = MergeVocabulary(MODEL)
+    chunks = [" the", "      deeply", " antidisestablishmentarian", "   ", " f(x)[i]", " aaaaaaa", " a", " ", " naïve"]
+    alone = [np.array(vocabulary.merge(c.replace(" ", SPACE)), "<u4").tobytes() for c in chunks]
+    vocabulary.merge = None  # one at a time would take too long for the words of a corpus
+    assert vocabulary.encode(pa.array(chunks))[0].to_pylist() == alone
+
+
 def test_rows_keep_their_texts(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "  two  spaces  ", "x"), (3, "naïve ▁ über 漢字 \U0001f600", "x"),
             (4, "a" * 30_000 + " b" * 30_000, "x")]
