op2_personal_data: rule out places and texts before searching them

Symptom: finding personal data took 1948 CPU seconds of the JVM per GB of documents, all of it in regular expressions.
Evidence: in a profile, three quarters of the time went into trying some 90 country codes of the account pattern at every word; most texts have no match, but were searched twice per kind, for the gaps and for the matches.
Fix: patterns first test the character at hand, then look behind or compare countries. A text without a match is searched once, and one without an @ not at all for addresses. The spans found are the same.
Effect: at 0.6 GB of input CPU 1435 -> 323 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 114 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 14053 -> 1571 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 335 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 654 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 73 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,19 +20,22 @@ IBAN_LENGTHS = {
     28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
     32: "LC", 33: "RU",
 }
-# Kinds in the order in which spans with the same start are listed, with their patterns.
+# Kinds in the order in which spans with the same start are listed, with their patterns. A search tries a pattern at every
+# character, so each begins with the test that is quickest to rule a place out, before it looks behind or tries countries.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": "(?<![A-Za-z0-9])(?:" + "|".join(
+    "iban": "(?=[A-Z][A-Z][0-9][0-9])(?<![A-Za-z0-9])(?:" + "|".join(
         f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, countries in IBAN_LENGTHS.items()
     ) + ")(?![A-Za-z0-9])",
-    "local_phone": r"(?<![0-9+(]|\+[0-9]{1,3} )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "local_phone": r"(?=[(0-9])(?<![0-9+(]|\+[0-9]{1,3} )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
     # The quoted value of an assignment or a setting.
-    "secret": r"(?:(?<=[:=][\"'])|(?<=[:=] [\"']))[A-Za-z0-9+/_.=-]{16,}+(?=[\"'])",
+    "secret": r"(?<=[\"'])(?<=[:=] ?[\"'])[A-Za-z0-9+/_.=-]{16,}+(?=[\"'])",
 }
+# What every match of a kind holds: texts without it need no search.
+HOLDS = {"email": "@"}
 BASE = ("email", "ip", "card", "phone")
 # Score without context, and words that raise it when they stand within REACH characters before the span.
 REACH = 40
@@ -108,7 +111,7 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     Spans of different kinds may overlap; those of one kind never do.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.withColumns({f"_{k}": matches(text, p) for k, p in PATTERNS.items()})
+    found = docs.withColumns({f"_{k}": matches(text, p, HOLDS.get(k, "")) for k, p in PATTERNS.items()})
     spans = F.array_sort(F.concat(*(spans_of(k, F.col(f"_{k}")) for k in PATTERNS)))
     return found.withColumn("personal_data", spans).drop(*(f"_{k}" for k in PATTERNS))
 

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 BLOCK = 256
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, holds: str = "") -> Column:
     """The matches of ``pattern`` in order, each with the text between it and the one before: ``gap, match``.
 
     One more element holds the text after the last match, with a NULL ``match``. ``pattern`` must not match an
-    empty text.
+    empty text. Each match must contain ``holds``, so that texts without it are not searched.
     """
-    return F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                      lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    pair = lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))
+    found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), pair)
+    # Gaps and matches take a search each, so a text without a match is searched only once.
+    none = F.array(pair(text, F.lit(None).cast("string")))
+    return F.when(~(text.contains(holds) & text.rlike(pattern)), none).otherwise(found)
 
 
 def placed(found: Column, size: Callable[[Column], Column], judge: Callable[[Column, Column, Column], Column],

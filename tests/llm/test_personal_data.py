@@ -6,7 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from batchlens.llm.personal_data import masked, personal_data_spans, with_personal_data
+from batchlens.llm.personal_data import PATTERNS, masked, personal_data_spans, with_personal_data
+from batchlens.llm.spans import matches
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -87,6 +88,19 @@ def test_very_many_matches(spark):
     assert {text[s.start:s.stop] for s in spans} == {"x@y.zz", "212-555-0100"}
 
 
+def test_matches_of_odd_texts(spark):
+    texts = [(None,), ("",), ("none",), ("@",), ("é a@b a@b.",), ("a@b",)]
+    got = spark.createDataFrame(texts, "text string").select(matches(F.col("text"), "[a-z]@[a-z]", "@").alias("m")).collect()
+    assert [r.m and [tuple(x) for x in r.m] for r in got] == [
+        None, [("", None)], [("none", None)], [("@", None)], [("é ", "a@b"), (" ", "a@b"), (".", None)], [("", "a@b"), ("", None)]]
+
+
+def test_texts_without_a_match_are_searched_once(spark):
+    docs = with_personal_data(spark.createDataFrame([("none",)], "text string"))
+    plan = docs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("NOT RLIKE(") == len(PATTERNS)
+
+
 def test_job_on_small_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     got = {r.doc_id: r for r in personal_data_spans(spark, folder).collect()}
